@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,60 +19,67 @@ def annualized_failure_rate(failures: Column | str, drive_days: Column | str) ->
     return F.when(n > 0, f.cast("double") / n * DAYS_PER_YEAR * 100)
 
 
-def _lower_regularized_gamma(a: float, x: float) -> float:
-    """P(a, x), the regularized lower incomplete gamma function.
-
-    Series expansion below ``a + 1`` and Lentz's continued fraction above it
-    (Press et al., Numerical Recipes, section 6.2).
-    """
-    if x <= 0:
-        return 0.0
-    log_prefix = a * math.log(x) - x - math.lgamma(a)
-    if x < a + 1:
-        term = 1.0 / a
-        total = term
-        ap = a
-        for _ in range(100000):
-            ap += 1
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
-        return min(1.0, total * math.exp(log_prefix))
-    tiny = 1e-300
-    b = x + 1 - a
-    c = 1 / tiny
-    d = 1 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < 1e-15:
-            break
-    return max(0.0, 1.0 - math.exp(log_prefix) * h)
-
-
-def _poisson_at_least(k: float, mean: float) -> float | None:
-    if k is None or mean is None or math.isnan(k) or math.isnan(mean):
-        return None
-    if k <= 0:
-        return 1.0
-    if mean <= 0:
-        return 0.0
-    # P(X >= k) for X ~ Poisson(mean) equals P(k, mean).
-    return _lower_regularized_gamma(float(k), float(mean))
-
-
-@pandas_udf("double")
-def _poisson_upper_tail_udf(k: pd.Series, mean: pd.Series) -> pd.Series:
-    return pd.Series([_poisson_at_least(a, b) for a, b in zip(k, mean)], dtype="float64")
+def _poisson_tail_udf():
+    """Builds the UDF inside a function so that it is shipped to Python
+    workers by value, with no import of this package on the executors."""
+
+    def tail(k: pd.Series, mean: pd.Series) -> pd.Series:
+        import math
+
+        import pandas
+
+        def lower_regularized_gamma(a: float, x: float) -> float:
+            # P(a, x): series below a + 1, Lentz's continued fraction above
+            # (Press et al., Numerical Recipes, section 6.2).
+            if x <= 0:
+                return 0.0
+            log_prefix = a * math.log(x) - x - math.lgamma(a)
+            if x < a + 1:
+                term = 1.0 / a
+                total = term
+                ap = a
+                for _ in range(100000):
+                    ap += 1
+                    term *= x / ap
+                    total += term
+                    if abs(term) < abs(total) * 1e-15:
+                        break
+                return min(1.0, total * math.exp(log_prefix))
+            tiny = 1e-300
+            b = x + 1 - a
+            c = 1 / tiny
+            d = 1 / b
+            h = d
+            for i in range(1, 100000):
+                an = -i * (i - a)
+                b += 2
+                d = an * d + b
+                d = tiny if abs(d) < tiny else d
+                c = b + an / c
+                c = tiny if abs(c) < tiny else c
+                d = 1 / d
+                delta = d * c
+                h *= delta
+                if abs(delta - 1) < 1e-15:
+                    break
+            return max(0.0, 1.0 - math.exp(log_prefix) * h)
+
+        def at_least(n, m):
+            if n is None or m is None or math.isnan(n) or math.isnan(m):
+                return None
+            if n <= 0:
+                return 1.0
+            if m <= 0:
+                return 0.0
+            # P(X >= n) for X ~ Poisson(m) equals P(n, m).
+            return lower_regularized_gamma(float(n), float(m))
+
+        return pandas.Series([at_least(a, b) for a, b in zip(k, mean)], dtype="float64")
+
+    return pandas_udf(tail, "double")
+
+
+_poisson_upper_tail_udf = _poisson_tail_udf()
 
 
 def poisson_upper_tail(k: Column | str, mean: Column | str) -> Column:

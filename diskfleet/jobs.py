@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from diskfleet.plans import pipeline, reports, sql_reports
+from diskfleet.plans import landing, lifecycle, pipeline, quality, rates, reports, sensors, sql_reports
+from diskfleet.sources.csv_feed import file_manifest
+from diskfleet.sources.wrapped import union_member_usage
 from diskfleet.sources.schema import REPORT_SCHEMAS
 from diskfleet.sources.sinks import new_run_folder, read_csv, write_csv
 from diskfleet.sources.tables import drive_days, read_table, table_path
@@ -125,3 +127,234 @@ def ingest_drive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_parity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_root = new_run_folder(spark, "format_parity_check")
     return pipeline.format_parity_check(spark, drive_days(spark, tables_dir), out_root)
+
+
+# -- rates -------------------------------------------------------------------
+
+
+def _models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "drive_models")
+
+
+def _vaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "vaults")
+
+
+def afr_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.afr_by_model(drive_days(spark, tables_dir))
+
+
+def afr_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.afr_by_manufacturer(drive_days(spark, tables_dir), _models(spark, tables_dir))
+
+
+def afr_by_vault(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.afr_by_vault(drive_days(spark, tables_dir), _vaults(spark, tables_dir))
+
+
+def afr_by_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.afr_by_capacity(drive_days(spark, tables_dir))
+
+
+def afr_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.afr_by_age_band(drive_days(spark, tables_dir))
+
+
+def quarterly_afr_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.quarterly_afr_by_model(drive_days(spark, tables_dir))
+
+
+def failure_rollup_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.failure_rollup_by_region(drive_days(spark, tables_dir), _vaults(spark, tables_dir))
+
+
+def cumulative_failures_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.cumulative_failures_by_model(drive_days(spark, tables_dir))
+
+
+def empirical_bayes_model_afr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.empirical_bayes_model_afr(drive_days(spark, tables_dir))
+
+
+def vault_failure_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.vault_failure_outliers(drive_days(spark, tables_dir))
+
+
+def top_models_by_afr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.top_models_by_afr(drive_days(spark, tables_dir))
+
+
+def cohort_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.cohort_failure_rates(drive_days(spark, tables_dir))
+
+
+def kaplan_meier_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.kaplan_meier_by_model(drive_days(spark, tables_dir))
+
+
+# -- lifecycle ---------------------------------------------------------------
+
+
+def fleet_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.fleet_daily_counts(drive_days(spark, tables_dir))
+
+
+def disk_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.disk_lifetimes(drive_days(spark, tables_dir))
+
+
+def disk_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.disk_reporting_gaps(drive_days(spark, tables_dir))
+
+
+def hours_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.hours_regressions(drive_days(spark, tables_dir))
+
+
+def serial_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.serial_identity_conflicts(drive_days(spark, tables_dir))
+
+
+def false_alarm_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.false_alarm_failures(drive_days(spark, tables_dir))
+
+
+def replacement_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.replacement_matches(drive_days(spark, tables_dir))
+
+
+def fleet_churn_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.fleet_churn_daily(drive_days(spark, tables_dir))
+
+
+def fleet_capacity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.fleet_capacity_daily(drive_days(spark, tables_dir), _models(spark, tables_dir))
+
+
+def capacity_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.capacity_mismatch(drive_days(spark, tables_dir), _models(spark, tables_dir))
+
+
+# -- quality -----------------------------------------------------------------
+
+
+def dedup_drive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedup_drive_days(drive_days(spark, tables_dir))
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes passing rows to a clean table and failing rows to a quarantine
+    table, and returns the quarantine table."""
+    folder = new_run_folder(spark, "quarantine_invalid_rows")
+    clean, quarantine = quality.split_invalid_rows(drive_days(spark, tables_dir))
+    clean.write.mode("overwrite").parquet(f"{folder}/clean")
+    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.data_quality_report(drive_days(spark, tables_dir))
+
+
+def model_name_normalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.model_name_normalisation(drive_days(spark, tables_dir), _models(spark, tables_dir))
+
+
+def unknown_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_models(drive_days(spark, tables_dir), _models(spark, tables_dir))
+
+
+def orphan_vault_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_vault_rows(drive_days(spark, tables_dir), _vaults(spark, tables_dir))
+
+
+def model_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.model_row_counts(drive_days(spark, tables_dir))
+
+
+# -- sensors -------------------------------------------------------------------
+
+
+def smart_pre_failure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.smart_pre_failure_profile(drive_days(spark, tables_dir))
+
+
+def reallocated_sector_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.reallocated_sector_jumps(drive_days(spark, tables_dir))
+
+
+def temperature_daily_by_vault(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.temperature_daily_by_vault(drive_days(spark, tables_dir))
+
+
+def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.temperature_anomalies(drive_days(spark, tables_dir))
+
+
+def impute_power_on_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.impute_power_on_hours(drive_days(spark, tables_dir))
+
+
+def smart_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.smart_anomaly_scores(drive_days(spark, tables_dir))
+
+
+def hours_at_failure_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.hours_at_failure_by_model(drive_days(spark, tables_dir))
+
+
+def approx_power_on_quantiles_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.approx_power_on_quantiles_by_model(drive_days(spark, tables_dir))
+
+
+def approx_distinct_disks_by_model_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.approx_distinct_disks_by_model_day(drive_days(spark, tables_dir))
+
+
+def stratified_sample_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.stratified_sample_by_model(drive_days(spark, tables_dir))
+
+
+# -- landing feeds -------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "csv_lines")
+
+
+def _wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "drive_days_wrapped")
+
+
+def load_csv_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes typed rows and quarantined lines; returns the typed rows."""
+    folder = new_run_folder(spark, "load_csv_feed")
+    rows, bad = landing.load_csv_feed(_lines(spark, tables_dir))
+    bad.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return rows
+
+
+def load_wrapped_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.load_wrapped_feed(_wrapped(spark, tables_dir))
+
+
+def wrapped_branch_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_member_usage(_wrapped(spark, tables_dir))
+
+
+def csv_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_manifest(_lines(spark, tables_dir))
+
+
+def ingest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.ingest_landing(
+        spark,
+        drive_days(spark, tables_dir),
+        _lines(spark, tables_dir),
+        _wrapped(spark, tables_dir),
+        new_run_folder(spark, "ingest_landing"),
+    )
+
+
+def landing_overlap_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.landing_overlap_diff(drive_days(spark, tables_dir), _wrapped(spark, tables_dir))

@@ -20,12 +20,15 @@ def latest_per_key(
     keys: list[str],
     order: list[str | Column],
     payload: list[str] | None = None,
+    extra_aggs: list[Column] | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the first row in ``order``, every column
     descending with nulls last. Returns the keys and ``payload`` columns
     (all other columns by default). Ties on every ordering column are broken
-    by the payload itself, so the result is deterministic.
+    by the payload itself, so the result is deterministic. ``extra_aggs``
+    are computed in the same aggregate (for example the first day).
     """
+    extra_aggs = extra_aggs or []
     if payload is None:
         payload = [c for c in df.columns if c not in keys]
     fields = []
@@ -37,8 +40,11 @@ def latest_per_key(
         else:
             fields.append(c.alias(f"_o{i}"))
     fields += [F.col(c).alias(c) for c in payload if c not in names]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_latest"))
-    return picked.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in payload])
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_latest"), *extra_aggs)
+    extra_names = [c for c in picked.columns if c not in keys and c != "_latest"]
+    return picked.select(
+        *keys, *[F.col("_latest").getField(c).alias(c) for c in payload], *extra_names
+    )
 
 
 def latest_arrival(

@@ -125,7 +125,7 @@ def parse_csv_lines(lines: DataFrame, validate: bool = True) -> tuple[DataFrame,
 def file_manifest(lines: DataFrame) -> DataFrame:
     """Per landed file: header, line counts, CR endings and repeated files.
 
-    Files are compared by a fingerprint: line count plus two sums of
+    Files are compared by a fingerprint: line count plus two XOR folds of
     per-line hashes of (line_no, text), folded in one aggregate without
     collecting any lines.
     """
@@ -150,8 +150,8 @@ def file_manifest(lines: DataFrame) -> DataFrame:
         F.count_if(valid).alias("valid_lines"),
         F.bool_or("has_cr").alias("crlf"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.xxhash64("line_no", "text")).alias("fingerprint"),
-        F.sum(F.hash("text", "line_no").cast("bigint")).alias("fingerprint2"),
+        F.bit_xor(F.xxhash64("line_no", "text")).alias("fingerprint"),
+        F.bit_xor(F.hash("text", "line_no")).alias("fingerprint2"),
     )
     # Files with equal fingerprints are copies of each other, so the smallest
     # other file of the group is the candidate: the group minimum, or for the
