@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 # Annualized failure rate: failures per drive-day, scaled to a 365-day year and
 # expressed in percent.
@@ -76,7 +77,7 @@ def _poisson_tail_udf():
 
         return pandas.Series([at_least(a, b) for a, b in zip(k, mean)], dtype="float64")
 
-    return pandas_udf(tail, "double")
+    return pandas_udf(tail, DoubleType())
 
 
 _poisson_upper_tail_udf = _poisson_tail_udf()

@@ -358,3 +358,7 @@ def ingest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_overlap_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.landing_overlap_diff(drive_days(spark, tables_dir), _wrapped(spark, tables_dir))
+
+
+def vault_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.vault_failure_bursts(drive_days(spark, tables_dir))

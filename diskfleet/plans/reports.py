@@ -239,3 +239,27 @@ def vault_model_matrix(top_vaults_report: DataFrame) -> DataFrame:
         .select("vault_id", *[F.coalesce(F.col(f"`{m}`"), F.lit(0)).alias(m) for m in models])
         .orderBy("vault_id")
     )
+
+
+def vault_failure_bursts(df: DataFrame, threshold: int = 5) -> DataFrame:
+    """Vault-days with at least ``threshold`` distinct failed disks, the
+    bursts that the two-to-four report leaves out, with their failed models.
+
+    Failed rows are first reduced to distinct (day, vault, serial, model)
+    tuples, so repeated rows never count twice and the model sets are
+    built from distinct values.
+    """
+    rows = (
+        failed_rows(with_day(df))
+        .where(F.col("day").isNotNull() & F.col("vault_id").isNotNull())
+        .select("day", "vault_id", "serial_number", "model")
+        .distinct()
+    )
+    return (
+        rows.groupBy("day", F.col("vault_id").cast("bigint").alias("vault_id"))
+        .agg(
+            F.count_distinct("serial_number").alias("failed_disks"),
+            F.array_sort(F.collect_set("model")).alias("models"),
+        )
+        .where(F.col("failed_disks") >= threshold)
+    )
