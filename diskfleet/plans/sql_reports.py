@@ -14,15 +14,13 @@ TYPED_VIEW = "drive_days_typed"
 WRAPPED_RAW_VIEW = "drive_days_wrapped_raw"
 WRAPPED_VIEW = "drive_days_wrapped_typed"
 
-# Typed view over the raw drive-day table: the `date` text becomes a `day`
+# Typed view over the raw drive-day table: adds the `day` of the `date` text
 # (a bare day, or a day with a six-digit-fraction time of day; else null).
 TYPED_VIEW_SQL = f"""
 CREATE OR REPLACE TEMPORARY VIEW {TYPED_VIEW} AS
 SELECT coalesce(try_to_date(date, 'yyyy-MM-dd'),
                 to_date(try_to_timestamp(date, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))) AS day,
-       serial_number, model, capacity_bytes, failure, vault_id,
-       s9_power_on_hours, s5_reallocated_sectors, s187_reported_uncorrect,
-       s194_temperature_celsius, s197_pending_sectors, received_at
+       *
 FROM {RAW_VIEW}
 """
 
