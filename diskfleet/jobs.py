@@ -362,3 +362,7 @@ def landing_overlap_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vault_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vault_failure_bursts(drive_days(spark, tables_dir))
+
+
+def rolling_vault_failures_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.rolling_vault_failures_7d(drive_days(spark, tables_dir))

@@ -40,23 +40,40 @@ def _priority(source: str):
     return F.lit(SOURCE_PRIORITY[source])
 
 
+def landing_candidates_from(feed: str, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Typed candidate rows of one source with arrival time and source name,
+    and, for the CSV feed, its malformed lines.
+
+    ``feed`` is ``table`` (drive-day rows), ``csv`` (raw landed lines) or
+    ``wrapped`` (the union-shaped feed).
+    """
+    if feed == "table":
+        rows = df.select(
+            parse_day("date").alias("day"),
+            *CANONICAL_COLUMNS[1:],
+            F.col("received_at").alias("arrival_at"),
+        )
+        bad = None
+    elif feed == "csv":
+        typed, bad = parse_csv_lines(df, validate=False)
+        rows = typed.select(*CANONICAL_COLUMNS, F.col("landed_at").alias("arrival_at"))
+    elif feed == "wrapped":
+        rows = load_wrapped_feed(df).select(
+            *CANONICAL_COLUMNS, F.col("landed_at").alias("arrival_at")
+        )
+        bad = None
+    else:
+        raise ValueError(f"unknown feed {feed!r}")
+    return rows.withColumn("source", F.lit(feed)), bad
+
+
 def landing_candidates(
     drive_days: DataFrame, lines: DataFrame, wrapped: DataFrame
 ) -> DataFrame:
     """Typed rows of all three sources with arrival time and source name."""
-    table = drive_days.select(
-        parse_day("date").alias("day"),
-        *CANONICAL_COLUMNS[1:],
-        F.col("received_at").alias("arrival_at"),
-        F.lit("table").alias("source"),
-    )
-    csv_rows, _ = parse_csv_lines(lines)
-    csv_part = csv_rows.select(
-        *CANONICAL_COLUMNS, F.col("landed_at").alias("arrival_at"), F.lit("csv").alias("source")
-    )
-    wrapped_part = load_wrapped_feed(wrapped).select(
-        *CANONICAL_COLUMNS, F.col("landed_at").alias("arrival_at"), F.lit("wrapped").alias("source")
-    )
+    table, _ = landing_candidates_from("table", drive_days)
+    csv_part, _ = landing_candidates_from("csv", lines)
+    wrapped_part, _ = landing_candidates_from("wrapped", wrapped)
     return table.unionByName(csv_part).unionByName(wrapped_part)
 
 

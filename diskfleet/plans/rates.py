@@ -290,3 +290,20 @@ def kaplan_meier_by_model(df: DataFrame) -> DataFrame:
         "events",
         F.aggregate(factors, F.lit(1.0), lambda acc, x: acc * x).alias("survival"),
     )
+
+
+def rolling_vault_failures_7d(df: DataFrame, days: int = 7) -> DataFrame:
+    """Failed disks per (vault, day) and over the trailing ``days`` calendar
+    days. The range window runs over one vault's days, at most the length
+    of the span, after failed disks were counted per vault-day."""
+    per_day = (
+        disk_days(_dated(df, "vault_id"), ["vault_id"])
+        .groupBy(F.col("vault_id").cast("bigint").alias("vault_id"), "day")
+        .agg(F.count_if("failed").alias("failures"))
+    )
+    w = (
+        Window.partitionBy("vault_id")
+        .orderBy(F.unix_date("day"))
+        .rangeBetween(-(days - 1), 0)
+    )
+    return per_day.withColumn("failures_7d", F.sum("failures").over(w).cast("bigint"))

@@ -41,13 +41,16 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_headers(hdr: DataFrame, required: list[str] | None = None) -> None:
-    """Raises naming the first required column that a header lacks."""
-    required = required or DATA_COLUMN_NAMES
-    missing = F.filter(
+def _missing_columns(required: list[str]):
+    return F.filter(
         F.array(*[F.lit(c) for c in required]),
         lambda c: ~F.array_contains(F.col("header_fields"), c),
     )
+
+
+def check_headers(hdr: DataFrame, required: list[str] | None = None) -> None:
+    """Raises naming the first required column that a header lacks."""
+    missing = _missing_columns(required or DATA_COLUMN_NAMES)
     bad = hdr.select("file_name", missing.alias("missing")).where(F.size("missing") > 0).limit(1)
     rows = bad.collect()
     if rows:
@@ -76,6 +79,7 @@ def bind_lines(lines: DataFrame, hdr: DataFrame) -> DataFrame:
         .withColumn(
             "reason",
             F.when(F.col("header_fields").isNull(), F.lit("no_header"))
+            .when(F.size(_missing_columns(DATA_COLUMN_NAMES)) > 0, F.lit("header_missing_columns"))
             .when(F.col("text") == "", F.lit("empty_line"))
             .when(F.size("fields") != F.size("header_fields"), F.lit("field_count")),
         )

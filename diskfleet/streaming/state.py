@@ -1,0 +1,104 @@
+"""Exactly-once micro-batch state for streaming jobs.
+
+Streaming jobs here use ``foreachBatch``: each micro-batch is merged with
+the state left by the previous batch, closed keys are written out and the
+remaining open state is written as the state of this batch. Every write is
+keyed by the batch id and overwrites its own folder, so when Spark replays
+a batch after a failure (same offsets, same rows) it reproduces exactly the
+same files: nothing is lost and nothing is counted twice.
+
+State holds only keys that can still change (days within their lateness
+horizon), so a batch costs in proportion to the open window, not to all
+data seen so far. Progress of the source itself lives in the query's
+checkpoint.
+
+Layout under a job folder::
+
+    state/batch=<n>/      open state after batch n (Parquet)
+    clock/batch=<n>/      latest arrival time seen up to batch n
+    out/<name>/batch=<n>/ rows emitted by batch n
+    _committed/           log of finished batch ids
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class BatchState:
+    """Versioned open state of one streaming job."""
+
+    def __init__(self, spark: SparkSession, root: str, state_schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.state_schema = state_schema
+
+    def _previous_batch(self, batch_id: int) -> int | None:
+        try:
+            row = (
+                self.spark.read.parquet(f"{self.root}/_committed")
+                .where(F.col("batch") < batch_id)
+                .agg(F.max("batch"))
+                .first()
+            )
+        except AnalysisException:
+            return None
+        return None if row is None else row[0]
+
+    def load(self, batch_id: int) -> tuple[DataFrame, object]:
+        """(open state, clock) left by the last batch before ``batch_id``."""
+        prev = self._previous_batch(batch_id)
+        if prev is None:
+            return self.spark.createDataFrame([], self.state_schema), None
+        state = self.spark.read.schema(self.state_schema).parquet(f"{self.root}/state/batch={prev}")
+        clock = self.spark.read.parquet(f"{self.root}/clock/batch={prev}").first()["clock"]
+        return state, clock
+
+    def emit(self, name: str, batch_id: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/out/{name}/batch={batch_id}")
+
+    def commit(self, batch_id: int, state: DataFrame, clock) -> None:
+        state.write.mode("overwrite").parquet(f"{self.root}/state/batch={batch_id}")
+        self.spark.createDataFrame([(clock,)], "clock timestamp_ntz").write.mode(
+            "overwrite"
+        ).parquet(f"{self.root}/clock/batch={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("append").parquet(
+            f"{self.root}/_committed"
+        )
+
+    def final_state(self) -> DataFrame:
+        """Open state after the last committed batch (empty if none)."""
+        state, _ = self.load(1 << 62)
+        return state
+
+    def emitted(self, name: str, schema: StructType) -> DataFrame:
+        """Everything emitted under ``name`` by committed batches."""
+        try:
+            rows = self.spark.read.schema(schema).parquet(f"{self.root}/out/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return rows.select(*schema.fieldNames())
+
+
+def run_to_completion(
+    stream: DataFrame,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+) -> None:
+    """Runs ``handler`` on every micro-batch of the available input and
+    waits until the input is drained. The checkpoint records source
+    progress, so a restart resumes after the last committed batch."""
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
