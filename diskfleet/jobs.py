@@ -9,7 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from diskfleet.plans import landing, lifecycle, pipeline, quality, rates, reports, sensors, sql_reports
+from diskfleet.plans import (
+    landing,
+    lifecycle,
+    models,
+    pipeline,
+    quality,
+    rates,
+    reports,
+    sensors,
+    sql_reports,
+)
 from diskfleet.sources.csv_feed import file_manifest
 from diskfleet.sources.wrapped import union_member_usage
 from diskfleet.sources.schema import REPORT_SCHEMAS
@@ -366,3 +376,20 @@ def vault_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_vault_failures_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.rolling_vault_failures_7d(drive_days(spark, tables_dir))
+
+
+# -- models --------------------------------------------------------------------
+
+
+def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.failure_risk_model(drive_days(spark, tables_dir))
+
+
+def remaining_life_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.remaining_life_model(drive_days(spark, tables_dir))
+
+
+def kmeans_vault_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.kmeans_vault_profiles(
+        drive_days(spark, tables_dir), _vaults(spark, tables_dir), _models(spark, tables_dir)
+    )
