@@ -28,10 +28,14 @@ from diskfleet.sources.tables import drive_days, read_table, table_path
 from diskfleet.sources.schema import struct_type
 
 
-def _write_and_return(spark: SparkSession, job: str, report: DataFrame) -> DataFrame:
-    """Writes a report as CSV into a fresh run folder and returns it."""
-    write_csv(report, f"{new_run_folder(spark, job)}/{job}")
-    return report
+def _write_and_return(
+    spark: SparkSession, job: str, report: DataFrame, schema_name: str
+) -> DataFrame:
+    """Writes a report as CSV into a fresh run folder and returns what was
+    written, read back with the report's schema (computed only once)."""
+    folder = f"{new_run_folder(spark, job)}/{job}"
+    write_csv(report, folder)
+    return read_csv(spark, folder, struct_type(REPORT_SCHEMAS[schema_name]))
 
 
 # -- the four reports --------------------------------------------------------
@@ -39,21 +43,31 @@ def _write_and_return(spark: SparkSession, job: str, report: DataFrame) -> DataF
 
 def vault_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_return(
-        spark, "vault_daily_failures", reports.vault_daily_failures(drive_days(spark, tables_dir))
+        spark,
+        "vault_daily_failures",
+        reports.vault_daily_failures(drive_days(spark, tables_dir)),
+        "vault_daily_failures",
     )
 
 
 def top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_and_return(spark, "top_models", reports.top_models(drive_days(spark, tables_dir)))
+    return _write_and_return(
+        spark, "top_models", reports.top_models(drive_days(spark, tables_dir)), "top_models"
+    )
 
 
 def top_vaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_and_return(spark, "top_vaults", reports.top_vaults(drive_days(spark, tables_dir)))
+    return _write_and_return(
+        spark, "top_vaults", reports.top_vaults(drive_days(spark, tables_dir)), "top_vaults"
+    )
 
 
 def power_on_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_return(
-        spark, "power_on_summary", reports.power_on_summary(drive_days(spark, tables_dir))
+        spark,
+        "power_on_summary",
+        reports.power_on_summary(drive_days(spark, tables_dir)),
+        "power_on_summary",
     )
 
 
@@ -97,18 +111,25 @@ def sql_vault_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         "sql_vault_daily_failures",
         sql_reports.sql_vault_daily_failures(spark, drive_days(spark, tables_dir)),
+        "vault_daily_failures",
     )
 
 
 def sql_top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_return(
-        spark, "sql_top_models", sql_reports.sql_top_models(spark, drive_days(spark, tables_dir))
+        spark,
+        "sql_top_models",
+        sql_reports.sql_top_models(spark, drive_days(spark, tables_dir)),
+        "top_models",
     )
 
 
 def sql_top_vaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_return(
-        spark, "sql_top_vaults", sql_reports.sql_top_vaults(spark, drive_days(spark, tables_dir))
+        spark,
+        "sql_top_vaults",
+        sql_reports.sql_top_vaults(spark, drive_days(spark, tables_dir)),
+        "top_vaults",
     )
 
 

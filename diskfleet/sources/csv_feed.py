@@ -88,7 +88,9 @@ def bind_lines(lines: DataFrame, hdr: DataFrame) -> DataFrame:
 
 def _field(name: str):
     pos = F.array_position(F.col("header_fields"), F.lit(name))
-    raw = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    # try_element_at: the optimizer may evaluate this before the validity
+    # filter, on lines with fewer fields than the header.
+    raw = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
     return F.nullif(F.trim(raw), F.lit(""))
 
 

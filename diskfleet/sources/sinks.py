@@ -133,22 +133,29 @@ def publish(
 
     ``upsert`` replaces stored rows whose key is in the batch (keys match
     null-safely) and keeps the others; ``replace`` keeps only the batch.
-    A batch holding a key twice is rejected before anything is written.
+    A batch holding a key twice is rejected: the error is raised before the
+    new version is logged, so readers never see it.
     """
     if mode not in ("upsert", "replace"):
         raise ValueError(f"unknown publish mode {mode!r}")
     st = schema if isinstance(schema, StructType) else struct_type(schema)
     typed = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.fields])
-    assert_unique_keys(typed, key)
     version = current_version(spark, table_path)
+    new_version = 1 if version is None else version + 1
+    staged = f"{table_path}/v={new_version}"
     if mode == "upsert" and version is not None:
+        # The batch is staged first, so the merge reads it once from storage.
+        typed.write.mode("overwrite").parquet(f"{table_path}/incoming/v={new_version}")
+        incoming = spark.read.schema(st).parquet(f"{table_path}/incoming/v={new_version}")
+        assert_unique_keys(incoming, key)
         stored = read_published(spark, table_path, st)
-        kept = stored.join(typed, _null_safe_match(stored, typed, key), "left_anti")
-        merged = kept.unionByName(typed)
+        kept = stored.join(incoming, _null_safe_match(stored, incoming, key), "left_anti")
+        kept.unionByName(incoming).write.mode("overwrite").parquet(staged)
     else:
-        merged = typed
-    new_version = 1 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={new_version}")
+        typed.write.mode("overwrite").parquet(staged)
+        # Checked on the written copy, so the batch is computed only once; an
+        # unlogged version is never seen by readers.
+        assert_unique_keys(spark.read.schema(st).parquet(staged), key)
     spark.createDataFrame(
         [(new_version,)], "version int"
     ).write.mode("append").parquet(_log_path(table_path))
