@@ -2,7 +2,13 @@
 
 from diskfleet.operators.grouping import calendar, disk_days, failed, failure_rates, top_k
 from diskfleet.operators.latest import latest_arrival, latest_per_key
-from diskfleet.operators.quantiles import approx_quantiles, exact_quantile, five_number_aggs
+from diskfleet.operators.quantiles import (
+    approx_quantiles,
+    exact_quantile,
+    exact_quantiles,
+    five_number_aggs,
+    null_safe_join,
+)
 from diskfleet.operators.sizing import broadcast_if_small
 
 __all__ = [
@@ -11,10 +17,12 @@ __all__ = [
     "calendar",
     "disk_days",
     "exact_quantile",
+    "exact_quantiles",
     "failed",
     "failure_rates",
     "five_number_aggs",
     "latest_arrival",
     "latest_per_key",
+    "null_safe_join",
     "top_k",
 ]

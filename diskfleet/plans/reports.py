@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from diskfleet.functions import format_day
 from diskfleet.operators import five_number_aggs, latest_per_key, top_k
-from diskfleet.operators.quantiles import exact_quantile
+from diskfleet.operators.quantiles import exact_quantiles
 from diskfleet.sources.tables import with_day
 
 # A disk's latest row: latest day first, then the failed flag, hours, vault
@@ -131,36 +131,46 @@ def _cohorts(df: DataFrame) -> DataFrame:
     return latest_disk_rows(df).where(F.col("failure").isin(0, 1))
 
 
+QUARTILES = [0.25, 0.5, 0.75]
+QUARTILE_NAMES = ["percentile_25", "percentile_50", "percentile_75"]
+
+
 def power_on_summary(df: DataFrame, exact: bool = False, accuracy: int = 10000) -> DataFrame:
     """Five-number summary of hours per final-state cohort, failed first.
 
-    ``exact=False`` uses one shared quantile sketch (rank error at most
-    count / ``accuracy``); ``exact=True`` uses discrete exact quantiles.
-    ``min``, ``max`` and ``count`` are always exact.
+    ``exact=False`` uses one shared quantile sketch per cohort (rank error at
+    most count / ``accuracy``); ``exact=True`` computes discrete quantiles
+    with :func:`exact_quantiles`, which spreads each cohort's values over
+    many tasks. ``min``, ``max`` and ``count`` are always exact.
     """
-    return (
-        _cohorts(df)
-        .groupBy(F.col("failure").cast("int").alias("failure"))
-        .agg(*five_number_aggs("s9_power_on_hours", exact=exact, accuracy=accuracy))
-        .orderBy(F.col("failure").desc())
+    hours = _cohorts(df).select(
+        F.col("failure").cast("int").alias("failure"), "s9_power_on_hours"
+    )
+    if not exact:
+        return (
+            hours.groupBy("failure")
+            .agg(*five_number_aggs("s9_power_on_hours", exact=False, accuracy=accuracy))
+            .orderBy(F.col("failure").desc())
+        )
+    summary = exact_quantiles(
+        hours, ["failure"], "s9_power_on_hours", QUARTILES, QUARTILE_NAMES, with_stats=True
+    )
+    return summary.select("failure", "min", *QUARTILE_NAMES, "max", "count").orderBy(
+        F.col("failure").desc()
     )
 
 
 def power_on_box_stats(df: DataFrame) -> DataFrame:
     """Box-plot statistics per cohort: quartiles, Tukey whiskers, outliers.
 
-    Quartiles come from one aggregate; its two rows (one per cohort, a
-    proven bound) are broadcast back to the per-disk rows for the whisker
-    and outlier aggregate. Both branches share the per-disk shuffle.
+    Exact quartiles come first; their rows (one per cohort, a proven bound)
+    are broadcast back to the per-disk rows for the whisker and outlier
+    aggregate.
     """
     hours = _cohorts(df).select(
         F.col("failure").cast("int").alias("failure"), F.col("s9_power_on_hours").alias("h")
     ).where(F.col("h").isNotNull())
-    quartiles = hours.groupBy("failure").agg(
-        exact_quantile("h", 0.25).alias("percentile_25"),
-        exact_quantile("h", 0.5).alias("percentile_50"),
-        exact_quantile("h", 0.75).alias("percentile_75"),
-    )
+    quartiles = exact_quantiles(hours, ["failure"], "h", QUARTILES, QUARTILE_NAMES)
     iqr = F.col("percentile_75") - F.col("percentile_25")
     fences = quartiles.withColumn("lo_fence", F.col("percentile_25") - 1.5 * iqr).withColumn(
         "hi_fence", F.col("percentile_75") + 1.5 * iqr
@@ -169,7 +179,7 @@ def power_on_box_stats(df: DataFrame) -> DataFrame:
     inside_hi = F.col("h") <= F.col("hi_fence")
     return (
         hours.join(F.broadcast(fences), "failure")
-        .groupBy("failure", "percentile_25", "percentile_50", "percentile_75")
+        .groupBy("failure", *QUARTILE_NAMES)
         .agg(
             F.min(F.when(inside_lo, F.col("h"))).alias("whisker_low"),
             F.max(F.when(inside_hi, F.col("h"))).alias("whisker_high"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from diskfleet.operators import broadcast_if_small, failed, latest_per_key
-from diskfleet.operators.quantiles import approx_quantiles, exact_quantile
+from diskfleet.operators.quantiles import null_safe_join, exact_quantiles
 from diskfleet.plans.rates import MAX_BROADCAST_LOOKUP, MAX_VALID_HOURS
 from diskfleet.sources.schema import SMART_COLUMNS
 from diskfleet.sources.tables import with_day
@@ -212,23 +212,26 @@ def hours_at_failure_by_model(df: DataFrame) -> DataFrame:
     first = flagged.groupBy("serial_number").agg(
         F.min(F.struct("day", h.isNull().alias("no_hours"), h.alias("hours"), "model")).alias("f")
     ).select(F.col("f.model").alias("model"), F.col("f.hours").alias("hours"))
-    return first.groupBy("model").agg(
-        F.count(F.lit(1)).alias("failed_disks"),
-        F.min("hours").alias("min"),
-        exact_quantile("hours", 0.5).alias("median"),
-        F.max("hours").alias("max"),
+    disks = first.groupBy("model").agg(F.count(F.lit(1)).alias("failed_disks"))
+    stats = exact_quantiles(first, ["model"], "hours", [0.5], ["median"], with_stats=True)
+    return null_safe_join(disks, stats, ["model"], "left").select(
+        "model", "failed_disks", "min", "median", "max"
     )
 
 
-def approx_power_on_quantiles_by_model(df: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """10th, 50th and 90th percentiles of plausible hours per model from one
-    bounded-memory sketch per model (rank error at most n / accuracy)."""
+def approx_power_on_quantiles_by_model(df: DataFrame) -> DataFrame:
+    """10th, 50th and 90th percentiles of plausible hours per model.
+
+    Computed exactly with :func:`exact_quantiles`, which is within any rank
+    tolerance and, unlike one sketch per model, never funnels a large
+    model's partial buffers from every input split into a single task:
+    values are counted per (model, hours) first, a key that spreads.
+    """
     h = F.col("s9_power_on_hours")
     rows = df.where(F.col("model").isNotNull() & (h >= 0) & (h <= MAX_VALID_HOURS))
-    q = approx_quantiles("s9_power_on_hours", [0.1, 0.5, 0.9], accuracy)
-    return rows.groupBy("model").agg(F.count(h).alias("n"), q.alias("q")).select(
-        "model", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")
-    )
+    n = rows.groupBy("model").agg(F.count(h).alias("n"))
+    q = exact_quantiles(rows, ["model"], "s9_power_on_hours", [0.1, 0.5, 0.9], ["p10", "p50", "p90"])
+    return n.join(q, "model").select("model", "n", "p10", "p50", "p90")
 
 
 def approx_distinct_disks_by_model_day(df: DataFrame, rsd: float = 0.01) -> DataFrame:
