@@ -29,22 +29,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A day with a time of day: hours 00-23, minutes and seconds 00-59 and
+# exactly six fraction digits.
+_TIMESTAMP_TEXT = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{6}$"
+)
+
+
 def parse_day(c: Column | str) -> Column:
     """Calendar day of a ``yyyy-MM-dd`` text, optionally followed by
     ``'T'hh:mm:ss.ffffff``; null for anything else, impossible days included.
 
-    Both parsers are strict, so ``2024``, ``2024-02-30`` and ``junk`` give null.
+    The shape is checked first (length, then a pattern for the time of
+    day), so the strict date parser only ever sees the ten date characters
+    of well-formed text; ``2024``, ``2024-02-30`` and ``junk`` give null.
     """
     text = _col(c)
-    return F.coalesce(
-        F.try_to_date(text, DAY_TEXT_FORMAT),
-        F.to_date(F.try_to_timestamp(text, F.lit(TIMESTAMP_TEXT_FORMAT))),
+    return F.when(F.length(text) == 10, F.try_to_date(text, DAY_TEXT_FORMAT)).when(
+        (F.length(text) == 26) & text.rlike(_TIMESTAMP_TEXT),
+        F.try_to_date(F.substring(text, 1, 10), DAY_TEXT_FORMAT),
     )
 
 
 def day_start(day: Column | str) -> Column:
     """Midnight at the start of a day, as a zone-free timestamp."""
-    return F.to_timestamp_ntz(F.date_format(_col(day), DAY_TEXT_FORMAT))
+    return _col(day).cast("timestamp_ntz")
 
 
 def format_day(day: Column | str) -> Column:

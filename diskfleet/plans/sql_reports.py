@@ -18,8 +18,10 @@ WRAPPED_VIEW = "drive_days_wrapped_typed"
 # (a bare day, or a day with a six-digit-fraction time of day; else null).
 TYPED_VIEW_SQL = f"""
 CREATE OR REPLACE TEMPORARY VIEW {TYPED_VIEW} AS
-SELECT coalesce(try_to_date(date, 'yyyy-MM-dd'),
-                to_date(try_to_timestamp(date, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))) AS day,
+SELECT CASE WHEN length(date) = 10 THEN try_to_date(date, 'yyyy-MM-dd')
+            WHEN length(date) = 26
+                 AND date RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{{6}}$'
+            THEN try_to_date(substring(date, 1, 10), 'yyyy-MM-dd') END AS day,
        *
 FROM {RAW_VIEW}
 """
@@ -72,8 +74,10 @@ ORDER BY failures_count DESC, vault_id ASC
 # when set, else member1 converted from trimmed text.
 WRAPPED_VIEW_SQL = f"""
 CREATE OR REPLACE TEMPORARY VIEW {WRAPPED_VIEW} AS
-SELECT coalesce(try_to_date(date, 'yyyy-MM-dd'),
-                to_date(try_to_timestamp(date, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))) AS day,
+SELECT CASE WHEN length(date) = 10 THEN try_to_date(date, 'yyyy-MM-dd')
+            WHEN length(date) = 26
+                 AND date RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{{6}}$'
+            THEN try_to_date(substring(date, 1, 10), 'yyyy-MM-dd') END AS day,
        coalesce(CAST(serial_number.member0 AS STRING), serial_number.member1) AS serial_number,
        model,
        capacity_bytes,
