@@ -112,8 +112,11 @@ def ingest_landing(
     """
     candidates = landing_candidates(drive_days, lines, wrapped)
     merged = merge_latest(candidates)
-    schema = _merged_schema()
-    version = publish(spark, f"{table_root}/drive_days", merged, MERGED_KEY, schema, mode="replace")
+    schema = merged_schema()
+    version = publish(
+        spark, f"{table_root}/drive_days", merged, MERGED_KEY, schema, mode="replace",
+        unique_by_construction=True,
+    )
     _, bad_lines = parse_csv_lines(lines, validate=False)
     quarantined_candidates(candidates).write.mode("overwrite").parquet(
         f"{table_root}/quarantine/v={version}/rows"
@@ -122,7 +125,7 @@ def ingest_landing(
     return read_published(spark, f"{table_root}/drive_days", schema)
 
 
-def _merged_schema() -> list[tuple[str, str]]:
+def merged_schema() -> list[tuple[str, str]]:
     types = {f.name: f.dataType.simpleString() for f in canonical_schema("arrival_at").fields}
     return [(c, types[c]) for c in MERGED_COLUMNS] + [
         ("arrival_at", "timestamp_ntz"),

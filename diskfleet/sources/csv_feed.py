@@ -48,31 +48,42 @@ def _missing_columns(required: list[str]):
     )
 
 
-def check_headers(hdr: DataFrame, required: list[str] | None = None) -> None:
-    """Raises naming the first required column that a header lacks."""
+def inspect_headers(hdr: DataFrame, required: list[str] | None = None) -> tuple[int, object]:
+    """(number of files, first file lacking a required column or None), in
+    one pass over the header lines."""
     missing = _missing_columns(required or DATA_COLUMN_NAMES)
-    bad = hdr.select("file_name", missing.alias("missing")).where(F.size("missing") > 0).limit(1)
-    rows = bad.collect()
-    if rows:
+    bad = F.when(F.size(missing) > 0, F.struct(F.col("file_name"), missing.alias("missing")))
+    row = hdr.agg(F.count(F.lit(1)).alias("n"), F.first(bad, ignorenulls=True).alias("bad")).first()
+    return row["n"], row["bad"]
+
+
+def check_headers(hdr: DataFrame, required: list[str] | None = None) -> int:
+    """Raises naming the first required column that a header lacks;
+    returns the number of files."""
+    n, bad = inspect_headers(hdr, required)
+    if bad is not None:
         raise ValueError(
-            f"header of {rows[0]['file_name']} lacks required column(s): "
-            + ", ".join(rows[0]["missing"])
+            f"header of {bad['file_name']} lacks required column(s): " + ", ".join(bad["missing"])
         )
+    return n
 
 
-def bind_lines(lines: DataFrame, hdr: DataFrame) -> DataFrame:
-    """Data lines joined to their header, with field counts and validity."""
+def bind_lines(lines: DataFrame, hdr: DataFrame, files: int | None = None) -> DataFrame:
+    """Data lines joined to their header, with field counts and validity.
+    ``files``, when known, is the number of headers; it decides the
+    broadcast without another pass."""
     data = lines.where(F.col("line_no") > 1).select(
         "file_name",
         "line_no",
         "landed_at",
         strip_carriage_return("line").alias("text"),
     )
-    bound = data.join(
-        broadcast_if_small(hdr.select("file_name", "header_fields"), MAX_BROADCAST_HEADERS),
-        "file_name",
-        "left",
-    )
+    side = hdr.select("file_name", "header_fields")
+    if files is None:
+        side = broadcast_if_small(side, MAX_BROADCAST_HEADERS)
+    elif files <= MAX_BROADCAST_HEADERS:
+        side = F.broadcast(side)
+    bound = data.join(side, "file_name", "left")
     fields = _split(F.col("text"))
     return (
         bound.withColumn("fields", fields)
@@ -122,9 +133,8 @@ def quarantined_lines(bound: DataFrame) -> DataFrame:
 def parse_csv_lines(lines: DataFrame, validate: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parses landed CSV lines; returns (typed rows, quarantined lines)."""
     hdr = headers(lines)
-    if validate:
-        check_headers(hdr)
-    bound = bind_lines(lines, hdr)
+    files = check_headers(hdr) if validate else inspect_headers(hdr)[0]
+    bound = bind_lines(lines, hdr, files)
     return typed_rows(bound), quarantined_lines(bound)
 
 

@@ -128,13 +128,15 @@ def publish(
     key: list[str],
     schema: StructType | list[tuple[str, str]],
     mode: str = "upsert",
+    unique_by_construction: bool = False,
 ) -> int:
     """Merges ``batch`` into a keyed serving table; returns the new version.
 
     ``upsert`` replaces stored rows whose key is in the batch (keys match
     null-safely) and keeps the others; ``replace`` keeps only the batch.
     A batch holding a key twice is rejected: the error is raised before the
-    new version is logged, so readers never see it.
+    new version is logged, so readers never see it. The check is skipped for
+    a batch that is ``unique_by_construction`` (grouped by its key).
     """
     if mode not in ("upsert", "replace"):
         raise ValueError(f"unknown publish mode {mode!r}")
@@ -147,7 +149,8 @@ def publish(
         # The batch is staged first, so the merge reads it once from storage.
         typed.write.mode("overwrite").parquet(f"{table_path}/incoming/v={new_version}")
         incoming = spark.read.schema(st).parquet(f"{table_path}/incoming/v={new_version}")
-        assert_unique_keys(incoming, key)
+        if not unique_by_construction:
+            assert_unique_keys(incoming, key)
         stored = read_published(spark, table_path, st)
         kept = stored.join(incoming, _null_safe_match(stored, incoming, key), "left_anti")
         kept.unionByName(incoming).write.mode("overwrite").parquet(staged)
@@ -155,7 +158,8 @@ def publish(
         typed.write.mode("overwrite").parquet(staged)
         # Checked on the written copy, so the batch is computed only once; an
         # unlogged version is never seen by readers.
-        assert_unique_keys(spark.read.schema(st).parquet(staged), key)
+        if not unique_by_construction:
+            assert_unique_keys(spark.read.schema(st).parquet(staged), key)
     spark.createDataFrame(
         [(new_version,)], "version int"
     ).write.mode("append").parquet(_log_path(table_path))

@@ -20,7 +20,7 @@ from diskfleet.functions import day_start, format_day
 from diskfleet.operators import failed
 from diskfleet.plans.landing import (
     MERGED_COLUMNS,
-    _merged_schema,
+    merged_schema,
     landing_candidates_from,
     merge_latest,
 )
@@ -363,7 +363,7 @@ def stream_landing_upsert(
     }
     jobs["csv"].run(csv_stream)
     jobs["wrapped"].run(wrapped_stream)
-    merged_schema = struct_type(_merged_schema())
+    merged_schema = struct_type(merged_schema())
     base_rows, _ = landing_candidates_from("table", base)
     deltas = [j.state.emitted("delta", merged_schema) for j in jobs.values()]
     union = base_rows.select(*CANDIDATE_COLUMNS)
@@ -371,5 +371,8 @@ def stream_landing_upsert(
         union = union.unionByName(d.select(*CANDIDATE_COLUMNS))
     merged = merge_latest(union)
     table = f"{root}/table"
-    publish(spark, table, merged, ["serial_number", "day"], _merged_schema(), mode="replace")
-    return read_published(spark, table, _merged_schema()).select(*MERGED_COLUMNS, "arrival_at", "source")
+    publish(
+        spark, table, merged, ["serial_number", "day"], merged_schema(), mode="replace",
+        unique_by_construction=True,
+    )
+    return read_published(spark, table, merged_schema()).select(*MERGED_COLUMNS, "arrival_at", "source")
