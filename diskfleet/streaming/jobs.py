@@ -363,9 +363,9 @@ def stream_landing_upsert(
     }
     jobs["csv"].run(csv_stream)
     jobs["wrapped"].run(wrapped_stream)
-    merged_schema = struct_type(merged_schema())
+    delta_schema = struct_type(merged_schema())
     base_rows, _ = landing_candidates_from("table", base)
-    deltas = [j.state.emitted("delta", merged_schema) for j in jobs.values()]
+    deltas = [j.state.emitted("delta", delta_schema) for j in jobs.values()]
     union = base_rows.select(*CANDIDATE_COLUMNS)
     for d in deltas:
         union = union.unionByName(d.select(*CANDIDATE_COLUMNS))
