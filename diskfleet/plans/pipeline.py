@@ -12,6 +12,9 @@ from diskfleet.sources.tables import load_drive_days, with_day
 
 REPORT_NAMES = ["vault_daily_failures", "top_models", "top_vaults", "power_on_summary"]
 
+# Columns the four reports read; a loaded file must carry all of them.
+REPORT_COLUMNS = ["date", "serial_number", "model", "failure", "vault_id", "s9_power_on_hours"]
+
 REPORT_BUILDERS = {
     "vault_daily_failures": reports.vault_daily_failures,
     "top_models": reports.top_models,
@@ -76,7 +79,7 @@ def run_reports(
     unknown = [n for n in names if n not in REPORT_BUILDERS]
     if unknown:
         raise ValueError(f"unknown report(s): {', '.join(unknown)}")
-    rows = load_drive_days(spark, input_path, fmt)
+    rows = load_drive_days(spark, input_path, fmt, required=REPORT_COLUMNS)
     counts = []
     for name in names:
         path = f"{out_root}/{name}"

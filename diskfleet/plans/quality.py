@@ -43,11 +43,8 @@ def dedup_drive_days(df: DataFrame, arrival: str = "received_at") -> DataFrame:
     )
 
 
-# Validation checks in reporting order.
-CHECK_ORDER = ["date", "failure", "vault_id", "model", "hours"]
-
-
 def _violations() -> list:
+    """Validation checks with their names, in reporting order."""
     hours = F.col("s9_power_on_hours")
     return [
         ("date", F.col("day").isNull()),

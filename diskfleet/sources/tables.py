@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from diskfleet.functions import decimal_number, integral_number, parse_day
 from diskfleet.sources.schema import DATA_COLUMN_NAMES, DATA_COLUMN_TYPES
@@ -92,8 +91,9 @@ def normalise(
     """
     names = raw.columns
     day_col = "day" if "day" in names else "date"
-    needed = required if required is not None else [day_col, "serial_number", "failure"]
-    _require(needed, names, "input")
+    needed = required if required is not None else ["date", "serial_number", "failure"]
+    # A typed `day` stands in for the `date` text.
+    _require([day_col if c in ("date", "day") else c for c in needed], names, "input")
     raw = unwrap_unions(raw)
     out = []
     for name in DATA_COLUMN_NAMES:
@@ -115,7 +115,3 @@ def normalise(
             c = _typed_text(arrival, "timestamp_ntz") if text_typed else F.col(arrival)
             arrivals.append(c.alias(arrival))
     return raw.select(day.alias("day"), *out, *arrivals)
-
-
-def schema_of(spark: SparkSession, path: str) -> StructType:
-    return spark.read.parquet(path).schema

@@ -67,6 +67,10 @@ def test_missing_required_column_is_named(spark, scratch):
         fh.write("date,serial_number\n2024-01-31,S1\n")
     with pytest.raises(ValueError, match="failure"):
         load_drive_days(spark, path, "csv")
+    with open(path, "w") as fh:
+        fh.write("date,serial_number,failure,model,s9_power_on_hours\n2024-01-31,S1,1,M,5\n")
+    with pytest.raises(ValueError, match="vault_id"):
+        pipeline.run_reports(spark, path, "csv", os.path.join(scratch, "out"))
 
 
 def test_csv_and_parquet_copies_agree(spark, sf001, scratch):
