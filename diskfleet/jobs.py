@@ -414,3 +414,11 @@ def kmeans_vault_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.kmeans_vault_profiles(
         drive_days(spark, tables_dir), _vaults(spark, tables_dir), _models(spark, tables_dir)
     )
+
+
+def power_on_summary_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.power_on_summary_by_model(drive_days(spark, tables_dir))
+
+
+def model_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle.model_daily_counts(drive_days(spark, tables_dir))

@@ -253,3 +253,12 @@ def capacity_mismatch(df: DataFrame, models: DataFrame) -> DataFrame:
         .where(~F.col("capacity_bytes").eqNullSafe(F.col("catalog_bytes")))
         .select("model", "capacity_bytes", "catalog_bytes", "rows")
     )
+
+
+def model_daily_counts(df: DataFrame) -> DataFrame:
+    """Per model (as stored) and day: distinct disks reporting and distinct
+    disks with a failed row, the daily series behind a model's failure rate."""
+    units = disk_days(_dated(df).where(F.col("model").isNotNull()), ["model"])
+    return units.groupBy("model", "day").agg(
+        F.count(F.lit(1)).alias("disks"), F.count_if("failed").alias("failed_disks")
+    )

@@ -273,3 +273,17 @@ def vault_failure_bursts(df: DataFrame, threshold: int = 5) -> DataFrame:
         )
         .where(F.col("failed_disks") >= threshold)
     )
+
+
+def power_on_summary_by_model(df: DataFrame) -> DataFrame:
+    """Exact five-number summary of power-on hours per model (as stored) and
+    final-state cohort, from each disk's latest row: how worn disks of each
+    model are when they fail, against those still healthy."""
+    hours = _cohorts(df).select(
+        "model", F.col("failure").cast("int").alias("failure"), "s9_power_on_hours"
+    )
+    summary = exact_quantiles(
+        hours, ["model", "failure"], "s9_power_on_hours", QUARTILES, QUARTILE_NAMES,
+        with_stats=True,
+    )
+    return summary.select("model", "failure", "min", *QUARTILE_NAMES, "max", "count")
