@@ -105,23 +105,15 @@ def hours_regressions(df: DataFrame) -> DataFrame:
 def serial_identity_conflicts(df: DataFrame) -> DataFrame:
     """Disks reported under two or more vaults or model strings.
 
-    Distinct (serial, vault) and (serial, model) pairs are formed first, so
-    the per-disk sets hold distinct values only.
+    One aggregate per disk collects the distinct vaults and models; the sets
+    are combined on the map side, so a disk with a huge number of rows sends
+    only its few distinct values across the shuffle.
     """
-    vaults = (
-        df.select("serial_number", "vault_id").where(F.col("vault_id").isNotNull()).distinct()
-        .groupBy("serial_number").agg(F.array_sort(F.collect_list(F.col("vault_id").cast("bigint"))).alias("vault_ids"))
+    per_disk = df.groupBy("serial_number").agg(
+        F.array_sort(F.collect_set(F.col("vault_id").cast("bigint"))).alias("vault_ids"),
+        F.array_sort(F.collect_set("model")).alias("models"),
     )
-    models = (
-        df.select("serial_number", "model").where(F.col("model").isNotNull()).distinct()
-        .groupBy("serial_number").agg(F.array_sort(F.collect_list("model")).alias("models"))
-    )
-    both = vaults.join(models, "serial_number", "full_outer").select(
-        "serial_number",
-        F.coalesce("vault_ids", F.array().cast("array<bigint>")).alias("vault_ids"),
-        F.coalesce("models", F.array().cast("array<string>")).alias("models"),
-    )
-    return both.where((F.size("vault_ids") >= 2) | (F.size("models") >= 2))
+    return per_disk.where((F.size("vault_ids") >= 2) | (F.size("models") >= 2))
 
 
 def false_alarm_failures(df: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from diskfleet.operators import broadcast_if_small, failed, latest_per_key
+from diskfleet.operators import failed, latest_per_key
 from diskfleet.operators.quantiles import null_safe_join, exact_quantiles
-from diskfleet.plans.rates import MAX_BROADCAST_LOOKUP, MAX_VALID_HOURS
+from diskfleet.plans.rates import MAX_VALID_HOURS
 from diskfleet.sources.schema import SMART_COLUMNS
 from diskfleet.sources.tables import with_day
 
@@ -178,7 +178,9 @@ def smart_anomaly_scores(df: DataFrame) -> DataFrame:
     Each reading is turned into a z-score against the model's mean and
     population standard deviation over all its disk-days; the score is the
     largest absolute z-score and ``top_attribute`` names the reading that
-    gave it. Model statistics are one row per model, broadcast when few.
+    gave it. Model statistics are one row per model; they are joined
+    without a hint so adaptive execution broadcasts them once their measured
+    size is known, without computing them twice.
     """
     reps = disk_day_representatives(df, ["model", "vault_id", *SMART_COLUMNS]).where(
         F.col("model").isNotNull()
@@ -187,7 +189,7 @@ def smart_anomaly_scores(df: DataFrame) -> DataFrame:
         *[F.avg(c).alias(f"{c}__mean") for c in SMART_COLUMNS],
         *[F.stddev_pop(c).alias(f"{c}__std") for c in SMART_COLUMNS],
     )
-    joined = reps.join(broadcast_if_small(stats, MAX_BROADCAST_LOOKUP), "model")
+    joined = reps.join(stats, "model")
     zs = []
     for c in SMART_COLUMNS:
         std = F.col(f"{c}__std")

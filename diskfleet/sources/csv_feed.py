@@ -152,10 +152,17 @@ def file_manifest(lines: DataFrame) -> DataFrame:
         strip_carriage_return("line").alias("text"),
         F.col("line").endswith("\r").alias("has_cr"),
     )
-    hdr = headers(lines).select(
+    all_headers = headers(lines)
+    files, _ = inspect_headers(all_headers)
+    hdr = all_headers.select(
         "file_name", "header", F.size("header_fields").cast("int").alias("columns")
     )
-    counted = clean.join(broadcast_if_small(hdr, MAX_BROADCAST_HEADERS), "file_name", "left")
+
+    def per_file_side(side: DataFrame) -> DataFrame:
+        # At most one row per landed file.
+        return F.broadcast(side) if files <= MAX_BROADCAST_HEADERS else side
+
+    counted = clean.join(per_file_side(hdr), "file_name", "left")
     is_data = F.col("line_no") > 1
     valid = is_data & (F.size(_split(F.col("text"))) == F.col("columns"))
     per_file = counted.groupBy("file_name").agg(
@@ -197,7 +204,7 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     la = clean.select("file_name", "line_no", "text")
     lb = clean.select(F.col("file_name").alias("other"), "line_no", F.col("text").alias("other_text"))
     matched = (
-        la.join(broadcast_if_small(candidates, MAX_BROADCAST_HEADERS), "file_name")
+        la.join(per_file_side(candidates), "file_name")
         .join(lb, ["other", "line_no"])
         .where(F.col("text") == F.col("other_text"))
         .groupBy("file_name", "other", "n_lines")
