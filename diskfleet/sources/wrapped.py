@@ -34,21 +34,36 @@ def _convert(member: Column, member_type: DataType, target: str) -> Column:
     return member.cast(target)
 
 
-def unwrap_union(name: str, dtype: StructType, target: str) -> Column:
-    """One typed value from a union struct; null when the struct is null."""
+def unwrap_union(name: str, dtype: StructType, target: str, branch: str | None = None) -> Column:
+    """One typed value from a union struct; null when the struct is null.
+
+    By default the first set member wins (member0, then member1). With
+    ``branch`` only that member is read, and values carried by the other
+    members become null.
+    """
     members = sorted(dtype.fields, key=lambda f: f.name)
+    if branch is not None:
+        members = [f for f in members if f.name == branch]
+        if not members:
+            raise ValueError(f"{name} has no member {branch!r}")
     return F.coalesce(
         *[_convert(F.col(name).getField(f.name), f.dataType, target) for f in members]
     )
 
 
-def unwrap_unions(df: DataFrame) -> DataFrame:
-    """Replaces every union-shaped column by its typed value; others pass."""
+def unwrap_unions(df: DataFrame, branches: dict[str, str] | None = None) -> DataFrame:
+    """Replaces every union-shaped column by its typed value; others pass.
+
+    ``branches`` maps a column to the one member to read (for feeds whose
+    writer is known to use a fixed member); other columns coalesce members.
+    """
+    branches = branches or {}
     cols = []
     for field in df.schema.fields:
         if is_union(field.dataType):
             target = DATA_COLUMN_TYPES.get(field.name, "string")
-            cols.append(unwrap_union(field.name, field.dataType, target).alias(field.name))
+            value = unwrap_union(field.name, field.dataType, target, branches.get(field.name))
+            cols.append(value.alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)

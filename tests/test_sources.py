@@ -128,6 +128,8 @@ def test_wrapped_unions_give_same_value_from_either_member(spark):
     assert got == [("123", 1), ("123", 1), ("AB1", None), (None, None)]
     usage = {r["column"]: tuple(r)[1:] for r in union_member_usage(df).collect()}
     assert usage["failure"] == (1, 1, 2, 1, 0)
+    fixed = unwrap_unions(df, {"serial_number": "member1", "failure": "member0"}).collect()
+    assert [tuple(r) for r in fixed] == [(None, 1), ("123", None), ("AB1", None), (None, None)]
 
 
 # Made-up landed CSV files for the test: shuffled header with an extra
