@@ -8,6 +8,8 @@ from diskfleet.operators.quantiles import (
     exact_quantiles,
     five_number_aggs,
     null_safe_join,
+    quantiles_from_counts,
+    value_counts,
 )
 from diskfleet.operators.sizing import broadcast_if_small
 
@@ -24,5 +26,7 @@ __all__ = [
     "latest_arrival",
     "latest_per_key",
     "null_safe_join",
+    "quantiles_from_counts",
     "top_k",
+    "value_counts",
 ]

@@ -60,6 +60,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def value_counts(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """(group..., ``_v``, ``_c``): how often each value occurs per group,
+    null values included, checkpointed into the session's checkpoint folder.
+
+    The table is small next to the input (distinct values per group), and
+    everything downstream reads it without recomputing the input.
+    """
+    shared_root(df.sparkSession)
+    return (
+        df.groupBy(*group_cols, F.col(value).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .checkpoint()
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: list[str],
@@ -75,19 +90,26 @@ def exact_quantiles(
     ``max`` and ``count`` (non-null values), the quantiles being null for
     a group without non-null values.
 
-    Null group keys form groups of their own. The (group, value, count)
-    table is checkpointed once into the session's checkpoint folder: it is
-    small next to the input, and the sizing decisions below read it
-    without recomputing the input.
+    Null group keys form groups of their own. The input is read once, into
+    the checkpointed :func:`value_counts` table.
     """
-    shared_root(df.sparkSession)
     g = list(group_cols) or ["_one"]
     source = df if group_cols else df.withColumn("_one", F.lit(1))
-    every = (
-        source.groupBy(*g, F.col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .checkpoint()
+    result = quantiles_from_counts(
+        value_counts(source, g, value), g, probs, names, values_per_bucket, with_stats
     )
+    return result if group_cols else result.drop("_one")
+
+
+def quantiles_from_counts(
+    every: DataFrame,
+    g: list[str],
+    probs: list[float],
+    names: list[str],
+    values_per_bucket: int = VALUES_PER_BUCKET,
+    with_stats: bool = False,
+) -> DataFrame:
+    """:func:`exact_quantiles` over a :func:`value_counts` table."""
     counts = every.where(F.col("_v").isNotNull())
     totals = every.groupBy(*g).agg(
         F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))), F.lit(0)).alias("_n"),
@@ -150,7 +172,7 @@ def exact_quantiles(
             g,
             "left",
         )
-    return result if group_cols else result.drop("_one")
+    return result
 
 
 def five_number_aggs(value: str, exact: bool, accuracy: int = 10000) -> list[Column]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from diskfleet.functions import format_day
 from diskfleet.operators import five_number_aggs, latest_per_key, top_k
-from diskfleet.operators.quantiles import exact_quantiles
+from diskfleet.operators.quantiles import exact_quantiles, quantiles_from_counts, value_counts
 from diskfleet.sources.tables import with_day
 
 # A disk's latest row: latest day first, then the failed flag, hours, vault
@@ -163,27 +163,32 @@ def power_on_summary(df: DataFrame, exact: bool = False, accuracy: int = 10000)
 def power_on_box_stats(df: DataFrame) -> DataFrame:
     """Box-plot statistics per cohort: quartiles, Tukey whiskers, outliers.
 
-    Exact quartiles come first; their rows (one per cohort, a proven bound)
-    are broadcast back to the per-disk rows for the whisker and outlier
-    aggregate.
+    Everything comes from one checkpointed table of (cohort, hours, count):
+    exact quartiles first, then their fences (one row per cohort, a proven
+    bound) broadcast back to the counted values for whiskers and outliers.
+    The per-disk rows are computed once.
     """
     hours = _cohorts(df).select(
         F.col("failure").cast("int").alias("failure"), F.col("s9_power_on_hours").alias("h")
     ).where(F.col("h").isNotNull())
-    quartiles = exact_quantiles(hours, ["failure"], "h", QUARTILES, QUARTILE_NAMES)
+    counts = value_counts(hours, ["failure"], "h")
+    quartiles = quantiles_from_counts(counts, ["failure"], QUARTILES, QUARTILE_NAMES)
     iqr = F.col("percentile_75") - F.col("percentile_25")
     fences = quartiles.withColumn("lo_fence", F.col("percentile_25") - 1.5 * iqr).withColumn(
         "hi_fence", F.col("percentile_75") + 1.5 * iqr
     )
-    inside_lo = F.col("h") >= F.col("lo_fence")
-    inside_hi = F.col("h") <= F.col("hi_fence")
+    v = F.col("_v")
+    inside_lo = v >= F.col("lo_fence")
+    inside_hi = v <= F.col("hi_fence")
     return (
-        hours.join(F.broadcast(fences), "failure")
+        counts.join(F.broadcast(fences), "failure")
         .groupBy("failure", *QUARTILE_NAMES)
         .agg(
-            F.min(F.when(inside_lo, F.col("h"))).alias("whisker_low"),
-            F.max(F.when(inside_hi, F.col("h"))).alias("whisker_high"),
-            F.count_if(~inside_lo | ~inside_hi).alias("outliers"),
+            F.min(F.when(inside_lo, v)).alias("whisker_low"),
+            F.max(F.when(inside_hi, v)).alias("whisker_high"),
+            F.coalesce(F.sum(F.when(~inside_lo | ~inside_hi, F.col("_c"))), F.lit(0))
+            .cast("bigint")
+            .alias("outliers"),
         )
         .select(
             "failure",
