@@ -76,17 +76,22 @@ def smart_pre_failure_profile(df: DataFrame) -> DataFrame:
 
 def reallocated_sector_jumps(df: DataFrame) -> DataFrame:
     """Disk-days whose reallocated sectors rose by at least ten over the
-    disk-day exactly seven days earlier."""
+    disk-day exactly seven days earlier.
+
+    The earlier reading comes from a range window over the disk's own days
+    (frame: exactly seven days back), one shuffle by disk instead of a
+    self-join of all disk-days.
+    """
     reps = disk_day_representatives(df, ["vault_id", "s5_reallocated_sectors"]).where(
         F.col("s5_reallocated_sectors").isNotNull()
     )
-    base = reps.select(
-        "serial_number",
-        F.date_add("day", SECTOR_JUMP_DAYS).alias("day"),
-        F.col("s5_reallocated_sectors").alias("base_s5"),
+    week_back = (
+        Window.partitionBy("serial_number")
+        .orderBy(F.unix_date("day"))
+        .rangeBetween(-SECTOR_JUMP_DAYS, -SECTOR_JUMP_DAYS)
     )
     return (
-        reps.join(base, ["serial_number", "day"])
+        reps.withColumn("base_s5", F.max("s5_reallocated_sectors").over(week_back))
         .withColumn("delta_7d", F.col("s5_reallocated_sectors") - F.col("base_s5"))
         .where(F.col("delta_7d") >= SECTOR_JUMP)
         .select(
