@@ -39,16 +39,31 @@ def canonical(drive_days: DataFrame, arrival: str = "received_at") -> DataFrame:
     return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Rows per Parquet file when writing one folder per day.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def ingest_drive_days(
     spark: SparkSession, drive_days: DataFrame, out_root: str, partition_by_day: bool = False
 ) -> DataFrame:
     """Writes the canonical table as Parquet (optionally partitioned by day)
-    and as CSV with a header, and returns the Parquet copy read back."""
+    and as CSV with a header, and returns the Parquet copy read back.
+
+    Partitioned by day, each task sorts its rows by day locally (no
+    shuffle) so it writes one day at a time, and files are capped in rows;
+    a day holding a large share of the rows is still written by many tasks.
+    """
     table = canonical(drive_days)
     parquet_path = f"{out_root}/parquet"
-    writer = table.write.mode("overwrite")
     if partition_by_day:
-        writer = writer.partitionBy("day")
+        writer = (
+            table.sortWithinPartitions("day")
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .partitionBy("day")
+        )
+    else:
+        writer = table.write.mode("overwrite")
     writer.parquet(parquet_path)
     write_csv(table, f"{out_root}/csv")
     back = spark.read.parquet(parquet_path)

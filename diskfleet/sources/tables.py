@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diskfleet.functions import decimal_number, integral_number, parse_day
+from diskfleet.functions import integral_number, parse_day
 from diskfleet.sources.schema import DATA_COLUMN_NAMES, DATA_COLUMN_TYPES
 from diskfleet.sources.wrapped import unwrap_unions
 
@@ -38,7 +38,9 @@ def _typed_text(name: str, type_name: str):
     if type_name in ("int", "bigint"):
         return integral_number(c, type_name)
     if type_name == "double":
-        return decimal_number(c)
+        # Spark writes large doubles with an exponent (2.3E9); read them as
+        # written. Malformed text still gives null.
+        return F.trim(c).try_cast("double")
     if type_name == "timestamp_ntz":
         return F.trim(c).try_cast("timestamp_ntz")
     if type_name == "date":

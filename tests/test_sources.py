@@ -191,3 +191,12 @@ def test_file_manifest_counts_and_copies(lines):
     assert got["f2.csv"]["same_as"] == "f2.retry-1.csv"
     assert got["f2.retry-1.csv"]["same_as"] == "f2.csv"
     assert got["f1.csv"]["same_as"] is None
+
+
+def test_ingest_partitioned_by_day_round_trips(spark, sf001, scratch):
+    raw = spark.read.parquet(os.path.join(sf001, "drive_days.parquet"))
+    back = pipeline.ingest_drive_days(spark, raw, scratch, partition_by_day=True)
+    assert back.count() == raw.count()
+    csv = pipeline.load_copy(spark, scratch, "csv")
+    cols = ["day", "serial_number", "failure", "vault_id", "s9_power_on_hours"]
+    assert back.select(*cols).exceptAll(csv.select(*cols)).count() == 0
