@@ -127,8 +127,18 @@ def temperature_anomalies(df: DataFrame, sigmas: float = HOT_SIGMAS) -> DataFram
     """
     reps = _vault_temperatures(df)
     t = F.col("s194_temperature_celsius")
-    stats = reps.groupBy("vault_id", "day").agg(
-        F.avg(t).alias("vault_mean"), F.stddev_pop(t).alias("vault_std")
+    # Population variance from sums, (n * sum(t^2) - sum(t)^2) / n^2: the
+    # sums combine map-side, and for whole-degree readings every term is
+    # an exact integer, so the result does not depend on summation order.
+    sums = reps.groupBy("vault_id", "day").agg(
+        F.count(t).alias("n"), F.sum(t).alias("s1"), F.sum(t * t).alias("s2")
+    )
+    variance = (F.col("n") * F.col("s2") - F.col("s1") * F.col("s1")) / (F.col("n") * F.col("n"))
+    stats = sums.select(
+        "vault_id",
+        "day",
+        (F.col("s1") / F.col("n")).alias("vault_mean"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("vault_std"),
     )
     return (
         reps.join(stats, ["vault_id", "day"])

@@ -11,7 +11,10 @@ reps AS (
     ) WHERE rn = 1
 ),
 t AS (SELECT serial_number, day, vault_id, s194_temperature_celsius AS temperature FROM reps WHERE s194_temperature_celsius IS NOT NULL),
-s AS (SELECT vault_id, day, avg(temperature) AS vault_mean, stddev_pop(temperature) AS vault_std FROM t GROUP BY vault_id, day)
+a AS (SELECT vault_id, day, CAST(count(temperature) AS DOUBLE) AS n, sum(temperature) AS s1,
+              sum(temperature * temperature) AS s2 FROM t GROUP BY vault_id, day),
+s AS (SELECT vault_id, day, s1 / n AS vault_mean,
+             sqrt(greatest((n * s2 - s1 * s1) / (n * n), 0.0)) AS vault_std FROM a)
 SELECT t.serial_number, t.day, t.vault_id, t.temperature, s.vault_mean, s.vault_std
 FROM t JOIN s USING (vault_id, day)
 WHERE s.vault_std > 0 AND t.temperature > s.vault_mean + 3 * s.vault_std
