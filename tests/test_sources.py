@@ -200,3 +200,18 @@ def test_ingest_partitioned_by_day_round_trips(spark, sf001, scratch):
     csv = pipeline.load_copy(spark, scratch, "csv")
     cols = ["day", "serial_number", "failure", "vault_id", "s9_power_on_hours"]
     assert back.select(*cols).exceptAll(csv.select(*cols)).count() == 0
+
+
+def test_publish_reports_counts_and_republish(spark, sf001, scratch):
+    raw = spark.read.parquet(os.path.join(sf001, "drive_days.parquet"))
+    first = {r["table_name"]: r["row_count"] for r in
+             pipeline.publish_reports(spark, raw, scratch).collect()}
+    assert first == {
+        "vault_failures": reports.vault_daily_failures(raw).count(),
+        "top_failure_models": reports.top_models(raw).count(),
+        "top_failure_per_vault_models": reports.top_vaults(raw).count(),
+        "percentiles": 2,
+    }
+    again = {r["table_name"]: r["row_count"] for r in
+             pipeline.publish_reports(spark, raw, scratch).collect()}
+    assert again == first
