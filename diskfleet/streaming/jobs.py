@@ -114,7 +114,13 @@ def stream_vault_daily_failures(
     job = _VaultDayFailures(spark, work_dir, VAULT_DAY_STATE)
     job.run(stream)
     schema = struct_type(VAULT_DAY_STATE)
-    counts = job.state.emitted("closed", schema).unionByName(job.state.final_state())
+    # A day closed twice (rows of an out-of-order file) adds its counts.
+    counts = (
+        job.state.emitted("closed", schema)
+        .unionByName(job.state.final_state())
+        .groupBy("day", "vault_id")
+        .agg(F.sum("failures_count").cast("bigint").alias("failures_count"))
+    )
     return counts.where(F.col("failures_count").between(lo, hi)).select(
         format_day("day").alias("date_of_failure"), "vault_id", "failures_count"
     )
