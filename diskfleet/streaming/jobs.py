@@ -198,31 +198,42 @@ class _Alerts(_Job):
             prev.unionByName(firsts)
             .groupBy("vault_id", "day", "serial_number")
             .agg(F.min("first_at").alias("first_at"), F.bool_or("alerted").alias("alerted"))
+            .persist()
         )
         # The alert time of a vault-day is the second earliest first arrival
-        # among its failed disks; the window holds one vault-day's disks.
-        w = Window.partitionBy("vault_id", "day")
-        ranked = (
-            merged.withColumn("rank", F.row_number().over(w.orderBy("first_at", "serial_number")))
-            .withColumn("disks", F.count(F.lit(1)).over(w))
-            .withColumn("was_alerted", F.bool_or("alerted").over(w))
-            .persist()
+        # among its failed disks: the earliest (arrival, serial) per
+        # vault-day, then the earliest of the others. Both are aggregates
+        # that combine map-side, so a crowded vault-day never sits in one
+        # task.
+        key = ["vault_id", "day"]
+        order = F.struct("first_at", "serial_number")
+        firsts_per_day = merged.groupBy(*key).agg(
+            F.min(order).alias("earliest"),
+            F.count(F.lit(1)).alias("disks"),
+            F.bool_or("alerted").alias("was_alerted"),
+        )
+        seconds = (
+            merged.join(firsts_per_day, key)
+            .where(order > F.col("earliest"))
+            .groupBy(*key)
+            .agg(F.min(order).alias("second"))
+        )
+        days = firsts_per_day.join(seconds, key, "left").persist()
+        fires = days.where(F.col("second").isNotNull() & ~F.col("was_alerted")).select(
+            *key, F.col("second.first_at").alias("alert_at")
         )
-        fires = ranked.where(
-            (F.col("rank") == 2) & ~F.col("was_alerted")
-        ).select("vault_id", "day", F.col("first_at").alias("alert_at"))
         self.state.emit("alerts", batch_id, fires)
         clock = _advance(clock, batch, "received_at")
-        updated = ranked.select(
-            "vault_id",
-            "day",
+        updated = merged.join(days.select(*key, "disks", "was_alerted"), key).select(
+            *key,
             "serial_number",
             "first_at",
             (F.col("was_alerted") | (F.col("disks") >= 2)).alias("alerted"),
         )
         self.state.emit("counts", batch_id, _failed_disks(updated.where(_closed(clock))))
         self.state.commit(batch_id, updated.where(~_closed(clock)), clock)
-        ranked.unpersist()
+        days.unpersist()
+        merged.unpersist()
 
 
 def stream_failure_alerts(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
