@@ -1,6 +1,13 @@
 """Generic DataFrame operators, parameterised by column names."""
 
-from diskfleet.operators.grouping import calendar, disk_days, failed, failure_rates, top_k
+from diskfleet.operators.grouping import (
+    calendar,
+    disk_days,
+    failed,
+    failure_rates,
+    fill_calendar,
+    top_k,
+)
 from diskfleet.operators.latest import latest_arrival, latest_per_key
 from diskfleet.operators.quantiles import (
     approx_quantiles,
@@ -22,6 +29,7 @@ __all__ = [
     "exact_quantiles",
     "failed",
     "failure_rates",
+    "fill_calendar",
     "five_number_aggs",
     "latest_arrival",
     "latest_per_key",

@@ -58,3 +58,27 @@ def calendar(df: DataFrame, day_col: str = "day") -> DataFrame:
     return bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi")).alias(day_col)
     )
+
+
+def fill_calendar(per_day: DataFrame, day_col: str, value_cols: list[str]) -> DataFrame:
+    """Every day from the first to the last day of ``per_day``, with its
+    values, and zeros for days that have no row.
+
+    ``per_day`` holds at most one row per day, so it is packed into one map
+    (its size is the length of the span) and the days are generated from
+    it: one pass, no join back to the daily table.
+    """
+    entry = F.struct(F.col(day_col).alias("k"), F.struct(*value_cols).alias("v"))
+    packed = per_day.agg(
+        F.min(day_col).alias("_lo"),
+        F.max(day_col).alias("_hi"),
+        F.map_from_entries(F.collect_list(entry)).alias("_m"),
+    )
+    days = packed.where(F.col("_lo").isNotNull()).select(
+        F.explode(F.sequence("_lo", "_hi")).alias(day_col), "_m"
+    )
+    found = F.try_element_at(F.col("_m"), F.col(day_col))
+    return days.select(
+        day_col,
+        *[F.coalesce(found.getField(c), F.lit(0)).cast("bigint").alias(c) for c in value_cols],
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from diskfleet.operators import broadcast_if_small, calendar, disk_days, failed, latest_arrival
+from diskfleet.operators import broadcast_if_small, disk_days, failed, fill_calendar, latest_arrival
 from diskfleet.plans.rates import MAX_BROADCAST_LOOKUP, MAX_VALID_HOURS
 from diskfleet.sources.tables import with_day
 
@@ -35,15 +35,7 @@ def fleet_daily_counts(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("disks"),
         F.count_if("failed").alias("failed_disks"),
     )
-    return (
-        calendar(per_day)
-        .join(per_day, "day", "left")
-        .select(
-            "day",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-              for c in ("rows", "disks", "failed_disks")],
-        )
-    )
+    return fill_calendar(per_day, "day", ["rows", "disks", "failed_disks"])
 
 
 def disk_lifetimes(df: DataFrame) -> DataFrame:
@@ -189,29 +181,34 @@ def replacement_matches(df: DataFrame) -> DataFrame:
 
 
 def fleet_churn_daily(df: DataFrame) -> DataFrame:
-    """Disks first seen and last seen per day, the latter split by failure."""
+    """Disks first seen and last seen per day, the latter split by failure.
+
+    Each disk yields two event rows (its first day, its last day), counted
+    per day in one aggregate; days without events are filled with zeros.
+    """
     units = disk_days(_dated(df), [])
     per_disk = units.groupBy("serial_number").agg(
         F.min("day").alias("first_day"),
         F.max(F.struct("day", "failed")).alias("last"),
     )
-    added = per_disk.groupBy(F.col("first_day").alias("day")).agg(
-        F.count(F.lit(1)).alias("added")
-    )
-    removed = per_disk.groupBy(F.col("last.day").alias("day")).agg(
-        F.count(F.lit(1)).alias("removed"),
-        F.count_if(F.col("last.failed")).alias("removed_failed"),
-    )
-    days = calendar(units)
-    return (
-        days.join(added, "day", "left")
-        .join(removed, "day", "left")
-        .select(
-            "day",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-              for c in ("added", "removed", "removed_failed")],
-        )
-    )
+    one, zero = F.lit(1), F.lit(0)
+    events = per_disk.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("first_day").alias("day"), one.alias("a"), zero.alias("r"), zero.alias("f")),
+                F.struct(
+                    F.col("last.day").alias("day"),
+                    zero.alias("a"),
+                    one.alias("r"),
+                    F.col("last.failed").cast("int").alias("f"),
+                ),
+            )
+        ).alias("e")
+    )
+    per_day = events.groupBy(F.col("e.day").alias("day")).agg(
+        F.sum("e.a").alias("added"), F.sum("e.r").alias("removed"), F.sum("e.f").alias("removed_failed")
+    )
+    return fill_calendar(per_day, "day", ["added", "removed", "removed_failed"])
 
 
 def fleet_capacity_daily(df: DataFrame, models: DataFrame) -> DataFrame:

@@ -84,41 +84,49 @@ def split_invalid_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def data_quality_report(df: DataFrame) -> DataFrame:
     """Counts of null, malformed, repeated, conflicting and late rows.
 
-    Row-level checks are one aggregate over the table; repeats and
-    conflicts come from one shuffle that groups identical rows.
+    One shuffle groups identical rows with their number of copies; a second,
+    smaller one counts versions per disk-day and sums the row checks
+    weighted by copies; a global sum finishes. The input is read once.
     """
     typed = with_day(df)
+    columns = list(df.columns)
+    distinct_rows = typed.groupBy(*columns, "day").agg(F.count(F.lit(1)).alias("copies"))
     hours = F.col("s9_power_on_hours")
     late = F.col("day").isNotNull() & (
         F.col("received_at") >= day_start("day") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
     )
-    row_checks = typed.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("date").isNull()).alias("null_date"),
-        F.count_if(F.col("date").isNotNull() & F.col("day").isNull()).alias("bad_date"),
-        F.count_if(F.col("failure").isNull()).alias("null_failure"),
-        F.count_if(F.col("failure").isNotNull() & ~F.col("failure").isin(0, 1)).alias("bad_failure"),
-        F.count_if(F.col("vault_id").isNull()).alias("null_vault_id"),
-        F.count_if(F.col("model").isNull()).alias("null_model"),
-        F.count_if(hours.isNull()).alias("null_hours"),
-        F.count_if((hours < 0) | (hours > MAX_VALID_HOURS)).alias("bad_hours"),
-        F.count_if(F.col("capacity_bytes") == -1).alias("unknown_capacity"),
-        F.count_if(late).alias("late_rows"),
-    )
-    columns = [c for c in df.columns]
-    distinct_rows = typed.groupBy(*columns, "day").agg(F.count(F.lit(1)).alias("copies"))
-    repeats = distinct_rows.agg(
-        (F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats")
-    )
-    conflicts = (
-        distinct_rows.where(F.col("day").isNotNull())
-        .groupBy("serial_number", "day")
-        .agg(F.count(F.lit(1)).alias("versions"))
-        .agg(F.count_if(F.col("versions") >= 2).alias("conflicting_disk_days"))
-    )
-    one = row_checks.withColumn("_k", F.lit(1)).join(
-        repeats.withColumn("_k", F.lit(1)), "_k"
-    ).join(conflicts.withColumn("_k", F.lit(1)), "_k")
+
+    def rows_where(cond):
+        return F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("copies")).otherwise(0))
+
+    checks = {
+        "null_date": F.col("date").isNull(),
+        "bad_date": F.col("date").isNotNull() & F.col("day").isNull(),
+        "null_failure": F.col("failure").isNull(),
+        "bad_failure": F.col("failure").isNotNull() & ~F.col("failure").isin(0, 1),
+        "null_vault_id": F.col("vault_id").isNull(),
+        "null_model": F.col("model").isNull(),
+        "null_hours": hours.isNull(),
+        "bad_hours": (hours < 0) | (hours > MAX_VALID_HOURS),
+        "unknown_capacity": F.col("capacity_bytes") == -1,
+        "late_rows": late,
+    }
+    # Per disk-day: its distinct versions and, weighted by copies, its rows
+    # and check counts; the final sums run over these partial results. A
+    # dated disk-day with two or more versions is a conflict.
+    per_key = distinct_rows.groupBy("serial_number", "day").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("copies").alias("rows"),
+        *[rows_where(cond).alias(n) for n, cond in checks.items()],
+    )
+    one = per_key.agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("rows") - F.sum("versions")).alias("exact_repeats"),
+        *[F.sum(n).alias(n) for n in checks],
+        F.count_if(F.col("day").isNotNull() & (F.col("versions") >= 2)).alias(
+            "conflicting_disk_days"
+        ),
+    )
     names = [
         "rows", "exact_repeats", "null_date", "bad_date", "null_failure", "bad_failure",
         "null_vault_id", "null_model", "null_hours", "bad_hours", "unknown_capacity",
