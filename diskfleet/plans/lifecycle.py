@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from diskfleet.operators import broadcast_if_small, disk_days, failed, fill_calendar, latest_arrival
 from diskfleet.plans.rates import MAX_BROADCAST_LOOKUP, MAX_VALID_HOURS
+from diskfleet.sources.sinks import shared_root
 from diskfleet.sources.tables import with_day
 
 # Days within which a new disk of the same model in the same vault counts
@@ -142,6 +143,13 @@ def replacement_matches(df: DataFrame) -> DataFrame:
     spans = per_day.withColumn("first_day", F.min("day").over(w)).withColumn(
         "last_day", F.max("day").over(w)
     )
+    # Only each disk's first day and a failed last day matter: at most two
+    # rows per disk, checkpointed once so the branches below do not rescan.
+    shared_root(df.sparkSession)
+    spans = spans.where(
+        (F.col("day") == F.col("first_day"))
+        | ((F.col("day") == F.col("last_day")) & F.col("fail_vault").isNotNull())
+    ).checkpoint()
     final_failures = spans.where(
         (F.col("day") == F.col("last_day")) & F.col("fail_vault").isNotNull()
     ).select(

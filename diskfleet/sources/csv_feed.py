@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from diskfleet.functions import decimal_number, integral_number, parse_day, strip_carriage_return
 from diskfleet.operators.sizing import broadcast_if_small
 from diskfleet.sources.schema import DATA_COLUMN_NAMES, DATA_COLUMN_TYPES
+from diskfleet.sources.sinks import shared_root
 
 # Headers are broadcast to the data lines when there are at most this many
 # landed files; each header row is a few hundred bytes.
@@ -176,6 +177,10 @@ def file_manifest(lines: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("line_no", "text")).alias("fingerprint"),
         F.bit_xor(F.hash("text", "line_no")).alias("fingerprint2"),
     )
+    # One row per file, read by every step below: checkpointed once so the
+    # lines are not aggregated again for each of them.
+    shared_root(lines.sparkSession)
+    per_file = per_file.checkpoint()
     # Files with equal fingerprints are copies of each other, so the smallest
     # other file of the group is the candidate: the group minimum, or for the
     # minimum itself the second smallest. No pairs within a group are formed.
