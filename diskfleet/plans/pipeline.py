@@ -36,7 +36,13 @@ def canonical(drive_days: DataFrame, arrival: str = "received_at") -> DataFrame:
     other column unchanged; one output row per input row."""
     schema = canonical_schema(arrival)
     typed = with_day(drive_days)
-    return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    # Columns the input lacks are kept as typed nulls.
+    return typed.select(
+        *[
+            (F.col(f.name) if f.name in typed.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 # Rows per Parquet file when writing one folder per day.

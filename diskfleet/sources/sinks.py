@@ -59,10 +59,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Spark writes null as an empty field and an empty string as "". Reading
+# with a null marker that never occurs in text keeps the two apart: an
+# empty field still reads as null, "" reads as an empty string.
+UNUSED_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Reads a CSV folder written by :func:`write_csv` (all text, or typed)."""
     reader = (
         spark.read.option("header", True)
+        .option("nullValue", UNUSED_NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

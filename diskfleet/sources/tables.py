@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from diskfleet.functions import integral_number, parse_day
 from diskfleet.sources.schema import DATA_COLUMN_NAMES, DATA_COLUMN_TYPES
+from diskfleet.sources.sinks import UNUSED_NULL_MARKER
 from diskfleet.sources.wrapped import unwrap_unions
 
 SUPPORTED_FORMATS = ("csv", "parquet")
@@ -73,6 +74,7 @@ def load_drive_days(
     if kind == "csv":
         raw = (
             spark.read.option("header", True)
+            .option("nullValue", UNUSED_NULL_MARKER)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")

@@ -215,3 +215,19 @@ def test_publish_reports_counts_and_republish(spark, sf001, scratch):
     again = {r["table_name"]: r["row_count"] for r in
              pipeline.publish_reports(spark, raw, scratch).collect()}
     assert again == first
+
+
+def test_csv_copy_keeps_empty_text_apart_from_null(spark, scratch):
+    rows = spark.createDataFrame(
+        [("2024-01-01", "A", "", 1, 1, 1.0, T0), ("2024-01-01", "B", None, 1, 1, None, T0),
+         ("2024-01-01", "C", " M ", 0, 2, 2.5e9, T0)],
+        "date string, serial_number string, model string, failure int, vault_id bigint, "
+        "s9_power_on_hours double, received_at timestamp_ntz",
+    )
+    pipeline.ingest_drive_days(spark, rows, scratch)
+    back = pipeline.load_copy(spark, scratch, "csv")
+    got = sorted((r["serial_number"], r["model"], r["s9_power_on_hours"]) for r in back.collect())
+    assert got == [("A", "", 1.0), ("B", None, None), ("C", " M ", 2.5e9)]
+
+
+T0 = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
