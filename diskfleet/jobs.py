@@ -42,6 +42,7 @@ def _write_and_return(
 
 
 def vault_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vault-days with two to four failed rows, written as CSV."""
     return _write_and_return(
         spark,
         "vault_daily_failures",
@@ -51,18 +52,21 @@ def vault_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten models with the most failed rows, written as CSV."""
     return _write_and_return(
         spark, "top_models", reports.top_models(drive_days(spark, tables_dir)), "top_models"
     )
 
 
 def top_vaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vaults with the most failed rows and their failed models, written as CSV."""
     return _write_and_return(
         spark, "top_vaults", reports.top_vaults(drive_days(spark, tables_dir)), "top_vaults"
     )
 
 
 def power_on_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate five-number summary of hours per final-state cohort, written as CSV."""
     return _write_and_return(
         spark,
         "power_on_summary",
@@ -72,26 +76,32 @@ def power_on_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def power_on_summary_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact five-number summary of hours per final-state cohort."""
     return reports.power_on_summary(drive_days(spark, tables_dir), exact=True)
 
 
 def power_on_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, Tukey whiskers and outlier counts of hours per cohort."""
     return reports.power_on_box_stats(drive_days(spark, tables_dir))
 
 
 def latest_disk_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each disk's latest observation."""
     return reports.latest_disk_state(drive_days(spark, tables_dir))
 
 
 def failed_models_per_vault(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed-row count and sorted failed models of every vault."""
     return reports.failed_models_per_vault(drive_days(spark, tables_dir))
 
 
 def vault_model_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed rows per (vault, model) pair."""
     return reports.vault_model_failure_counts(drive_days(spark, tables_dir))
 
 
 def vault_model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-ten vaults by models that failed there, one 0/1 column per model."""
     return reports.vault_model_matrix(reports.top_vaults(drive_days(spark, tables_dir)))
 
 
@@ -107,6 +117,7 @@ def daily_failure_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_vault_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vault-day report as SQL over a registered view, written as CSV."""
     return _write_and_return(
         spark,
         "sql_vault_daily_failures",
@@ -116,6 +127,7 @@ def sql_vault_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-models report as SQL over a registered view, written as CSV."""
     return _write_and_return(
         spark,
         "sql_top_models",
@@ -125,6 +137,7 @@ def sql_top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_top_vaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-vaults report as SQL over a registered view, written as CSV."""
     return _write_and_return(
         spark,
         "sql_top_vaults",
@@ -134,6 +147,7 @@ def sql_top_vaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_normalised_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wrapped feed unwrapped by a SQL view."""
     return sql_reports.sql_normalised_view(spark, read_table(spark, tables_dir, "drive_days_wrapped"))
 
 
@@ -141,21 +155,25 @@ def sql_normalised_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Runs the four reports and writes each as CSV; returns rows written per report."""
     out_root = new_run_folder(spark, "run_reports")
     return pipeline.run_reports(spark, table_path(tables_dir, "drive_days"), fmt, out_root)
 
 
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upserts the four reports into keyed serving tables; returns their row counts."""
     serving_root = new_run_folder(spark, "publish_reports")
     return pipeline.publish_reports(spark, drive_days(spark, tables_dir), serving_root)
 
 
 def ingest_drive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed Parquet and CSV copies of the drive-day table."""
     out_root = new_run_folder(spark, "ingest_drive_days")
     return pipeline.ingest_drive_days(spark, drive_days(spark, tables_dir), out_root)
 
 
 def format_parity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports on CSV and Parquet copies, compared as multisets."""
     out_root = new_run_folder(spark, "format_parity_check")
     return pipeline.format_parity_check(spark, drive_days(spark, tables_dir), out_root)
 
@@ -172,54 +190,67 @@ def _vaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def afr_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per model from distinct disk-days."""
     return rates.afr_by_model(drive_days(spark, tables_dir))
 
 
 def afr_by_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per manufacturer of the catalog model."""
     return rates.afr_by_manufacturer(drive_days(spark, tables_dir), _models(spark, tables_dir))
 
 
 def afr_by_vault(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per vault, with datacenter and region."""
     return rates.afr_by_vault(drive_days(spark, tables_dir), _vaults(spark, tables_dir))
 
 
 def afr_by_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per reported capacity."""
     return rates.afr_by_capacity(drive_days(spark, tables_dir))
 
 
 def afr_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per whole year of power-on time."""
     return rates.afr_by_age_band(drive_days(spark, tables_dir))
 
 
 def quarterly_afr_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annualized failure rate per model and calendar quarter."""
     return rates.quarterly_afr_by_model(drive_days(spark, tables_dir))
 
 
 def failure_rollup_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disk-days and failures at vault, datacenter, region and fleet level."""
     return rates.failure_rollup_by_region(drive_days(spark, tables_dir), _vaults(spark, tables_dir))
 
 
 def cumulative_failures_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed disks per model and day with their running total."""
     return rates.cumulative_failures_by_model(drive_days(spark, tables_dir))
 
 
 def empirical_bayes_model_afr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-model failure rates shrunk toward the fleet rate."""
     return rates.empirical_bayes_model_afr(drive_days(spark, tables_dir))
 
 
 def vault_failure_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vaults failing improbably often for their exposure (Poisson tail)."""
     return rates.vault_failure_outliers(drive_days(spark, tables_dir))
 
 
 def top_models_by_afr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten models with the highest failure rate among well-exposed models."""
     return rates.top_models_by_afr(drive_days(spark, tables_dir))
 
 
 def cohort_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure rates of disks grouped by the month first seen."""
     return rates.cohort_failure_rates(drive_days(spark, tables_dir))
 
 
 def kaplan_meier_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kaplan-Meier survival of disks per model over days in service."""
     return rates.kaplan_meier_by_model(drive_days(spark, tables_dir))
 
 
@@ -227,42 +258,52 @@ def kaplan_meier_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fleet_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, disks and failed disks per day, every day of the span."""
     return lifecycle.fleet_daily_counts(drive_days(spark, tables_dir))
 
 
 def disk_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per disk: first and last day, observed and failure days, highest hours."""
     return lifecycle.disk_lifetimes(drive_days(spark, tables_dir))
 
 
 def disk_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing days inside each disk's history."""
     return lifecycle.disk_reporting_gaps(drive_days(spark, tables_dir))
 
 
 def hours_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disk-days whose power-on hours fell below the previous day's."""
     return lifecycle.hours_regressions(drive_days(spark, tables_dir))
 
 
 def serial_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disks reported under several vaults or model strings."""
     return lifecycle.serial_identity_conflicts(drive_days(spark, tables_dir))
 
 
 def false_alarm_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure flags after which the disk kept reporting."""
     return lifecycle.false_alarm_failures(drive_days(spark, tables_dir))
 
 
 def replacement_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each final failure, the first new disk of its model in its vault within a week."""
     return lifecycle.replacement_matches(drive_days(spark, tables_dir))
 
 
 def fleet_churn_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disks added and removed per day, removals split by failure."""
     return lifecycle.fleet_churn_daily(drive_days(spark, tables_dir))
 
 
 def fleet_capacity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installed disks and raw bytes per day and media type."""
     return lifecycle.fleet_capacity_daily(drive_days(spark, tables_dir), _models(spark, tables_dir))
 
 
 def capacity_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported capacities disagreeing with the catalog."""
     return lifecycle.capacity_mismatch(drive_days(spark, tables_dir), _models(spark, tables_dir))
 
 
@@ -270,6 +311,7 @@ def capacity_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_drive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per disk-day: the most recently received version."""
     return quality.dedup_drive_days(drive_days(spark, tables_dir))
 
 
@@ -284,22 +326,27 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirteen data-quality counts, one row per check."""
     return quality.data_quality_report(drive_days(spark, tables_dir))
 
 
 def model_name_normalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw model strings with their canonical form and catalog entry."""
     return quality.model_name_normalisation(drive_days(spark, tables_dir), _models(spark, tables_dir))
 
 
 def unknown_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical models the catalog lacks, with their footprint."""
     return quality.unknown_models(drive_days(spark, tables_dir), _models(spark, tables_dir))
 
 
 def orphan_vault_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vault ids the register lacks, with their footprint."""
     return quality.orphan_vault_rows(drive_days(spark, tables_dir), _vaults(spark, tables_dir))
 
 
 def model_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct disks and failed rows per model."""
     return quality.model_row_counts(drive_days(spark, tables_dir))
 
 
@@ -307,42 +354,52 @@ def model_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smart_pre_failure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean SMART readings in the weeks before failure against healthy disks."""
     return sensors.smart_pre_failure_profile(drive_days(spark, tables_dir))
 
 
 def reallocated_sector_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disk-days whose reallocated sectors rose by ten or more in a week."""
     return sensors.reallocated_sector_jumps(drive_days(spark, tables_dir))
 
 
 def temperature_daily_by_vault(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperature statistics per vault."""
     return sensors.temperature_daily_by_vault(drive_days(spark, tables_dir))
 
 
 def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disk-days much hotter than the rest of their vault that day."""
     return sensors.temperature_anomalies(drive_days(spark, tables_dir))
 
 
 def impute_power_on_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing power-on hours filled from the same disk's neighbouring days."""
     return sensors.impute_power_on_hours(drive_days(spark, tables_dir))
 
 
 def smart_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per disk-day, the largest SMART z-score against its model."""
     return sensors.smart_anomaly_scores(drive_days(spark, tables_dir))
 
 
 def hours_at_failure_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact min, median and max of hours at first failure per model."""
     return sensors.hours_at_failure_by_model(drive_days(spark, tables_dir))
 
 
 def approx_power_on_quantiles_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """10th, 50th and 90th percentiles of hours per model."""
     return sensors.approx_power_on_quantiles_by_model(drive_days(spark, tables_dir))
 
 
 def approx_distinct_disks_by_model_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct disks per model and day."""
     return sensors.approx_distinct_disks_by_model_day(drive_days(spark, tables_dir))
 
 
 def stratified_sample_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducible one-percent sample, drawn within each model."""
     return sensors.stratified_sample_by_model(drive_days(spark, tables_dir))
 
 
@@ -366,18 +423,22 @@ def load_csv_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_wrapped_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wrapped landing feed as canonical typed rows."""
     return landing.load_wrapped_feed(_wrapped(spark, tables_dir))
 
 
 def wrapped_branch_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which union member carries values, and unparsable text, per column."""
     return union_member_usage(_wrapped(spark, tables_dir))
 
 
 def csv_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed CSV file: header, line counts, CR endings, repeated files."""
     return file_manifest(_lines(spark, tables_dir))
 
 
 def ingest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both landing feeds merged into one row per disk-day, written as a new version."""
     return landing.ingest_landing(
         spark,
         drive_days(spark, tables_dir),
@@ -388,14 +449,17 @@ def ingest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_overlap_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences between the table and the disk-days the wrapped feed resends."""
     return landing.landing_overlap_diff(drive_days(spark, tables_dir), _wrapped(spark, tables_dir))
 
 
 def vault_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vault-days with five or more failed disks, with their models."""
     return reports.vault_failure_bursts(drive_days(spark, tables_dir))
 
 
 def rolling_vault_failures_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed disks per vault and day and over the trailing seven days."""
     return rates.rolling_vault_failures_7d(drive_days(spark, tables_dir))
 
 
@@ -403,22 +467,27 @@ def rolling_vault_failures_7d(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of failure within 30 days, learnt on one period, scored on the next."""
     return models.failure_risk_model(drive_days(spark, tables_dir))
 
 
 def remaining_life_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected remaining days of service of every active disk."""
     return models.remaining_life_model(drive_days(spark, tables_dir))
 
 
 def kmeans_vault_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vaults clustered by failure rate, temperature and media mix."""
     return models.kmeans_vault_profiles(
         drive_days(spark, tables_dir), _vaults(spark, tables_dir), _models(spark, tables_dir)
     )
 
 
 def power_on_summary_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact five-number summary of hours per model and cohort."""
     return reports.power_on_summary_by_model(drive_days(spark, tables_dir))
 
 
 def model_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disks and failed disks per model and day."""
     return lifecycle.model_daily_counts(drive_days(spark, tables_dir))
