@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from diskfleet.plans import reports
 from diskfleet.sources.schema import CANONICAL_COLUMNS, REPORT_SCHEMAS, canonical_schema
-from diskfleet.sources.sinks import publish, read_csv, write_csv
+from diskfleet.sources.sinks import publish, read_csv, read_published, write_csv
 from diskfleet.sources.tables import load_drive_days, with_day
 
 REPORT_NAMES = ["vault_daily_failures", "top_models", "top_vaults", "power_on_summary"]
@@ -131,6 +131,15 @@ def publish_reports(
     return spark.createDataFrame(out, "table_name string, row_count bigint")
 
 
+def read_serving_tables(spark: SparkSession, serving_root: str) -> dict[str, DataFrame]:
+    """The latest complete version of each serving table, by table name,
+    with its typed columns (empty when nothing was published yet)."""
+    return {
+        table: read_published(spark, f"{serving_root}/{table}", REPORT_SCHEMAS[name])
+        for name, (table, _) in SERVING_TABLES.items()
+    }
+
+
 PARITY_REPORTS = {
     "vault_daily_failures": reports.vault_daily_failures,
     "top_models": reports.top_models,

@@ -215,6 +215,11 @@ def test_publish_reports_counts_and_republish(spark, sf001, scratch):
     again = {r["table_name"]: r["row_count"] for r in
              pipeline.publish_reports(spark, raw, scratch).collect()}
     assert again == first
+    tables = pipeline.read_serving_tables(spark, scratch)
+    assert {name: df.count() for name, df in tables.items()} == first
+    assert tables["percentiles"].columns == [
+        "failure", "min", "percentile_25", "percentile_50", "percentile_75", "max", "count"
+    ]
 
 
 def test_csv_copy_keeps_empty_text_apart_from_null(spark, scratch):
