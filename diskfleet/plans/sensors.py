@@ -260,11 +260,26 @@ def approx_distinct_disks_by_model_day(df: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def stratified_sample_by_model(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keeps each row independently with probability ``fraction``.
+def stratified_sample_by_model(
+    df: DataFrame,
+    fraction: float = 0.01,
+    seed: int = 42,
+    fractions: dict[str | None, float] | None = None,
+) -> DataFrame:
+    """Keeps each row independently with its model's probability.
 
-    Every model's stratum gets the same rate, so one seeded Bernoulli draw
-    per row samples each stratum separately without listing the models. The
-    same seed and input files give the same rows.
+    Every model's stratum is sampled at ``fraction`` unless ``fractions``
+    gives it its own rate (a literal map, sized by the caller). One seeded
+    Bernoulli draw per row samples each stratum separately without listing
+    the models in the data. The same seed and input files give the same
+    rows.
     """
-    return df.where(F.rand(seed) < fraction)
+    rate = F.lit(float(fraction))
+    if fractions:
+        named = {k: v for k, v in fractions.items() if k is not None}
+        if named:
+            table = F.create_map(*[x for k, v in named.items() for x in (F.lit(k), F.lit(float(v)))])
+            rate = F.coalesce(F.try_element_at(table, F.col("model")), rate)
+        if None in fractions:
+            rate = F.when(F.col("model").isNull(), F.lit(float(fractions[None]))).otherwise(rate)
+    return df.where(F.rand(seed) < rate)

@@ -100,3 +100,16 @@ def test_anomaly_scores_are_largest_z(spark, sf001):
     scores = sensors.smart_anomaly_scores(drive_days(spark, sf001))
     assert scores.where(F.col("anomaly_score") < 0).count() == 0
     assert scores.count() == scores.select("serial_number", "day").distinct().count()
+
+
+def test_stratified_sample_per_model_fractions(spark, sf001):
+    rows = drive_days(spark, sf001)
+    sample = sensors.stratified_sample_by_model(
+        rows, fraction=0.0, seed=3, fractions={"HV12000JX81": 0.5, None: 1.0}
+    )
+    models = {r["model"] for r in sample.select("model").distinct().collect()}
+    assert models <= {"HV12000JX81", None}
+    n = rows.where(F.col("model") == "HV12000JX81").count()
+    k = sample.where(F.col("model") == "HV12000JX81").count()
+    assert abs(k - n * 0.5) <= 4 * math.sqrt(n * 0.25) + 1
+    assert sample.where(F.col("model").isNull()).count() == rows.where(F.col("model").isNull()).count()
