@@ -5,6 +5,7 @@ sum, anomaly scores as z-scores."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -113,3 +114,38 @@ def test_stratified_sample_per_model_fractions(spark, sf001):
     k = sample.where(F.col("model") == "HV12000JX81").count()
     assert abs(k - n * 0.5) <= 4 * math.sqrt(n * 0.25) + 1
     assert sample.where(F.col("model").isNull()).count() == rows.where(F.col("model").isNull()).count()
+
+
+def test_anomaly_scores_match_brute_force(spark):
+    import pandas as pd
+
+    # Made-up SMART readings: two models, one reading far off its model.
+    base = [
+        ("2024-01-01", "A", "M1", 0.0, 0.0, 30.0, 0.0),
+        ("2024-01-01", "B", "M1", 1.0, 0.0, 31.0, 0.0),
+        ("2024-01-01", "C", "M1", 0.0, 0.0, 29.0, 0.0),
+        ("2024-01-01", "D", "M1", 40.0, 2.0, 30.0, 5.0),
+        ("2024-01-01", "E", "M2", 0.0, None, 40.0, None),
+        ("2024-01-01", "F", "M2", 0.0, None, 44.0, None),
+    ]
+    rows = [(d, s, m, 1, 0, 1, 100.0, s5, s187, s194, s197, dt.datetime(2024, 1, 2))
+            for d, s, m, s5, s187, s194, s197 in base]
+    schema = ("date string, serial_number string, model string, capacity_bytes bigint, failure int, "
+              "vault_id bigint, s9_power_on_hours double, s5_reallocated_sectors double, "
+              "s187_reported_uncorrect double, s194_temperature_celsius double, "
+              "s197_pending_sectors double, received_at timestamp_ntz")
+    got = {r["serial_number"]: (r["anomaly_score"], r["top_attribute"]) for r in
+           sensors.smart_anomaly_scores(spark.createDataFrame(rows, schema)).collect()}
+    cols = ["s5_reallocated_sectors", "s187_reported_uncorrect", "s194_temperature_celsius", "s197_pending_sectors"]
+    frame = pd.DataFrame(base, columns=["date", "serial", "model", *cols])
+    for serial, row in frame.set_index("serial").iterrows():
+        peers = frame[frame["model"] == row["model"]]
+        best, attr = 0.0, None
+        for c in cols:
+            std = peers[c].std(ddof=0)
+            if pd.notna(row[c]) and pd.notna(std) and std > 0:
+                z = abs(row[c] - peers[c].mean()) / std
+                if z > best:
+                    best, attr = z, c
+        assert math.isclose(got[serial][0], best, rel_tol=1e-12, abs_tol=1e-12)
+        assert got[serial][1] == attr
