@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from diskfleet.plans import rates, reports
+from diskfleet.plans import lifecycle, quality, rates, reports
 from diskfleet.sources.tables import drive_days
 
 
@@ -44,3 +44,13 @@ def test_lookup_join_is_broadcast(spark, sf001):
     models = spark.read.parquet(os.path.join(sf001, "drive_models.parquet"))
     text = plan(rates.afr_by_manufacturer(drive_days(spark, sf001), models))
     assert "BroadcastHashJoin" in text
+
+
+def test_combined_reports_read_the_table_once(spark, sf001):
+    rows = drive_days(spark, sf001)
+    for build in (quality.data_quality_report, lifecycle.fleet_daily_counts,
+                  lifecycle.fleet_churn_daily):
+        assert plan(build(rows)).count("FileScan parquet") == 1, build.__name__
+    vaults = spark.read.parquet(os.path.join(sf001, "vaults.parquet"))
+    rollup = plan(rates.failure_rollup_by_region(rows, vaults))
+    assert rollup.count("FileScan parquet") == 2
