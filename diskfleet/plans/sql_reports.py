@@ -107,6 +107,8 @@ def register_drive_days(spark: SparkSession, drive_days: DataFrame) -> str:
 
 
 def register_wrapped(spark: SparkSession, wrapped: DataFrame) -> str:
+    """Registers the wrapped feed and its unwrapping SQL view; returns the
+    view name."""
     wrapped.createOrReplaceTempView(WRAPPED_RAW_VIEW)
     spark.sql(WRAPPED_VIEW_SQL)
     return WRAPPED_VIEW
@@ -115,16 +117,19 @@ def register_wrapped(spark: SparkSession, wrapped: DataFrame) -> str:
 def sql_vault_daily_failures(
     spark: SparkSession, drive_days: DataFrame, lo: int = 2, hi: int = 4
 ) -> DataFrame:
+    """Vault-days with ``lo`` to ``hi`` failed rows, count ascending."""
     register_drive_days(spark, drive_days)
     return spark.sql(VAULT_DAILY_FAILURES_SQL, args={"lo": lo, "hi": hi})
 
 
 def sql_top_models(spark: SparkSession, drive_days: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` models with the most failed rows."""
     register_drive_days(spark, drive_days)
     return spark.sql(TOP_MODELS_SQL, args={"k": k})
 
 
 def sql_top_vaults(spark: SparkSession, drive_days: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` vaults with the most failed rows and their failed models."""
     register_drive_days(spark, drive_days)
     return spark.sql(TOP_VAULTS_SQL, args={"k": k})
 
