@@ -93,6 +93,7 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
 
 
 def quarantined_candidates(candidates: DataFrame) -> DataFrame:
+    """Candidate rows without a valid day or a serial number."""
     return candidates.where(F.col("day").isNull() | F.col("serial_number").isNull())
 
 
@@ -126,6 +127,7 @@ def ingest_landing(
 
 
 def merged_schema() -> list[tuple[str, str]]:
+    """Columns and types of the merged drive-day table."""
     types = {f.name: f.dataType.simpleString() for f in canonical_schema("arrival_at").fields}
     return [(c, types[c]) for c in MERGED_COLUMNS] + [
         ("arrival_at", "timestamp_ntz"),

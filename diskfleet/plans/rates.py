@@ -37,14 +37,17 @@ def _dated(df: DataFrame, *not_null: str) -> DataFrame:
 
 
 def afr_by_model(df: DataFrame) -> DataFrame:
+    """AFR per model as stored, over rows with a day and a model."""
     return failure_rates(disk_days(_dated(df, "model"), ["model"]), ["model"])
 
 
 def afr_by_capacity(df: DataFrame) -> DataFrame:
+    """AFR per reported capacity; -1 (unknown) is its own group."""
     return failure_rates(disk_days(_dated(df), ["capacity_bytes"]), ["capacity_bytes"])
 
 
 def afr_by_age_band(df: DataFrame) -> DataFrame:
+    """AFR per whole year of plausible power-on hours."""
     hours = F.col("s9_power_on_hours")
     rows = _dated(df).where((hours >= 0) & (hours <= MAX_VALID_HOURS)).withColumn(
         "age_years", F.floor(hours / HOURS_PER_YEAR).cast("int")
@@ -53,6 +56,7 @@ def afr_by_age_band(df: DataFrame) -> DataFrame:
 
 
 def quarterly_afr_by_model(df: DataFrame) -> DataFrame:
+    """AFR per model and calendar quarter (``yyyy-Qn``)."""
     rows = _dated(df, "model").withColumn(
         "quarter", F.format_string("%d-Q%d", F.year("day"), F.quarter("day"))
     )
@@ -78,6 +82,7 @@ def afr_by_manufacturer(df: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def afr_by_vault(df: DataFrame, vaults: DataFrame) -> DataFrame:
+    """AFR per vault with its datacenter and region (null if unregistered)."""
     rates = failure_rates(disk_days(_dated(df, "vault_id"), ["vault_id"]), ["vault_id"])
     register = broadcast_if_small(
         vaults.select("vault_id", "datacenter", "region"), MAX_BROADCAST_LOOKUP
@@ -219,6 +224,7 @@ def vault_failure_outliers(df: DataFrame, threshold: float = 0.001) -> DataFrame
 
 
 def top_models_by_afr(df: DataFrame, min_drive_days: int = 1000, k: int = 10) -> DataFrame:
+    """The ``k`` models with the highest AFR among those with enough disk-days, ranked."""
     rates = afr_by_model(df).where(F.col("drive_days") >= min_drive_days)
     order = [F.col("afr").desc(), F.col("drive_days").desc(), F.col("model").asc()]
     best = top_k(rates, order, k)

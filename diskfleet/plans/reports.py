@@ -60,6 +60,7 @@ def vault_daily_failures(
 
 
 def model_failure_counts(df: DataFrame) -> DataFrame:
+    """Failed rows per model as stored (null is one group)."""
     return failed_rows(df).groupBy("model").agg(F.count(F.lit(1)).alias("failures_count"))
 
 
@@ -117,6 +118,7 @@ def latest_disk_rows(df: DataFrame) -> DataFrame:
 
 
 def latest_disk_state(df: DataFrame) -> DataFrame:
+    """Each disk's latest row with typed columns."""
     return latest_disk_rows(df).select(
         "serial_number",
         "day",

@@ -112,6 +112,7 @@ def _vault_temperatures(df: DataFrame) -> DataFrame:
 
 
 def temperature_daily_by_vault(df: DataFrame) -> DataFrame:
+    """Disks, mean and max temperature per vault and day."""
     t = F.col("s194_temperature_celsius")
     return _vault_temperatures(df).groupBy(
         F.col("vault_id").cast("bigint").alias("vault_id"), "day"

@@ -126,6 +126,7 @@ def typed_rows(bound: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(bound: DataFrame) -> DataFrame:
+    """Bound lines that are not valid, with their reason."""
     return bound.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "landed_at", F.col("text").alias("line"), "reason"
     )

@@ -59,6 +59,7 @@ def struct_type(columns: list[tuple[str, str]]) -> StructType:
 
 
 def canonical_schema(arrival_column: str = "received_at") -> StructType:
+    """The typed drive-day schema with the given arrival column."""
     cols = [("day", "date")] + DATA_COLUMNS[1:] + [(arrival_column, "timestamp_ntz")]
     return struct_type(cols)
 

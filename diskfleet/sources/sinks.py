@@ -95,6 +95,7 @@ def _log_path(table_path: str) -> str:
 
 
 def current_version(spark: SparkSession, table_path: str) -> int | None:
+    """The highest logged version of a serving table, or None."""
     try:
         row = spark.read.parquet(_log_path(table_path)).agg(F.max("version")).first()
     except AnalysisException:

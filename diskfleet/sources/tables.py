@@ -24,6 +24,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def drive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drive-day table under ``tables_dir``."""
     return read_table(spark, tables_dir, "drive_days")
 
 

@@ -18,6 +18,7 @@ from diskfleet.sources.schema import DATA_COLUMN_TYPES
 
 
 def is_union(dtype: DataType) -> bool:
+    """True for a struct whose fields are all named ``member<n>``."""
     return isinstance(dtype, StructType) and all(
         f.name.startswith("member") for f in dtype.fields
     ) and len(dtype.fields) > 0

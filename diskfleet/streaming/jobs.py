@@ -325,6 +325,7 @@ def stream_csv_landing(spark: SparkSession, stream: DataFrame, work_dir: str) ->
 
 
 def csv_landing_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Lines quarantined by a CSV landing run in ``work_dir``."""
     state = BatchState(spark, f"{work_dir.rstrip('/')}/state", struct_type([("file_name", "string")]))
     return state.emitted("quarantine", struct_type(CSV_QUARANTINE))
 
