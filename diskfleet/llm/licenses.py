@@ -126,36 +126,39 @@ def find_licenses(
         "_key",
         "_text",
         F.size("_words").cast("long").alias("n_words"),
-        F.explode_outer(F.concat(*[_hits(k, hashes) for k, hashes in by_size.items()])).alias("hit"),
-    ).select(*document, "hit.place", F.col("hit.gram").alias("found"), F.xxhash64("hit.gram").alias("found_hash"))
+        F.concat(*[_hits(k, hashes) for k, hashes in by_size.items()]).alias("_hits"),
+    )
+    # A separate step, so that the words are not copied to every hit.
+    hits = hits.select(*document, F.explode_outer(F.col("_hits")).alias("hit")).select(*document, "hit.place", F.col("hit.gram").alias("found"), F.xxhash64("hit.gram").alias("found_hash"))
     # The words are compared as well, so equal hashes cannot mislead.
     votes = hits.join(
         F.broadcast(grams), (F.col("found_hash") == F.col("hash")) & (F.col("found") == F.col("gram")), "left"
     )
     template = ["template", "label", "is_phrase", "n_grams"]
+    place = ["place", "at"]
     diagonals = (
-        votes.groupBy(*document, *template, (F.col("place") - F.col("at")).alias("diagonal"))
+        votes.select(*document, *template, *place)
+        .distinct()  # repeated rows vote once
+        .groupBy(*document, *template, (F.col("place") - F.col("at")).alias("diagonal"))
         .agg(
-            F.size(F.collect_set("at")).alias("votes"),
+            F.count(F.lit(1)).alias("votes"),
             (F.min("place") - 1).cast("long").alias("first"),
             (F.max("place") - 1).cast("long").alias("last"),
         )
     )
-    # A phrase must lie whole on one diagonal; each diagonal is a span of its own.
-    whole = diagonals.where("template is null or is_phrase")
+    # A phrase must lie whole on one diagonal, so its diagonals stay apart.
     near = Window.partitionBy("_key", "_text", "template").orderBy("first", "diagonal")
-    parted = (F.col("diagonal") - F.lag("diagonal").over(near) > MAX_SHIFT) | (
-        F.col("first") - F.lag("last").over(near) > NOTICE_GRAM + MAX_SHIFT
+    parted = (
+        F.col("is_phrase")
+        | (F.col("diagonal") - F.lag("diagonal").over(near) > MAX_SHIFT)
+        | (F.col("first") - F.lag("last").over(near) > NOTICE_GRAM + MAX_SHIFT)
     )
-    merged = (
-        diagonals.where("not is_phrase")
-        .withColumn("_new", F.coalesce(parted, F.lit(True)).cast("int"))
+    spans = (
+        diagonals.withColumn("_new", F.coalesce(parted, F.lit(True)).cast("int"))
         .withColumn("_span", F.sum("_new").over(near))
         .groupBy(*document, *template, "_span")
         .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
     )
-    columns = [*document, *template, "votes", "first", "last"]
-    spans = whole.select(*columns).unionByName(merged.select(*columns))
     spans = spans.withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
     verified = F.col("share") >= F.when(F.col("is_phrase"), 1.0).otherwise(min_share)
     return spans.select(
