@@ -28,12 +28,17 @@ END = 1
 #: Pieces ranked together by one task.
 BUCKET_ROWS = 200_000
 #: Words whose tokens a worker remembers.
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 600_000
+
+
+#: Marks that may end a word; the tokenizer parts them from letters.
+MARKS = b".,;:!?#*$%&|<>()"
 
 
 class WordTokens(dict):
-    """Token ids (32-bit little-endian) of a word. The tokenizer never joins
-    tokens across white space, so each different word is encoded once."""
+    """Token ids (32-bit little-endian) of a word. The tokenizer ignores case
+    and joins no tokens across white space or between letters and marks, so
+    each different core of a word is encoded once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -43,7 +48,14 @@ class WordTokens(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-        ids = array("I", self.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        lower = word.lower()
+        core = lower.rstrip(MARKS)
+        if core != lower and core[-1:].isalpha():
+            ids = self[core] + self[lower[len(core) :]]
+        elif lower != word:
+            ids = self[lower]
+        else:
+            ids = array("I", self.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
