@@ -12,6 +12,8 @@ from diskfleet.llm import (
     language_id,
     licenses,
     mixing,
+    near_duplicates,
+    neighbours,
     packing,
     passages,
     private_data,
@@ -79,3 +81,16 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and a digest of every text without passages of earlier ones."""
     cut = passages.remove_repeated(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near duplicates by pairs of words; the first of each is kept."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = near_duplicates.near_duplicate_groups(documents, shingle=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
