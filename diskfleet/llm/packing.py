@@ -43,7 +43,8 @@ class WordTokens(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
@@ -54,6 +55,8 @@ class WordTokens(dict):
             ids = self[core] + self[lower[len(core) :]]
         elif lower != word:
             ids = self[lower]
+        elif word.isalpha():  # plain letters need no normalising and splitting
+            ids = array("I", [token.id for token in self.merge(word.decode())]).tobytes()
         else:
             ids = array("I", self.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         self[word] = ids
