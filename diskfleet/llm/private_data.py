@@ -115,10 +115,25 @@ def disclosing_terms(found: DataFrame, key: str = "doc_id", text: str = "text")
     pairs = near.select(
         F.lower("_span.value").alias("entity"),
         F.xxhash64(before, after).alias("context"),
+        F.xxhash64("_text").alias("text"),
         F.explode(F.array_distinct(F.concat(terms(before), terms(after)))).alias("term"),
     ).distinct()
-    together = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-    candidates = stored(together.where(F.col("together") >= MIN_CONTEXTS), "terms_near_entities")
+    pairs = stored(pairs, "terms_in_contexts")
+    total = F.lit(float(max(1, found.count())))
+    # pmi(term, entity) / information(entity): 1 if the term never stands elsewhere.
+    information = F.log(total / F.col("count"))
+
+    def reveals(texts: str) -> Column:
+        pmi = F.log(F.col("together") * total / (F.greatest(texts, "together") * F.col("count")))
+        return (information > 0) & (pmi >= MAX_DISCLOSURE * information)
+
+    together = pairs.groupBy("entity", "term").agg(F.count_distinct("context").alias("together"))
+    near_any = pairs.groupBy("term").agg(F.count_distinct("text").alias("texts_near"))
+    entities = pairs.groupBy("entity").agg(F.count_distinct("context").alias("count"))
+    # A term stands in as many texts at least as it does near entities, so
+    # common words are ruled out before the whole corpus is counted.
+    possible = together.where(F.col("together") >= MIN_CONTEXTS).join(entities, "entity").join(near_any, "term")
+    candidates = stored(possible.where(reveals("texts_near")), "terms_near_entities")
     wanted = broadcast_if_small(candidates.select("term").distinct(), MAX_BROADCAST_ROWS)
     corpus = found.select(
         F.col(key).alias("_key"),
@@ -127,18 +142,7 @@ def disclosing_terms(found: DataFrame, key: str = "doc_id", text: str = "text")
     )
     places = stored(corpus.join(wanted, "term"), "terms_in_documents")
     counts = places.groupBy("term").agg(F.approx_count_distinct("_text", 0.02).alias("texts"))
-    entities = pairs.select("entity", "context").distinct().groupBy("entity").count()
-    total = F.lit(float(max(1, found.count())))
-    # pmi(term, entity) / information(entity): 1 if the term never stands elsewhere.
-    information = F.log(total / F.col("count"))
-    pmi = F.log(F.col("together") * total / (F.greatest("texts", "together") * F.col("count")))
-    revealing = (
-        candidates.join(counts, "term")
-        .join(entities, "entity")
-        .where((information > 0) & (pmi >= MAX_DISCLOSURE * information))
-        .select("term")
-        .distinct()
-    )
+    revealing = candidates.join(counts, "term").where(reveals("texts")).select("term").distinct()
     return places.join(revealing, "term").groupBy(F.col("_key").alias(key)).agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
