@@ -80,7 +80,7 @@ def decimal_number(c: Column | str) -> Column:
 
 def canonical_model(c: Column | str) -> Column:
     """Model text trimmed, inner white-space runs collapsed, upper-cased."""
-    return F.upper(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+    return F.upper(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
 
 
 def strip_carriage_return(c: Column | str) -> Column:

@@ -27,6 +27,8 @@ def _poisson_tail_udf():
     def tail(k: pd.Series, mean: pd.Series) -> pd.Series:
         import math
 
+        import itertools
+
         import pandas
 
         def lower_regularized_gamma(a: float, x: float) -> float:
@@ -39,7 +41,7 @@ def _poisson_tail_udf():
                 term = 1.0 / a
                 total = term
                 ap = a
-                for _ in range(100000):
+                while True:
                     ap += 1
                     term *= x / ap
                     total += term
@@ -51,7 +53,7 @@ def _poisson_tail_udf():
             c = 1 / tiny
             d = 1 / b
             h = d
-            for i in range(1, 100000):
+            for i in itertools.count(1):
                 an = -i * (i - a)
                 b += 2
                 d = an * d + b

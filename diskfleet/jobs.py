@@ -7,7 +7,11 @@ a fresh run folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from diskfleet.__main__ import main as report_command
+from diskfleet.functions.parsing import REPORT_DAY_FORMAT
 
 from diskfleet.plans import (
     landing,
@@ -38,17 +42,24 @@ def _write_and_return(
     return read_csv(spark, folder, struct_type(REPORT_SCHEMAS[schema_name]))
 
 
+def _by_count(report: DataFrame, count: Column) -> DataFrame:
+    """The vault-day report in its stated order, which files do not keep."""
+    day = F.to_date("date_of_failure", REPORT_DAY_FORMAT)
+    return report.orderBy(count, day.asc_nulls_last(), F.col("vault_id").asc_nulls_last())
+
+
 # -- the four reports --------------------------------------------------------
 
 
 def vault_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vault-days with two to four failed rows, written as CSV."""
-    return _write_and_return(
+    report = _write_and_return(
         spark,
         "vault_daily_failures",
         reports.vault_daily_failures(drive_days(spark, tables_dir)),
         "vault_daily_failures",
     )
+    return _by_count(report, F.desc("failures_count"))
 
 
 def top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,12 +129,13 @@ def daily_failure_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sql_vault_daily_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vault-day report as SQL over a registered view, written as CSV."""
-    return _write_and_return(
+    report = _write_and_return(
         spark,
         "sql_vault_daily_failures",
         sql_reports.sql_vault_daily_failures(spark, drive_days(spark, tables_dir)),
         "vault_daily_failures",
     )
+    return _by_count(report, F.asc("failures_count"))
 
 
 def sql_top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,3 +503,16 @@ def power_on_summary_by_model(spark: SparkSession, tables_dir: str) -> DataFrame
 def model_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disks and failed disks per model and day."""
     return lifecycle.model_daily_counts(drive_days(spark, tables_dir))
+
+
+def submit_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report command on a CSV and on the Parquet copy of the daily
+    observations; row counts per format and report."""
+    folder = new_run_folder(spark, "submit_reports")
+    inputs = {"csv": f"{folder}/input", "parquet": table_path(tables_dir, "drive_days")}
+    write_csv(drive_days(spark, tables_dir), inputs["csv"])
+    found = None
+    for kind, path in inputs.items():
+        counts = report_command([kind, path, f"{folder}/{kind}"], spark).select(F.lit(kind).alias("format"), "report", "row_count")
+        found = counts if found is None else found.unionByName(counts)
+    return found

@@ -10,7 +10,7 @@ from diskfleet.functions import parse_day
 from diskfleet.operators import latest_per_key
 from diskfleet.sources.csv_feed import parse_csv_lines
 from diskfleet.sources.schema import CANONICAL_COLUMNS, canonical_schema
-from diskfleet.sources.sinks import publish, read_published
+from diskfleet.sources.sinks import current_version, publish, read_published
 from diskfleet.sources.wrapped import unwrap_unions
 
 # On equal arrival times the CSV feed wins over the wrapped feed, which wins
@@ -111,18 +111,23 @@ def ingest_landing(
     A stopped run leaves no logged version behind, so readers keep seeing
     the previous complete table and a rerun starts clean.
     """
+    version = (current_version(spark, f"{table_root}/drive_days") or 0) + 1
+    # Typed and flagged once, for the merge and the quarantine.
+    staged = f"{table_root}/candidates/v={version}"
     candidates = landing_candidates(drive_days, lines, wrapped)
-    merged = merge_latest(candidates)
+    candidates.write.mode("overwrite").parquet(staged)
+    candidates = spark.read.schema(candidates.schema).parquet(staged)
     schema = merged_schema()
-    version = publish(
-        spark, f"{table_root}/drive_days", merged, MERGED_KEY, schema, mode="replace",
-        unique_by_construction=True,
-    )
+    # The quarantine comes first, so a live version always has one.
     _, bad_lines = parse_csv_lines(lines, validate=False)
     quarantined_candidates(candidates).write.mode("overwrite").parquet(
         f"{table_root}/quarantine/v={version}/rows"
     )
     bad_lines.write.mode("overwrite").parquet(f"{table_root}/quarantine/v={version}/lines")
+    publish(
+        spark, f"{table_root}/drive_days", merge_latest(candidates), MERGED_KEY, schema, mode="replace",
+        unique_by_construction=True,
+    )
     return read_published(spark, f"{table_root}/drive_days", schema)
 
 

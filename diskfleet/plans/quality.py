@@ -50,7 +50,7 @@ def _violations() -> list:
         ("date", F.col("day").isNull()),
         ("failure", F.col("failure").isNull() | ~F.col("failure").isin(0, 1)),
         ("vault_id", F.col("vault_id").isNull()),
-        ("model", F.col("model").isNull() | (F.trim("model") == "")),
+        ("model", F.col("model").isNull() | ~F.col("model").rlike(r"\S")),
         ("hours", (hours < 0) | (hours > MAX_VALID_HOURS)),
     ]
 

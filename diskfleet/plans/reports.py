@@ -235,7 +235,9 @@ def vault_model_failure_counts(df: DataFrame) -> DataFrame:
 def vault_model_matrix(top_vaults_report: DataFrame) -> DataFrame:
     """Chart matrix from the top-vaults report: one row per vault, one
     column per model named in any list, 1 when that model failed in the
-    vault and 0 otherwise (presence, not counts).
+    vault and 0 otherwise (presence, not counts). Columns are named as the
+    models are stored; Spark ignores case in names, so of models that differ
+    only in case the later ones get a number: ``m1 (2)``.
 
     The pivot values are the distinct models of at most ``k`` lists, a
     bounded set, and are passed explicitly so the schema is stable.
@@ -244,18 +246,17 @@ def vault_model_matrix(top_vaults_report: DataFrame) -> DataFrame:
         "vault_id", F.explode(F.split("list_of_models", ";")).alias("model")
     ).where(F.col("model") != "")
     models = sorted(r["model"] for r in long.select("model").distinct().collect())
-    wide = long.groupBy("vault_id").pivot("model", models).count()
-    filled = wide.select(
-        "vault_id",
-        *[F.coalesce(F.col(f"`{m}`"), F.lit(0)).cast("bigint").alias(m) for m in models],
-    )
+    flags = [F.bool_or(F.col("model") == m).alias(f"_{i}") for i, m in enumerate(models)]
     # Vaults whose list is empty still get a row of zeros.
-    return (
-        top_vaults_report.select("vault_id")
-        .join(filled, "vault_id", "left")
-        .select("vault_id", *[F.coalesce(F.col(f"`{m}`"), F.lit(0)).alias(m) for m in models])
-        .orderBy("vault_id")
-    )
+    vaults = top_vaults_report.select("vault_id", F.lit(None).cast("string").alias("model")).unionByName(long)
+    seen: dict[str, int] = {}
+    named = []
+    for i, m in enumerate(models):
+        seen[m.lower()] = seen.get(m.lower(), 0) + 1
+        name = m if seen[m.lower()] == 1 else f"{m} ({seen[m.lower()]})"
+        named.append(F.coalesce(F.col(f"_{i}").cast("bigint"), F.lit(0)).alias(name))
+    present = vaults.groupBy("vault_id").agg(F.count(F.lit(1)), *flags)
+    return present.select("vault_id", *named).orderBy("vault_id")
 
 
 def vault_failure_bursts(df: DataFrame, threshold: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ over at most one row per day of the span.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ def smart_pre_failure_profile(df: DataFrame) -> DataFrame:
             F.avg(s5).alias("mean_s5"),
             F.avg("s187_reported_uncorrect").alias("mean_s187"),
             F.avg("s197_pending_sectors").alias("mean_s197"),
-            (F.count_if(s5 > 0) / F.count(s5)).alias("share_s5_positive"),
+            F.try_divide(F.count_if(s5 > 0), F.count(s5)).alias("share_s5_positive"),
         )
     )
 
@@ -270,10 +271,10 @@ def stratified_sample_by_model(
     """Keeps each row independently with its model's probability.
 
     Every model's stratum is sampled at ``fraction`` unless ``fractions``
-    gives it its own rate (a literal map, sized by the caller). One seeded
-    Bernoulli draw per row samples each stratum separately without listing
-    the models in the data. The same seed and input files give the same
-    rows.
+    gives it its own rate (a literal map, sized by the caller). Each row's
+    draw is a hash of the seed and the row's place in its file, so the same
+    seed and input files give the same rows however they are partitioned.
+    Rows that do not come straight from files are drawn by their content.
     """
     rate = F.lit(float(fraction))
     if fractions:
@@ -283,4 +284,10 @@ def stratified_sample_by_model(
             rate = F.coalesce(F.try_element_at(table, F.col("model")), rate)
         if None in fractions:
             rate = F.when(F.col("model").isNull(), F.lit(float(fractions[None]))).otherwise(rate)
-    return df.where(F.rand(seed) < rate)
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    try:
+        df.select(*place).schema  # fails unless the rows come straight from files
+    except AnalysisException:
+        place = [F.col(f"`{c}`") for c in df.columns]
+    draw = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return df.where(draw < rate)

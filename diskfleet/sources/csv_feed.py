@@ -91,7 +91,6 @@ def bind_lines(lines: DataFrame, hdr: DataFrame, files: int | None = None) -> Da
         .withColumn(
             "reason",
             F.when(F.col("header_fields").isNull(), F.lit("no_header"))
-            .when(F.size(_missing_columns(DATA_COLUMN_NAMES)) > 0, F.lit("header_missing_columns"))
             .when(F.col("text") == "", F.lit("empty_line"))
             .when(F.size("fields") != F.size("header_fields"), F.lit("field_count")),
         )

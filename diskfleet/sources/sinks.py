@@ -8,6 +8,7 @@ mode only; a cluster session without the setting is an error).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="diskfleet-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -98,8 +99,10 @@ def current_version(spark: SparkSession, table_path: str) -> int | None:
     """The highest logged version of a serving table, or None."""
     try:
         row = spark.read.parquet(_log_path(table_path)).agg(F.max("version")).first()
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing has been published yet
     return None if row is None else row[0]
 
 
