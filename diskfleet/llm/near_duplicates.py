@@ -84,8 +84,20 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], ["doc", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+def _colliding(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose signatures agree on enough coordinates."""
+    one, other = (signed.select(F.col("doc").alias(name), F.col("signature").alias(f"_{name}")) for name in "ab")
+    both = pairs.join(one, "a").join(other, "b")
+    return both.where(F.size(F.array_intersect("_a", "_b")) >= MIN_MATCHES).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, rows: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough. Only the
+    texts of these pairs are read into sets again."""
+    pairs = stored(pairs, "pairs")
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "involved")
+    texts = rows.join(broadcast_if_small(involved, MAX_BROADCAST_ROWS), "doc").dropDuplicates(["doc"])
+    sets = stored(texts.mapInArrow(lambda b: _shingle_sets(b, shingle), "doc long, shingles binary"), "sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,14 +150,12 @@ def near_duplicate_groups(
     firsts = stored(firsts, "different_sets")
     signed_firsts = firsts.select(F.col("first").alias("doc"), "n_shingles", "signature")
     postings = stored(_candidate_postings(signed_firsts), "postings")
-    involved = broadcast_if_small(postings.select("doc").distinct(), MAX_BROADCAST_ROWS)
-    sets = stored(rows.join(involved, "doc").dropDuplicates(["doc"]).mapInArrow(lambda b: _shingle_sets(b, shingle), "doc long, shingles binary"), "sets")
 
     # One link per document: to the first member that most of its lists share.
     heads = postings.groupBy("token").agg(F.min("doc").alias("head"))
     votes = postings.join(heads, "token").where("doc != head").groupBy("doc", "head").count()
     stars = votes.groupBy(F.col("doc").alias("a")).agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b"))
-    links = stored(_confirmed(stars, sets, similarity), "links")
+    links = stored(_confirmed(_colliding(stars, signed_firsts), rows, shingle, similarity), "links")
     joined = connected_components(links)
 
     # Lists that are connected by now are skipped; in the others, all pairs
@@ -162,10 +172,7 @@ def near_duplicate_groups(
         "_ga != _gb and (_gb = main or a < b)"
     ).where(F.least("_na", "_nb") >= similarity * F.greatest("_na", "_nb") - 1e-9)
     pairs = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    signature = lambda name: signed_firsts.select(F.col("doc").alias(name), F.col("signature").alias(f"_s{name}"))
-    matches = F.size(F.array_intersect("_sa", "_sb"))
-    pairs = pairs.join(signature("a"), "a").join(signature("b"), "b").where(matches >= MIN_MATCHES).select("a", "b")
-    links = links.unionByName(_confirmed(stored(pairs, "pairs"), sets, similarity))
+    links = links.unionByName(_confirmed(_colliding(pairs, signed_firsts), rows, shingle, similarity))
     joined = connected_components(links)
 
     roots = firsts.join(joined, F.col("first") == F.col("node"), "left").select(
