@@ -2,6 +2,8 @@
 
 from diskfleet.streaming.jobs import (
     csv_landing_quarantine,
+    land_feed,
+    landing_table,
     stream_csv_landing,
     stream_dedup_drive_days,
     stream_failure_alerts,
@@ -14,6 +16,8 @@ from diskfleet.streaming.sources import file_stream
 __all__ = [
     "csv_landing_quarantine",
     "file_stream",
+    "land_feed",
+    "landing_table",
     "stream_csv_landing",
     "stream_dedup_drive_days",
     "stream_failure_alerts",

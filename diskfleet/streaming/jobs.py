@@ -2,18 +2,18 @@
 
 Rows arrive over time. A row is on time when it has a valid day and arrives
 before that day's start plus the lateness horizon (72 hours); later rows
-are dropped. A day closes once an arrival at or after its horizon has been
-seen; closed days are written out and leave the state, so the state only
-ever holds the days still inside their horizon.
+are dropped. On-time rows are grouped by Structured Streaming in update mode;
+a watermark lets Spark forget the groups of days that can no longer change.
+Every micro-batch writes the groups it changed, so readers see open days too.
 
-Every job reads a streaming DataFrame, processes it with ``foreachBatch``
-on top of :class:`BatchState` (exactly once across restarts) and, once the
-available input is drained, returns its final result as a DataFrame.
+Every job reads a streaming DataFrame and, once the available input is
+drained, returns its result so far. A restart on the same folder goes on
+where the last run stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diskfleet.functions import day_start, format_day
@@ -28,9 +28,12 @@ from diskfleet.sources.csv_feed import parse_csv_lines
 from diskfleet.sources.schema import CANONICAL_COLUMNS, struct_type
 from diskfleet.sources.sinks import publish, read_published
 from diskfleet.sources.tables import with_day
-from diskfleet.streaming.state import BatchState, run_to_completion
+from diskfleet.streaming.output import BatchOutput, latest_groups, run_to_completion
 
 LATENESS_HOURS = 72
+#: Hours that groups are kept beyond the horizon, for time zone shifts and
+#: files that are read slightly out of order.
+SLACK_HOURS = 24
 
 
 def horizon(day: Column | str = "day") -> Column:
@@ -44,80 +47,26 @@ def on_time(df: DataFrame, arrival: str = "received_at") -> DataFrame:
     return typed.where(F.col("day").isNotNull() & (F.col(arrival) < horizon("day")))
 
 
-def _advance(clock, batch: DataFrame, arrival: str):
-    latest = batch.agg(F.max(arrival)).first()[0]
-    if clock is None:
-        return latest
-    if latest is None:
-        return clock
-    return max(clock, latest)
-
-
-def _closed(clock) -> Column:
-    if clock is None:
-        return F.lit(False)
-    return horizon("day") <= F.lit(clock).cast("timestamp_ntz")
-
-
-class _Job:
-    """Shared plumbing: state folder, checkpoint, batch caching."""
-
-    def __init__(self, spark: SparkSession, work_dir: str, state_columns: list[tuple[str, str]]):
-        self.spark = spark
-        self.work_dir = work_dir.rstrip("/")
-        self.state = BatchState(spark, f"{self.work_dir}/state", struct_type(state_columns))
-
-    def run(self, stream: DataFrame) -> None:
-        def handler(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                self.process(batch, batch_id)
-            finally:
-                batch.unpersist()
-
-        run_to_completion(stream, handler, f"{self.work_dir}/checkpoint")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        raise NotImplementedError
+def _watched(stream: DataFrame) -> DataFrame:
+    """On-time rows with ``at``, the time the watermark follows: the row's day,
+    or its arrival day if that is earlier. A row dated in the future therefore
+    never closes days that still receive rows."""
+    at = F.least(day_start("day"), day_start(F.to_date("received_at"))).cast("timestamp")
+    return on_time(stream).withColumn("at", at).withWatermark("at", f"{LATENESS_HOURS + SLACK_HOURS} hours")
 
 
 # -- vault-day failure report ------------------------------------------------
 
-VAULT_DAY_STATE = [("day", "date"), ("vault_id", "bigint"), ("failures_count", "bigint")]
-
-
-class _VaultDayFailures(_Job):
-    def process(self, batch, batch_id):
-        prev, clock = self.state.load(batch_id)
-        counts = (
-            on_time(batch)
-            .where(failed())
-            .groupBy("day", F.col("vault_id").cast("bigint").alias("vault_id"))
-            .agg(F.count(F.lit(1)).alias("failures_count"))
-        )
-        merged = (
-            prev.unionByName(counts)
-            .groupBy("day", "vault_id")
-            .agg(F.sum("failures_count").cast("bigint").alias("failures_count"))
-            .persist()
-        )
-        clock = _advance(clock, batch, "received_at")
-        self.state.emit("closed", batch_id, merged.where(_closed(clock)))
-        self.state.commit(batch_id, merged.where(~_closed(clock)), clock)
-        merged.unpersist()
-
 
 def stream_vault_daily_failures(
     spark: SparkSession, stream: DataFrame, work_dir: str, lo: int = 2, hi: int = 4
 ) -> DataFrame:
     """Vault-days with ``lo`` to ``hi`` on-time failed rows, over the stream."""
-    job = _VaultDayFailures(spark, work_dir, VAULT_DAY_STATE)
-    job.run(stream)
-    schema = struct_type(VAULT_DAY_STATE)
-    # A day closed twice (rows of an out-of-order file) adds its counts.
+    keys = ["at", "day", "vault_id"]
+    failures = _watched(stream).where(failed()).withColumn("vault_id", F.col("vault_id").cast("bigint"))
+    groups = failures.groupBy(*keys).agg(F.count(F.lit(1)).alias("failures_count"))
     counts = (
-        job.state.emitted("closed", schema)
-        .unionByName(job.state.final_state())
+        latest_groups(spark, groups, keys, work_dir)
         .groupBy("day", "vault_id")
         .agg(F.sum("failures_count").cast("bigint").alias("failures_count"))
     )
@@ -128,167 +77,78 @@ def stream_vault_daily_failures(
 
 # -- daily fleet counts --------------------------------------------------------
 
-FLEET_STATE = [("day", "date"), ("serial_number", "string"), ("rows", "bigint"), ("failed", "boolean")]
-FLEET_DAY = [("day", "date"), ("rows", "bigint"), ("disks", "bigint"), ("failed_disks", "bigint")]
 
-
-def _per_day(disk_days: DataFrame) -> DataFrame:
-    return disk_days.groupBy("day").agg(
+def stream_fleet_daily_counts(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
+    """Rows, disks and failed disks per day from on-time rows."""
+    keys = ["at", "day", "serial_number"]
+    groups = _watched(stream).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_or(failed()).alias("failed")
+    )
+    disks = latest_groups(spark, groups, keys, work_dir).groupBy("day", "serial_number").agg(
+        F.sum("rows").alias("rows"), F.bool_or("failed").alias("failed")
+    )
+    return disks.groupBy("day").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("disks"),
         F.count_if("failed").alias("failed_disks"),
     )
 
 
-class _FleetCounts(_Job):
-    def process(self, batch, batch_id):
-        prev, clock = self.state.load(batch_id)
-        units = on_time(batch).groupBy("day", "serial_number").agg(
-            F.count(F.lit(1)).alias("rows"), F.bool_or(failed()).alias("failed")
-        )
-        merged = (
-            prev.unionByName(units)
-            .groupBy("day", "serial_number")
-            .agg(F.sum("rows").cast("bigint").alias("rows"), F.bool_or("failed").alias("failed"))
-            .persist()
-        )
-        clock = _advance(clock, batch, "received_at")
-        self.state.emit("days", batch_id, _per_day(merged.where(_closed(clock))))
-        self.state.commit(batch_id, merged.where(~_closed(clock)), clock)
-        merged.unpersist()
-
-
-def stream_fleet_daily_counts(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """Rows, disks and failed disks per day from on-time rows; each day is
-    written once it closes, the still open days are added at the end."""
-    job = _FleetCounts(spark, work_dir, FLEET_STATE)
-    job.run(stream)
-    closed = job.state.emitted("days", struct_type(FLEET_DAY))
-    return closed.unionByName(_per_day(job.state.final_state()))
-
-
 # -- failure alerts --------------------------------------------------------------
 
-ALERT_STATE = [
-    ("vault_id", "bigint"),
-    ("day", "date"),
-    ("serial_number", "string"),
-    ("first_at", "timestamp_ntz"),
-    ("alerted", "boolean"),
-]
-ALERTS = [("vault_id", "bigint"), ("day", "date"), ("alert_at", "timestamp_ntz")]
-ALERT_COUNTS = [("vault_id", "bigint"), ("day", "date"), ("failed_disks", "bigint")]
-
-
-def _failed_disks(state: DataFrame) -> DataFrame:
-    return state.groupBy("vault_id", "day").agg(F.count(F.lit(1)).alias("failed_disks"))
-
-
-class _Alerts(_Job):
-    def process(self, batch, batch_id):
-        prev, clock = self.state.load(batch_id)
-        firsts = (
-            on_time(batch)
-            .where(failed() & F.col("vault_id").isNotNull())
-            .groupBy(F.col("vault_id").cast("bigint").alias("vault_id"), "day", "serial_number")
-            .agg(F.min("received_at").alias("first_at"))
-            .withColumn("alerted", F.lit(False))
-        )
-        merged = (
-            prev.unionByName(firsts)
-            .groupBy("vault_id", "day", "serial_number")
-            .agg(F.min("first_at").alias("first_at"), F.bool_or("alerted").alias("alerted"))
-            .persist()
-        )
-        # The alert time of a vault-day is the second earliest first arrival
-        # among its failed disks: the earliest (arrival, serial) per
-        # vault-day, then the earliest of the others. Both are aggregates
-        # that combine map-side, so a crowded vault-day never sits in one
-        # task.
-        key = ["vault_id", "day"]
-        order = F.struct("first_at", "serial_number")
-        firsts_per_day = merged.groupBy(*key).agg(
-            F.min(order).alias("earliest"),
-            F.count(F.lit(1)).alias("disks"),
-            F.bool_or("alerted").alias("was_alerted"),
-        )
-        seconds = (
-            merged.join(firsts_per_day, key)
-            .where(order > F.col("earliest"))
-            .groupBy(*key)
-            .agg(F.min(order).alias("second"))
-        )
-        days = firsts_per_day.join(seconds, key, "left").persist()
-        fires = days.where(F.col("second").isNotNull() & ~F.col("was_alerted")).select(
-            *key, F.col("second.first_at").alias("alert_at")
-        )
-        self.state.emit("alerts", batch_id, fires)
-        clock = _advance(clock, batch, "received_at")
-        updated = merged.join(days.select(*key, "disks", "was_alerted"), key).select(
-            *key,
-            "serial_number",
-            "first_at",
-            (F.col("was_alerted") | (F.col("disks") >= 2)).alias("alerted"),
-        )
-        self.state.emit("counts", batch_id, _failed_disks(updated.where(_closed(clock))))
-        self.state.commit(batch_id, updated.where(~_closed(clock)), clock)
-        days.unpersist()
-        merged.unpersist()
+
+def _second_failure(failures: Column | str) -> Column:
+    """When the second disk of a list of (received_at, serial_number) failed;
+    null while only one has."""
+    first = F.array_min(failures)
+    others = F.filter(failures, lambda f: f["serial_number"] != first["serial_number"])
+    return F.array_min(others)["received_at"]
 
 
 def stream_failure_alerts(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """One alert per vault-day, raised when its second disk fails on time;
-    ``failed_disks`` counts the day's failed disks over the whole stream."""
-    job = _Alerts(spark, work_dir, ALERT_STATE)
-    job.run(stream)
-    alerts = job.state.emitted("alerts", struct_type(ALERTS))
-    counts = job.state.emitted("counts", struct_type(ALERT_COUNTS)).unionByName(
-        _failed_disks(job.state.final_state())
+    ``failed_disks`` counts the day's failed disks over the whole stream.
+
+    A vault-day's state is the list of its failed rows' disks and arrivals. The
+    micro-batch that brings the second disk writes the alert.
+    """
+    keys = ["at", "day", "vault_id"]
+    failures = _watched(stream).where(failed() & F.col("vault_id").isNotNull())
+    groups = (
+        failures.withColumn("vault_id", F.col("vault_id").cast("bigint"))
+        .groupBy(*keys)
+        .agg(F.collect_set(F.struct("received_at", "serial_number")).alias("failures"))
+        .withColumn("alert_at", _second_failure("failures"))
     )
-    return alerts.join(counts, ["vault_id", "day"]).select(
-        "vault_id", "day", "alert_at", "failed_disks"
+    days = latest_groups(spark, groups, keys, work_dir).groupBy("vault_id", "day").agg(
+        F.flatten(F.collect_list("failures")).alias("failures")
     )
+    disks = F.size(F.array_distinct(F.col("failures.serial_number"))).cast("bigint")
+    return days.select(
+        "vault_id", "day", _second_failure("failures").alias("alert_at"), disks.alias("failed_disks")
+    ).where(F.col("alert_at").isNotNull())
 
 
 # -- de-duplication ----------------------------------------------------------------
 
-DEDUP_STATE = [("serial_number", "string"), ("day", "date")]
-PASSED = [(c, t) for c, t in zip(
+PASSED = list(zip(
     ["serial_number", "day", "model", "capacity_bytes", "failure", "vault_id",
      "s9_power_on_hours", "s5_reallocated_sectors", "s187_reported_uncorrect",
      "s194_temperature_celsius", "s197_pending_sectors", "received_at"],
     ["string", "date", "string", "bigint", "int", "bigint", "double", "double", "double",
      "double", "double", "timestamp_ntz"],
-)]
-
-
-class _Dedup(_Job):
-    def process(self, batch, batch_id):
-        prev, clock = self.state.load(batch_id)
-        payload = [c for c, _ in PASSED if c not in ("serial_number", "day", "received_at")]
-        earliest = (
-            on_time(batch)
-            .groupBy("serial_number", "day")
-            .agg(F.min(F.struct("received_at", *payload)).alias("r"))
-            .select("serial_number", "day", *[F.col(f"r.{c}").alias(c) for c in payload],
-                    F.col("r.received_at").alias("received_at"))
-        )
-        passed = earliest.join(prev, ["serial_number", "day"], "left_anti").select(
-            *[F.col(c).cast(t).alias(c) for c, t in PASSED]
-        ).persist()
-        self.state.emit("rows", batch_id, passed)
-        clock = _advance(clock, batch, "received_at")
-        keys = prev.unionByName(passed.select("serial_number", "day"))
-        self.state.commit(batch_id, keys.where(~_closed(clock)), clock)
-        passed.unpersist()
+))
 
 
 def stream_dedup_drive_days(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Passes the earliest on-time row of each (serial_number, day) once;
     keys are remembered only until their day's horizon has passed."""
-    job = _Dedup(spark, work_dir, DEDUP_STATE)
-    job.run(stream)
-    return job.state.emitted("rows", struct_type(PASSED))
+    keys = ["at", "serial_number", "day"]
+    payload = [c for c, _ in PASSED if c not in ("serial_number", "day", "received_at")]
+    first = F.min(F.struct("received_at", *payload)).alias("first")
+    groups = _watched(stream).groupBy(*keys).agg(first)
+    rows = latest_groups(spark, groups, keys, work_dir).groupBy("serial_number", "day").agg(F.min("first").alias("first"))
+    return rows.select("serial_number", "day", "first.*").select(*[F.col(c).cast(t).alias(c) for c, t in PASSED])
 
 
 # -- CSV landing -------------------------------------------------------------------
@@ -306,57 +166,66 @@ CSV_QUARANTINE = [
 ]
 
 
-class _CsvLanding(_Job):
-    def process(self, batch, batch_id):
+def stream_csv_landing(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
+    """Typed rows of every landed CSV file, each file processed once."""
+    output = BatchOutput(spark, work_dir)
+
+    def land(lines: DataFrame, batch_id: int) -> None:
         # Every landed file is one source file, so its header and data lines
         # are always in the same micro-batch.
-        rows, bad = parse_csv_lines(batch, validate=False)
-        self.state.emit("rows", batch_id, rows)
-        self.state.emit("quarantine", batch_id, bad)
-        prev, clock = self.state.load(batch_id)
-        self.state.commit(batch_id, prev, _advance(clock, batch, "landed_at"))
+        lines.persist()
+        rows, bad = parse_csv_lines(lines, validate=False)
+        output.write("rows", batch_id, rows)
+        output.write("quarantine", batch_id, bad)
+        lines.unpersist()
 
-
-def stream_csv_landing(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """Typed rows of every landed CSV file, each file processed once."""
-    job = _CsvLanding(spark, work_dir, [("file_name", "string")])
-    job.run(stream)
-    return job.state.emitted("rows", struct_type(CSV_ROWS))
+    run_to_completion(stream, land, f"{output.root}/checkpoint")
+    return output.read("rows", struct_type(CSV_ROWS)).drop("batch")
 
 
 def csv_landing_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Lines quarantined by a CSV landing run in ``work_dir``."""
-    state = BatchState(spark, f"{work_dir.rstrip('/')}/state", struct_type([("file_name", "string")]))
-    return state.emitted("quarantine", struct_type(CSV_QUARANTINE))
+    return BatchOutput(spark, work_dir).read("quarantine", struct_type(CSV_QUARANTINE)).drop("batch")
 
 
 # -- landing upsert ----------------------------------------------------------------
 
 CANDIDATE_COLUMNS = CANONICAL_COLUMNS + ["arrival_at", "source"]
+FEEDS = ("csv", "wrapped")
 
 
-class _LandingDeltas(_Job):
+def land_feed(spark: SparkSession, feed: str, stream: DataFrame, work_dir: str) -> None:
     """Writes, per micro-batch of one feed, the latest version of each
     disk-day it carries (a delta) and its quarantined rows."""
+    output = BatchOutput(spark, f"{work_dir.rstrip('/')}/{feed}")
 
-    def __init__(self, spark, work_dir, feed: str):
-        super().__init__(spark, work_dir, [("serial_number", "string")])
-        self.feed = feed
-
-    def process(self, batch, batch_id):
-        candidates, bad_lines = landing_candidates_from(self.feed, batch)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        candidates, bad_lines = landing_candidates_from(feed, batch)
         candidates = candidates.persist()
-        self.state.emit("delta", batch_id, merge_latest(candidates))
-        self.state.emit(
-            "quarantine",
-            batch_id,
-            candidates.where(F.col("day").isNull() | F.col("serial_number").isNull()),
-        )
+        no_key = F.col("day").isNull() | F.col("serial_number").isNull()
+        output.write("quarantine", batch_id, candidates.where(no_key))
         if bad_lines is not None:
-            self.state.emit("bad_lines", batch_id, bad_lines)
-        prev, clock = self.state.load(batch_id)
-        self.state.commit(batch_id, prev, _advance(clock, candidates, "arrival_at"))
+            output.write("bad_lines", batch_id, bad_lines)
+        output.write("delta", batch_id, merge_latest(candidates))
         candidates.unpersist()
+        batch.unpersist()
+
+    run_to_completion(stream, land, f"{output.root}/checkpoint")
+
+
+def landing_table(spark: SparkSession, base: DataFrame, work_dir: str) -> DataFrame:
+    """The canonical table as of the last micro-batch of either feed.
+
+    Merged on read: the base table plus every delta written so far, latest
+    arrival per (serial_number, day) winning and, on equal arrival, csv over
+    wrapped over table. A late, older version never replaces a newer one.
+    """
+    union = landing_candidates_from("table", base)[0].select(*CANDIDATE_COLUMNS)
+    for feed in FEEDS:
+        deltas = BatchOutput(spark, f"{work_dir.rstrip('/')}/{feed}").read("delta", struct_type(merged_schema()))
+        union = union.unionByName(deltas.select(*CANDIDATE_COLUMNS))
+    return merge_latest(union)
 
 
 def stream_landing_upsert(
@@ -368,29 +237,15 @@ def stream_landing_upsert(
 ) -> DataFrame:
     """Keeps the canonical table current while both landing feeds stream in.
 
-    The table is merged on read: the base table plus every committed delta,
-    latest arrival per (serial_number, day) winning and, on equal arrival,
-    csv over wrapped over table. A late, older version therefore never
-    replaces a newer one. After the feeds are drained the merged table is
-    written as a new complete version and returned.
+    Every micro-batch shows in :func:`landing_table` once it is written. After
+    the feeds are drained the merged table is written as a new complete
+    version and returned.
     """
-    root = work_dir.rstrip("/")
-    jobs = {
-        "csv": _LandingDeltas(spark, f"{root}/csv", "csv"),
-        "wrapped": _LandingDeltas(spark, f"{root}/wrapped", "wrapped"),
-    }
-    jobs["csv"].run(csv_stream)
-    jobs["wrapped"].run(wrapped_stream)
-    delta_schema = struct_type(merged_schema())
-    base_rows, _ = landing_candidates_from("table", base)
-    deltas = [j.state.emitted("delta", delta_schema) for j in jobs.values()]
-    union = base_rows.select(*CANDIDATE_COLUMNS)
-    for d in deltas:
-        union = union.unionByName(d.select(*CANDIDATE_COLUMNS))
-    merged = merge_latest(union)
-    table = f"{root}/table"
+    for feed, stream in zip(FEEDS, (csv_stream, wrapped_stream)):
+        land_feed(spark, feed, stream, work_dir)
+    table = f"{work_dir.rstrip('/')}/table"
     publish(
-        spark, table, merged, ["serial_number", "day"], merged_schema(), mode="replace",
-        unique_by_construction=True,
+        spark, table, landing_table(spark, base, work_dir), ["serial_number", "day"], merged_schema(),
+        mode="replace", unique_by_construction=True,
     )
     return read_published(spark, table, merged_schema()).select(*MERGED_COLUMNS, "arrival_at", "source")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from diskfleet import streaming
 from diskfleet.plans import reports
-from diskfleet.streaming.jobs import _FleetCounts, FLEET_STATE, on_time
+from diskfleet.streaming.jobs import on_time
+from diskfleet.streaming.output import BatchOutput
 
 SCHEMA = (
     "date string, serial_number string, model string, capacity_bytes bigint, failure int, "
@@ -97,15 +98,45 @@ def test_fleet_counts_resume_after_stop(spark, scratch):
     ]
 
 
-def test_replayed_batch_changes_nothing(spark, scratch):
-    job = _FleetCounts(spark, f"{scratch}/job", FLEET_STATE)
-    first = batch_table(spark).where(F.col("received_at") < T(2024, 1, 2))
-    job.process(first, 0)
-    second = batch_table(spark).where(F.col("received_at") >= T(2024, 1, 2))
-    job.process(second, 1)
-    once = rows(job.state.final_state())
-    job.process(second, 1)
-    assert rows(job.state.final_state()) == once
+def test_repeated_batch_replaces_its_rows(spark, scratch):
+    output = BatchOutput(spark, f"{scratch}/out")
+    table = batch_table(spark)
+    assert output.read("rows", table.schema).count() == 0
+    for batch_id in (0, 1, 1):
+        output.write("rows", batch_id, table)
+    assert output.read("rows", table.schema).count() == 2 * table.count()
+
+
+def test_row_dated_in_the_future_closes_no_open_day(spark, scratch):
+    files = [FILES[0] + [row("2030-01-01", "Z", 1, 7, T(2024, 1, 1, 8))], FILES[1], FILES[2]]
+    write_files(spark, f"{scratch}/feed", files)
+    got = streaming.stream_vault_daily_failures(spark, stream_of(spark, f"{scratch}/feed"), f"{scratch}/job")
+    assert rows(got) == [("01-01-2024", 7, 3)]
+
+
+def test_landing_table_shows_every_micro_batch(spark, scratch):
+    def landed(day, serial, hours, at):
+        text = lambda v: (None, v)
+        return (day, text(serial), "M", 1, (0, None), (7, None), (hours, None), 0.0, 0.0, 30.0, 0.0, at)
+
+    union = "struct<member0:{}, member1:string>"
+    schema = (
+        f"date string, serial_number {union.format('bigint')}, model string, capacity_bytes bigint, "
+        f"failure {union.format('int')}, vault_id {union.format('bigint')}, s9_power_on_hours {union.format('double')}, "
+        "s5_reallocated_sectors double, s187_reported_uncorrect double, s194_temperature_celsius double, "
+        "s197_pending_sectors double, landed_at timestamp_ntz"
+    )
+    base = batch_table(spark).where("serial_number = 'C' and failure = 0")
+    seen = []
+    # The second file brings a newer version, the third a late, older one.
+    for i, (hours, hour) in enumerate([(5.0, 9), (6.0, 11), (4.0, 10)]):
+        file = spark.createDataFrame([landed("2024-01-01", "C", hours, T(2024, 1, 1, hour))], schema)
+        file.coalesce(1).write.parquet(f"{scratch}/feed/part={i}")
+        stream = streaming.file_stream(spark, f"{scratch}/feed", file.schema)
+        streaming.land_feed(spark, "wrapped", stream, f"{scratch}/job")
+        table = streaming.landing_table(spark, base, f"{scratch}/job")
+        seen.append([r["s9_power_on_hours"] for r in table.collect()])
+    assert seen == [[5.0], [6.0], [6.0]]
 
 
 def test_dedup_passes_earliest_and_alerts_fire_once(spark, feed, scratch):
