@@ -77,7 +77,7 @@ def top_vaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def power_on_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate five-number summary of hours per final-state cohort, written as CSV."""
+    """Five-number summary of hours per final-state cohort, written as CSV."""
     return _write_and_return(
         spark,
         "power_on_summary",
@@ -88,7 +88,7 @@ def power_on_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def power_on_summary_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact five-number summary of hours per final-state cohort."""
-    return reports.power_on_summary(drive_days(spark, tables_dir), exact=True)
+    return reports.power_on_summary(drive_days(spark, tables_dir))
 
 
 def power_on_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

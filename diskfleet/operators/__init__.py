@@ -10,10 +10,7 @@ from diskfleet.operators.grouping import (
 )
 from diskfleet.operators.latest import latest_arrival, latest_per_key
 from diskfleet.operators.quantiles import (
-    approx_quantiles,
-    exact_quantile,
     exact_quantiles,
-    five_number_aggs,
     null_safe_join,
     quantiles_from_counts,
     value_counts,
@@ -21,16 +18,13 @@ from diskfleet.operators.quantiles import (
 from diskfleet.operators.sizing import broadcast_if_small
 
 __all__ = [
-    "approx_quantiles",
     "broadcast_if_small",
     "calendar",
     "disk_days",
-    "exact_quantile",
     "exact_quantiles",
     "failed",
     "failure_rates",
     "fill_calendar",
-    "five_number_aggs",
     "latest_arrival",
     "latest_per_key",
     "null_safe_join",

@@ -144,7 +144,7 @@ PARITY_REPORTS = {
     "vault_daily_failures": reports.vault_daily_failures,
     "top_models": reports.top_models,
     "top_vaults": reports.top_vaults,
-    "power_on_summary_exact": lambda df: reports.power_on_summary(df, exact=True),
+    "power_on_summary_exact": reports.power_on_summary,
 }
 
 

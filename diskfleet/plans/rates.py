@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from diskfleet.functions import annualized_failure_rate, poisson_upper_tail
-from diskfleet.operators import broadcast_if_small, disk_days, failure_rates, latest_per_key, top_k
+from diskfleet.operators import broadcast_if_small, disk_days, failed, failure_rates, latest_per_key, top_k
 from diskfleet.plans.reports import LATEST_ORDER
 from diskfleet.sources.tables import with_day
 
@@ -100,49 +100,44 @@ def afr_by_vault(df: DataFrame, vaults: DataFrame) -> DataFrame:
 def failure_rollup_by_region(df: DataFrame, vaults: DataFrame) -> DataFrame:
     """Disk-days and failures at vault, datacenter, region and fleet level.
 
-    Each disk-day is expanded to its four levels and de-duplicated per
-    level, so a disk-day seen in two vaults counts once in each vault but
-    once in their datacenter, region and the total.
+    A disk-day seen in two vaults counts once in each vault but once in their
+    datacenter, region and the total. Rows are grouped once, by disk-day,
+    with the few places it was seen in; the levels are then counted.
     """
-    units = disk_days(_dated(df, "vault_id"), ["vault_id"])
     register = broadcast_if_small(
         vaults.select("vault_id", "datacenter", "region"), MAX_BROADCAST_LOOKUP
     )
-    placed = units.join(register, "vault_id", "left").select(
-        "serial_number",
-        "day",
-        "failed",
-        F.col("vault_id").cast("bigint").alias("vault_id"),
-        F.coalesce("region", F.lit("unregistered")).alias("region"),
-        F.coalesce("datacenter", F.lit("unregistered")).alias("datacenter"),
-    )
-    null_s = F.lit(None).cast("string")
-    null_v = F.lit(None).cast("bigint")
-    levels = F.array(
-        F.struct(F.lit("vault").alias("level"), F.col("region").alias("r"),
-                 F.col("datacenter").alias("d"), F.col("vault_id").alias("v")),
-        F.struct(F.lit("datacenter").alias("level"), F.col("region").alias("r"),
-                 F.col("datacenter").alias("d"), null_v.alias("v")),
-        F.struct(F.lit("region").alias("level"), F.col("region").alias("r"),
-                 null_s.alias("d"), null_v.alias("v")),
-        F.struct(F.lit("total").alias("level"), null_s.alias("r"),
-                 null_s.alias("d"), null_v.alias("v")),
+    place = F.struct(
+        F.coalesce("region", F.lit("unregistered")).alias("r"),
+        F.coalesce("datacenter", F.lit("unregistered")).alias("d"),
+        F.col("vault_id").cast("bigint").alias("v"),
     )
-    expanded = placed.select("serial_number", "day", "failed", F.explode(levels).alias("g")).select(
-        "serial_number",
-        "day",
-        "failed",
-        F.col("g.level").alias("level"),
-        F.col("g.r").alias("region"),
-        F.col("g.d").alias("datacenter"),
-        F.col("g.v").alias("vault_id"),
+    disk_days_placed = (
+        _dated(df, "vault_id")
+        .join(register, "vault_id", "left")
+        .groupBy("serial_number", "day")
+        .agg(F.collect_set(place).alias("seen"), F.collect_set(F.when(failed(), place)).alias("failed"))
     )
-    keys = ["level", "region", "datacenter", "vault_id"]
-    per_level = expanded.groupBy(*keys, "serial_number", "day").agg(
-        F.bool_or("failed").alias("failed")
-    )
-    return per_level.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("drive_days"), F.count_if("failed").alias("failures")
+
+    def levels(places: str):
+        no_text, no_id = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+
+        def of(p):
+            rows = [
+                ("vault", p["r"], p["d"], p["v"]),
+                ("datacenter", p["r"], p["d"], no_id),
+                ("region", p["r"], no_text, no_id),
+                ("total", no_text, no_text, no_id),
+            ]
+            names = ["level", "region", "datacenter", "vault_id"]
+            return F.array(*[F.struct(F.lit(r[0]).alias(names[0]), *[c.alias(n) for c, n in zip(r[1:], names[1:])]) for r in rows])
+
+        return F.array_distinct(F.flatten(F.transform(places, of)))
+
+    each = disk_days_placed.select(levels("failed").alias("_failed"), F.explode(levels("seen")).alias("_level"))
+    counted = each.select("_level.*", F.array_contains("_failed", F.col("_level")).alias("_hit"))
+    return counted.groupBy("level", "region", "datacenter", "vault_id").agg(
+        F.count(F.lit(1)).alias("drive_days"), F.count_if("_hit").alias("failures")
     )
 
 

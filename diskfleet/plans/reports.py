@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diskfleet.functions import format_day
-from diskfleet.operators import five_number_aggs, latest_per_key, top_k
+from diskfleet.operators import latest_per_key, top_k
 from diskfleet.operators.quantiles import exact_quantiles, quantiles_from_counts, value_counts
 from diskfleet.sources.tables import with_day
 
@@ -137,23 +137,14 @@ QUARTILES = [0.25, 0.5, 0.75]
 QUARTILE_NAMES = ["percentile_25", "percentile_50", "percentile_75"]
 
 
-def power_on_summary(df: DataFrame, exact: bool = False, accuracy: int = 10000) -> DataFrame:
+def power_on_summary(df: DataFrame) -> DataFrame:
     """Five-number summary of hours per final-state cohort, failed first.
 
-    ``exact=False`` uses one shared quantile sketch per cohort (rank error at
-    most count / ``accuracy``); ``exact=True`` computes discrete quantiles
-    with :func:`exact_quantiles`, which spreads each cohort's values over
-    many tasks. ``min``, ``max`` and ``count`` are always exact.
+    Values are counted per (cohort, hours) before any cohort is gathered, so
+    the healthy cohort, nearly all disks, is spread over many tasks. The
+    quartiles are exact, see :func:`exact_quantiles`.
     """
-    hours = _cohorts(df).select(
-        F.col("failure").cast("int").alias("failure"), "s9_power_on_hours"
-    )
-    if not exact:
-        return (
-            hours.groupBy("failure")
-            .agg(*five_number_aggs("s9_power_on_hours", exact=False, accuracy=accuracy))
-            .orderBy(F.col("failure").desc())
-        )
+    hours = _cohorts(df).select(F.col("failure").cast("int").alias("failure"), "s9_power_on_hours")
     summary = exact_quantiles(
         hours, ["failure"], "s9_power_on_hours", QUARTILES, QUARTILE_NAMES, with_stats=True
     )

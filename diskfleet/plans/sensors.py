@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from diskfleet.operators import failed, latest_per_key
-from diskfleet.operators.quantiles import null_safe_join, exact_quantiles
+from diskfleet.operators import broadcast_if_small, failed, latest_per_key
+from diskfleet.operators.quantiles import exact_quantiles, null_safe_join, quantiles_from_counts, value_counts
 from diskfleet.plans.rates import MAX_VALID_HOURS
 from diskfleet.sources.schema import SMART_COLUMNS
+from diskfleet.sources.sinks import shared_root
 from diskfleet.sources.tables import with_day
 
 # Bands of days before a failure, with their inclusive bounds.
@@ -28,6 +29,9 @@ SECTOR_JUMP_DAYS = 7
 # A disk-day this many standard deviations above its vault's mean is hot.
 HOT_SIGMAS = 3.0
 
+# Statistics (per model, per vault and day) are broadcast up to this many rows.
+MAX_BROADCAST_STATS = 500_000
+
 # Power-on hours a disk accrues per day of service.
 HOURS_PER_DAY = 24
 
@@ -124,10 +128,11 @@ def temperature_anomalies(df: DataFrame, sigmas: float = HOT_SIGMAS) -> DataFram
     """Disk-days hotter than their vault's mean that day by ``sigmas``
     population standard deviations.
 
-    Vault-day statistics come from an aggregate joined back on (vault, day),
-    which combines partially before the shuffle even for a crowded vault.
+    The disk-days are stored once; their vault-day statistics, far fewer rows,
+    are broadcast to them, so no crowded vault is gathered in one task.
     """
-    reps = _vault_temperatures(df)
+    shared_root(df.sparkSession)
+    reps = _vault_temperatures(df).checkpoint()
     t = F.col("s194_temperature_celsius")
     # Population variance from sums, (n * sum(t^2) - sum(t)^2) / n^2: the
     # sums combine map-side, and for whole-degree readings every term is
@@ -143,7 +148,7 @@ def temperature_anomalies(df: DataFrame, sigmas: float = HOT_SIGMAS) -> DataFram
         F.sqrt(F.greatest(variance, F.lit(0.0))).alias("vault_std"),
     )
     return (
-        reps.join(stats, ["vault_id", "day"])
+        reps.join(broadcast_if_small(stats, MAX_BROADCAST_STATS), ["vault_id", "day"])
         .where((F.col("vault_std") > 0) & (t > F.col("vault_mean") + sigmas * F.col("vault_std")))
         .select(
             "serial_number",
@@ -195,18 +200,18 @@ def smart_anomaly_scores(df: DataFrame) -> DataFrame:
     Each reading is turned into a z-score against the model's mean and
     population standard deviation over all its disk-days; the score is the
     largest absolute z-score and ``top_attribute`` names the reading that
-    gave it. Model statistics are one row per model; they are joined
-    without a hint so adaptive execution broadcasts them once their measured
-    size is known, without computing them twice.
+    gave it. The disk-days are stored once; the statistics, one row per
+    model, are broadcast to them, so no model is gathered in one task.
     """
+    shared_root(df.sparkSession)
     reps = disk_day_representatives(df, ["model", "vault_id", *SMART_COLUMNS]).where(
         F.col("model").isNotNull()
-    )
+    ).checkpoint()
     stats = reps.groupBy("model").agg(
         *[F.avg(c).alias(f"{c}__mean") for c in SMART_COLUMNS],
         *[F.stddev_pop(c).alias(f"{c}__std") for c in SMART_COLUMNS],
     )
-    joined = reps.join(stats, "model")
+    joined = reps.join(broadcast_if_small(stats, MAX_BROADCAST_STATS), "model")
     zs = []
     for c in SMART_COLUMNS:
         std = F.col(f"{c}__std")
@@ -231,8 +236,9 @@ def hours_at_failure_by_model(df: DataFrame) -> DataFrame:
     first = flagged.groupBy("serial_number").agg(
         F.min(F.struct("day", h.isNull().alias("no_hours"), h.alias("hours"), "model")).alias("f")
     ).select(F.col("f.model").alias("model"), F.col("f.hours").alias("hours"))
-    disks = first.groupBy("model").agg(F.count(F.lit(1)).alias("failed_disks"))
-    stats = exact_quantiles(first, ["model"], "hours", [0.5], ["median"], with_stats=True)
+    counts = value_counts(first, ["model"], "hours")
+    disks = counts.groupBy("model").agg(F.sum("_c").alias("failed_disks"))
+    stats = quantiles_from_counts(counts, ["model"], [0.5], ["median"], with_stats=True)
     return null_safe_join(disks, stats, ["model"], "left").select(
         "model", "failed_disks", "min", "median", "max"
     )
@@ -248,9 +254,10 @@ def approx_power_on_quantiles_by_model(df: DataFrame) -> DataFrame:
     """
     h = F.col("s9_power_on_hours")
     rows = df.where(F.col("model").isNotNull() & (h >= 0) & (h <= MAX_VALID_HOURS))
-    n = rows.groupBy("model").agg(F.count(h).alias("n"))
-    q = exact_quantiles(rows, ["model"], "s9_power_on_hours", [0.1, 0.5, 0.9], ["p10", "p50", "p90"])
-    return n.join(q, "model").select("model", "n", "p10", "p50", "p90")
+    found = exact_quantiles(
+        rows, ["model"], "s9_power_on_hours", [0.1, 0.5, 0.9], ["p10", "p50", "p90"], with_stats=True
+    )
+    return found.select("model", F.col("count").alias("n"), "p10", "p50", "p90")
 
 
 def approx_distinct_disks_by_model_day(df: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -12,10 +12,11 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 from pyspark.errors import AnalysisException
 
 from diskfleet.sources.schema import struct_type
@@ -43,14 +44,38 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/diskfleet/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def one_line(text: Column | str) -> Column:
+    """Writes line breaks as ``%0A`` and ``%0D``, so that a text stays on one
+    line of a CSV file and files can be split. Other text is unchanged, but
+    for such codes themselves, whose ``%`` becomes ``%25``."""
+    marked = F.regexp_replace(text, "%(?=0A|0D|25)", "%25")
+    return F.replace(F.replace(marked, F.lit("\n"), F.lit("%0A")), F.lit("\r"), F.lit("%0D"))
+
+
+def with_line_breaks(text: Column | str) -> Column:
+    """Undoes :func:`one_line`."""
+    text = F.col(text) if isinstance(text, str) else text
+    for code, character in (("%0A", "\n"), ("%0D", "\r"), ("%25", "%")):
+        text = F.replace(text, F.lit(code), F.lit(character))
+    return text
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """Applies ``change`` to all text columns."""
+    return df.select(*[
+        change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrites ``path`` with CSV part files that carry a header row.
 
-    Text is written as is (no trimming), so a CSV copy reads back to the
-    same values.
+    Text is not trimmed and keeps its line breaks (see :func:`one_line`), so
+    a CSV copy reads back to the same values.
     """
     (
-        df.write.mode("overwrite")
+        _texts(df, one_line).write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -78,7 +103,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(path)
+    return _texts(reader.csv(path), with_line_breaks)
 
 
 # ---------------------------------------------------------------------------

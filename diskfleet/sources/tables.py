@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from diskfleet.functions import integral_number, parse_day
 from diskfleet.sources.schema import DATA_COLUMN_NAMES, DATA_COLUMN_TYPES
-from diskfleet.sources.sinks import UNUSED_NULL_MARKER
+from diskfleet.sources.sinks import UNUSED_NULL_MARKER, with_line_breaks
 from diskfleet.sources.wrapped import unwrap_unions
 
 SUPPORTED_FORMATS = ("csv", "parquet")
@@ -47,7 +47,7 @@ def _typed_text(name: str, type_name: str):
         return F.trim(c).try_cast("timestamp_ntz")
     if type_name == "date":
         return parse_day(F.trim(c))
-    return c
+    return with_line_breaks(c)
 
 
 def _require(columns: list[str], present: list[str], where: str) -> None:
@@ -66,7 +66,7 @@ def load_drive_days(
 
     ``fmt`` is ``csv`` or ``parquet`` in any case; anything else raises.
     CSV columns are bound by header name, never by position, and extra
-    columns are dropped. Parquet union-shaped columns are unwrapped. A
+    columns are dropped; ``%0A`` and ``%0D`` in text are line breaks. Parquet union-shaped columns are unwrapped. A
     missing required column raises an error that names it.
     """
     kind = (fmt or "").strip().lower()

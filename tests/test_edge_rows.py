@@ -3,13 +3,18 @@ several files, models that differ in case, bands without a reading."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from diskfleet import jobs
 from diskfleet.__main__ import main
 from diskfleet.plans import reports, sensors
+from diskfleet.plans.models import disk_day_features
 from diskfleet.sources import csv_feed
+from diskfleet.sources.sinks import read_csv, write_csv
+from diskfleet.sources.tables import load_drive_days
 
 
 def test_header_without_optional_columns(spark):
@@ -58,3 +63,30 @@ def test_command_rejects_unknown_names(spark, tmp_path):
         with pytest.raises(SystemExit):
             main(arguments, spark)
     assert not (tmp_path / "out").exists()
+
+
+def test_csv_copy_keeps_line_breaks(spark, scratch):
+    # Texts made up for the test: breaks, percent signs and literal codes.
+    texts = ["a\nb", "a\r\nb", "50%", "%0A", "%\n", "%250D", "", None, " a "]
+    table = spark.createDataFrame([("2024-01-01", t, 0) for t in texts], "date string, serial_number string, failure int")
+    write_csv(table, f"{scratch}/csv")
+    back = [r["serial_number"] for r in read_csv(spark, f"{scratch}/csv").collect()]
+    loaded = [r["serial_number"] for r in load_drive_days(spark, f"{scratch}/csv", "csv").collect()]
+    assert sorted(back, key=repr) == sorted(loaded, key=repr) == sorted(texts, key=repr)
+
+
+def test_rows_received_later_change_no_features(spark):
+    at = dt.datetime
+    schema = (
+        "serial_number string, day date, received_at timestamp_ntz, s5 double, s187 double, s197 double"
+    )
+    first = ("A", dt.date(2024, 1, 1), at(2024, 1, 1, 5), 1.0, 0.0, 0.0)
+    late = ("A", dt.date(2024, 1, 2), at(2024, 1, 9), 90.0, 9.0, 9.0)
+    scored = ("A", dt.date(2024, 1, 3), at(2024, 1, 3, 5), 2.0, 0.0, 0.0)
+
+    def features(rows):
+        found = disk_day_features(spark.createDataFrame(rows, schema)).where("day = '2024-01-03'")
+        return [tuple(r) for r in found.collect()]
+
+    assert features([first, late, scored]) == features([first, scored])
+    assert features([first, scored])[0][6:] == (2.0, 0.0, 0.0, 1.0, 0.0, 2, 2, 0.0, 0.0)

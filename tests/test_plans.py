@@ -29,7 +29,7 @@ def test_top_vaults_is_one_scan_and_no_join(spark, sf001):
 
 
 def test_latest_row_is_partial_aggregate_not_window(spark, sf001):
-    text = plan(reports.power_on_summary(drive_days(spark, sf001)))
+    text = plan(reports.latest_disk_state(drive_days(spark, sf001)))
     assert "Window" not in text
     assert "partial_max" in text
 

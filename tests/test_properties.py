@@ -58,7 +58,7 @@ def test_vault_day_counts_bounded_by_failed_rows(spark, rows):
 @given(tables)
 def test_exact_quartiles_never_decrease(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
-    for r in reports.power_on_summary(df, exact=True).collect():
+    for r in reports.power_on_summary(df).collect():
         if r["count"]:
             assert r["min"] <= r["percentile_25"] <= r["percentile_50"] <= r["percentile_75"] <= r["max"]
     q = exact_quantiles(df, ["model"], "s9_power_on_hours", [0.1, 0.5, 0.9], ["a", "b", "c"], 2)

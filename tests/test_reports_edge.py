@@ -74,9 +74,8 @@ def test_top_vaults_lists_failed_models_only(edge):
     ]
 
 
-@pytest.mark.parametrize("exact", [True, False])
-def test_power_on_summary_uses_latest_row_per_disk(edge, exact):
-    assert rows(reports.power_on_summary(edge, exact=exact)) == [
+def test_power_on_summary_uses_latest_row_per_disk(edge):
+    assert rows(reports.power_on_summary(edge)) == [
         (1, 50.0, 200.0, 500.0, 800.0, 9000.0, 13),
         (0, 10.0, 10.0, 10.0, 124.0, 124.0, 2),
     ]
@@ -123,7 +122,7 @@ def test_no_failed_rows(spark):
     assert rows(reports.vault_daily_failures(healthy)) == []
     assert rows(reports.top_models(healthy)) == []
     assert rows(reports.top_vaults(healthy)) == []
-    assert rows(reports.power_on_summary(healthy, exact=True)) == [
+    assert rows(reports.power_on_summary(healthy)) == [
         (0, 5.0, 5.0, 5.0, 5.0, 5.0, 1)
     ]
 
