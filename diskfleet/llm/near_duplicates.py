@@ -7,6 +7,11 @@ lists are read as needed to meet every partner at least once (prefix). Lists
 first link their members to one of them; lists whose members are connected
 by then are skipped, the others are merged. Pairs that collide often enough are
 confirmed on the full sets.
+
+A set also has a short parity sketch: one bit per bucket of shingles, set when
+the bucket holds an odd number of them. Two sketches differ in no more bits than
+the sets differ in shingles, so pairs whose sketches differ too much are ruled
+out for certain while lists are merged, before they become rows.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diskfleet.llm.common import hashed_words, mix, spans_hash, stored
@@ -29,6 +34,8 @@ SIMILARITY = 0.8
 COORDINATES = 24
 MIN_MATCHES = 8
 MAX_BROADCAST_ROWS = 200_000
+#: 64-bit words of a parity sketch.
+PARITY_WORDS = 16
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -57,6 +64,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.
             full = np.flatnonzero(size)
             sums = np.zeros((2, len(size)), dtype=np.uint64)
             signature = np.zeros((len(size), COORDINATES), dtype=np.uint64)
+            parity = np.zeros(len(size) * PARITY_WORDS, dtype=np.uint64)
+            place = mix(hashes)
+            word = np.repeat(np.arange(len(size)), size) * PARITY_WORDS + (place % np.uint64(PARITY_WORDS)).astype(np.int64)
+            np.bitwise_xor.at(parity, word, np.uint64(1) << (place >> np.uint64(58)))
             if len(full):
                 at = bounds[full]
                 sums[0, full] = np.add.reduceat(mix(hashes + np.uint64(1)), at)
@@ -65,15 +76,18 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.
                     mixed = hashes * factor
                     mixed ^= mixed >> np.uint64(32)
                     signature[full, i] = np.minimum.reduceat(mixed * factor, at)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(signature.view(np.int64).ravel()), COORDINATES)
+            lists = [
+                pa.FixedSizeListArray.from_arrays(pa.array(values.view(np.int64).ravel()), width).cast(pa.list_(pa.int64()))
+                for values, width in ((signature, COORDINATES), (parity, PARITY_WORDS))
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(first, len(size)),
                     pa.array(size.astype(np.int64)),
                     *[pa.array(s.view(np.int64)) for s in sums],
-                    lists.cast(pa.list_(pa.int64())),
+                    *lists,
                 ],
-                ["doc", "n_shingles", "sum1", "sum2", "signature"],
+                ["doc", "n_shingles", "sum1", "sum2", "signature", "parity"],
             )
 
 
@@ -84,10 +98,25 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], ["doc", "shingles"])
 
 
-def _colliding(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+def _may_be_similar(one: str, other: str, similarity: float) -> Column:
+    """False only for sets that sizes or parity sketches prove to be unlike.
+    The columns are ``_n`` and ``_parity`` followed by ``one`` or ``other``."""
+    n, m = F.col(f"_n{one}"), F.col(f"_n{other}")
+    differing = sum(F.bit_count(F.col(f"_parity{one}")[i].bitwiseXOR(F.col(f"_parity{other}")[i])) for i in range(PARITY_WORDS))
+    # Sets of this similarity differ in at most this part of their shingles.
+    most = (1 - similarity) / (1 + similarity)
+    return (F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9) & (differing <= most * (n + m) + 1e-6)
+
+
+def _colliding(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose signatures agree on enough coordinates."""
-    one, other = (signed.select(F.col("doc").alias(name), F.col("signature").alias(f"_{name}")) for name in "ab")
-    both = pairs.join(one, "a").join(other, "b")
+    one, other = (
+        signed.select(
+            F.col("doc").alias(x), F.col("signature").alias(f"_{x}"), F.col("n_shingles").alias(f"_n{x}"), F.col("parity").alias(f"_parity{x}")
+        )
+        for x in "ab"
+    )
+    both = pairs.join(one, "a").join(other, "b").where(_may_be_similar("a", "b", similarity))
     return both.where(F.size(F.array_intersect("_a", "_b")) >= MIN_MATCHES).select("a", "b")
 
 
@@ -115,13 +144,13 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, shingle: int, similarity: floa
 
 
 def _candidate_postings(signed: DataFrame) -> DataFrame:
-    """Prefix of every document's shared lists, rarest first: ``token``, ``doc``, ``n_shingles``."""
-    tokens = signed.select("doc", "n_shingles", F.explode("signature").alias("token"))
+    """Prefix of every document's shared lists, rarest first: ``token``, ``doc``."""
+    tokens = signed.select("doc", F.explode("signature").alias("token"))
     lists = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = tokens.join(lists, "token").groupBy("doc", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("lists"))
+    shared = tokens.join(lists, "token").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("lists"))
     shared = shared.where(F.size("lists") >= MIN_MATCHES)
     prefix = F.slice("lists", F.lit(1), F.size("lists") - (MIN_MATCHES - 1))
-    return shared.select("doc", "n_shingles", F.explode(prefix).alias("_list")).select("_list.token", "doc", "n_shingles")
+    return shared.select("doc", F.explode(prefix).alias("_list")).select("_list.token", "doc")
 
 
 def near_duplicate_groups(
@@ -138,41 +167,45 @@ def near_duplicate_groups(
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = stored(
         rows.mapInArrow(
-            lambda batches: _signatures(batches, shingle), "doc long, n_shingles long, sum1 long, sum2 long, signature array<long>"
+            lambda batches: _signatures(batches, shingle), "doc long, n_shingles long, sum1 long, sum2 long, signature array<long>, parity array<long>",
         ),
         "signatures",
     )
     # Equal sets count once, however many copies there are.
     same = ["n_shingles", "sum1", "sum2"]
     firsts = signed.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc").alias("first"), F.min_by("signature", "doc").alias("signature")
+        F.min("doc").alias("first"), F.min_by(F.struct("signature", "parity"), "doc").alias("_of_first")
     )
-    firsts = stored(firsts, "different_sets")
-    signed_firsts = firsts.select(F.col("first").alias("doc"), "n_shingles", "signature")
+    firsts = stored(firsts.select(*same, "first", "_of_first.*"), "different_sets")
+    signed_firsts = firsts.select(F.col("first").alias("doc"), "n_shingles", "signature", "parity")
     postings = stored(_candidate_postings(signed_firsts), "postings")
 
     # One link per document: to the first member that most of its lists share.
     heads = postings.groupBy("token").agg(F.min("doc").alias("head"))
     votes = postings.join(heads, "token").where("doc != head").groupBy("doc", "head").count()
     stars = votes.groupBy(F.col("doc").alias("a")).agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b"))
-    links = stored(_confirmed(_colliding(stars, signed_firsts), rows, shingle, similarity), "links")
+    links = stored(_confirmed(_colliding(stars, signed_firsts, similarity), rows, shingle, similarity), "links")
     joined = connected_components(links)
 
     # Lists that are connected by now are skipped; in the others, all pairs
     # across groups are compared, but for those within the largest group.
     group = F.coalesce("root", "doc")
-    grouped = postings.join(joined, F.col("doc") == F.col("node"), "left").select("token", "doc", "n_shingles", group.alias("group"))
+    grouped = postings.join(joined, F.col("doc") == F.col("node"), "left").select("token", "doc", group.alias("group"))
     open_lists = grouped.groupBy("token", "group").count().groupBy("token").agg(
         F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups")
     )
-    members = stored(grouped.join(open_lists.where("groups > 1"), "token"), "open_lists")
-    some = members.where("group != main").select("token", F.col("doc").alias("a"), F.col("group").alias("_ga"), F.col("n_shingles").alias("_na"))
-    every = members.select("token", F.col("doc").alias("b"), F.col("group").alias("_gb"), F.col("n_shingles").alias("_nb"), "main")
-    across = some.join(every, "token").where(
-        "_ga != _gb and (_gb = main or a < b)"
-    ).where(F.least("_na", "_nb") >= similarity * F.greatest("_na", "_nb") - 1e-9)
+    members = grouped.join(open_lists.where("groups > 1"), "token").join(signed_firsts.drop("signature"), "doc")
+    members = stored(members, "open_lists")
+    some, every = (
+        members.select(
+            "token", F.col("doc").alias(x), F.col("group").alias(f"_g{x}"), F.col("n_shingles").alias(f"_n{x}"), F.col("parity").alias(f"_parity{x}"), "main"
+        )
+        for x in "ab"
+    )
+    across = some.where("_ga != main").drop("main").join(every, "token").where("_ga != _gb and (_gb = main or a < b)")
+    across = across.where(_may_be_similar("a", "b", similarity))
     pairs = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.unionByName(_confirmed(_colliding(pairs, signed_firsts), rows, shingle, similarity))
+    links = links.unionByName(_confirmed(_colliding(pairs, signed_firsts, similarity), rows, shingle, similarity))
     joined = connected_components(links)
 
     roots = firsts.join(joined, F.col("first") == F.col("node"), "left").select(
