@@ -10,6 +10,7 @@ among those of the same length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -38,30 +39,38 @@ MARKS = b".,;:!?#*$%&|<>()"
 class WordTokens(dict):
     """Token ids (32-bit little-endian) of a word. The tokenizer ignores case
     and joins no tokens across white space or between letters and marks, so
-    each different core of a word is encoded once."""
+    each different core of a word is encoded once. Only its own tokens, such as
+    the end of a text, hold marks and depend on case: words with them stay whole."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
+        own = [re.escape(token.content.lower().encode()) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.has_own = re.compile(b"|".join(own) or b"(?!)").search
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
         lower = word.lower()
         core = lower.rstrip(MARKS)
-        if core != lower and core[-1:].isalpha():
+        if self.has_own(lower):
+            ids = self._encoded(word)
+        elif core != lower and core[-1:].isalpha():
             ids = self[core] + self[lower[len(core) :]]
         elif lower != word:
             ids = self[lower]
         elif word.isalpha():  # plain letters need no normalising and splitting
             ids = array("I", [token.id for token in self.merge(word.decode())]).tobytes()
         else:
-            ids = array("I", self.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            ids = self._encoded(word)
         self[word] = ids
         return ids
 
+    def _encoded(self, word: bytes) -> bytes:
+        return array("I", self.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
 
 def token_pieces(documents: DataFrame, tokenizer: str, key: str, text: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of every document: key, ``piece``, ``start``, ``length`` and the

@@ -57,6 +57,9 @@ def test_packing_round_trip(spark, tokenizer, monkeypatch):
 
     monkeypatch.setattr(packing, "BUCKET_ROWS", 40)
     rows = samples.documents(120)
+    # Made-up texts that hold the tokenizer's own tokens, or nearly.
+    marked = ["one <|endoftext|> two", "River<|endoftext|>Stone. <|startoftext|>", "<|ENDOFTEXT|> <|EndOfText|>1 end<| |>", "(<|endoftext|>)."]
+    rows += [(9000 + i, text, None, None, 0) for i, text in enumerate(marked)]
     placed = packing.pack_documents(samples.frame(spark, rows), tokenizer, capacity=256).collect()
     whole = Tokenizer.from_file(tokenizer)
     pieces, sequences = {(r.doc_id, r.piece): r for r in placed}, defaultdict(list)
