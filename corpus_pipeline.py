@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diskfleet.llm.common import stored
 from diskfleet.llm.mixing import mix_sources
 from diskfleet.llm.near_duplicates import near_duplicate_groups
 from diskfleet.llm.packing import pack_documents
@@ -23,7 +24,7 @@ from diskfleet.operators.sizing import broadcast_if_small
 from diskfleet.sources.sinks import new_run_folder
 from diskfleet.sources.tables import read_table
 
-#: Most (document, number) rows that are broadcast to the texts.
+#: Most rows of numbers that are broadcast to the texts.
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -32,22 +33,48 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return judge_quality(docs).where("kept").select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, a number of its own for every row, as ids may be missing
+    or repeated. Stored, so that every later read finds the same numbers."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of every group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(others, MAX_BROADCAST_ROWS), "doc_id", "left_anti")
+    """Keeps the first document of every group of near duplicates, by id.
+
+    Of rows with the same id one is kept. Documents without an id are compared
+    like all others and come last in their group.
+    """
+    rows = numbered(docs)
+    places = stored(rows.select("_row", "doc_id", F.xxhash64(*docs.columns).alias("_hash")), "places")
+    repeated = places.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min(F.struct("_hash", "_row")).alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    repeated = broadcast_if_small(repeated.where("_rows > 1").select("doc_id", "_first"), MAX_BROADCAST_ROWS)
+    again = stored(places.join(repeated, "doc_id").where("_row != _first._row").select("_row"), "repeated")
+    single = rows.join(broadcast_if_small(again, MAX_BROADCAST_ROWS), "_row", "left_anti")
+
+    groups = stored(near_duplicate_groups(single, key="_row").select("_row", "component_id"), "groups")
+    shared = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = groups.join(broadcast_if_small(shared, MAX_BROADCAST_ROWS), "component_id").join(places, "_row")
+    members = stored(members.withColumn("_order", F.struct(F.isnull("doc_id"), "doc_id", "_hash", "_row")), "members")
+    firsts = members.groupBy("component_id").agg(F.min("_order").alias("_first"))
+    others = members.join(broadcast_if_small(firsts, MAX_BROADCAST_ROWS), "component_id").where("_row != _first._row")
+    others = stored(others.select("_row").unionByName(again), "others")
+    return rows.join(broadcast_if_small(others, MAX_BROADCAST_ROWS), "_row", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data and the terms that disclose it by marks."""
-    return remove_private_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    clean = remove_private_data(numbered(docs), key="_row").select(*docs.columns)
+    return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def repeat_to_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources meet their weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(broadcast_if_small(copies, MAX_BROADCAST_ROWS), "doc_id")
+    rows = numbered(docs)
+    copies = mix_sources(rows, carried=("_row",)).where("copies > 0").select("_row", "copies")
+    repeated = rows.join(broadcast_if_small(stored(copies, "copies"), MAX_BROADCAST_ROWS), "_row")
     each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
     return repeated.withColumn("_copy", each).select(*docs.columns)
 

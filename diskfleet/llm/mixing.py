@@ -11,7 +11,7 @@ copies such that rounding errors cancel within each source.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -96,16 +96,16 @@ def solve_tilts(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select(*targets.columns, "tilt")
 
 
-def _round_copies(group: pd.DataFrame) -> pd.DataFrame:
+def _round_copies(group: pa.Table) -> pa.Table:
     """Whole copies, large documents first, each making up for the errors before."""
-    group = group.sort_values(["size", "_key"], ascending=[False, True], kind="stable")
+    group = group.sort_by([("size", "descending"), ("_key", "ascending"), ("_hash", "ascending")])
     copies, owed = np.zeros(len(group), dtype=np.int64), 0.0
-    for i, (size, rate) in enumerate(zip(group["size"].tolist(), group["_rate"].tolist())):
+    for i, (size, rate) in enumerate(zip(group["size"].to_pylist(), group["_rate"].to_pylist())):
         owed += rate * size
         if size:
             copies[i] = min(MAX_COPIES, max(0, round(owed / size)))
             owed -= copies[i] * size
-    return group.assign(copies=copies)
+    return group.append_column("copies", pa.array(copies))
 
 
 def mix_sources(
@@ -115,15 +115,20 @@ def mix_sources(
     source: str = "source",
     weights: tuple[float, ...] = WEIGHTS,
     total_share: float = TOTAL_SHARE,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Number of copies of every document: key, ``source``, ``size`` (words),
-    ``source_size``, ``target`` (of its source) and ``copies``.
+    ``source_size``, ``target`` (of its source), ``copies`` and the columns
+    named in ``carried``.
 
-    Null texts have size 0 and no copies; a null source is a source. Reruns
-    give the same copies.
+    Null texts have size 0 and no copies; a null source is a source. Every row
+    counts for itself, also where keys are null or repeated. Reruns give the
+    same copies.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(f"[^{SPACE_CLASS[1:-1]}]++")), F.lit(0)).cast("long")
-    sized = documents.select(F.col(key).alias("_key"), F.col(source).alias("source"), size.alias("size"))
+    sized = documents.select(
+        F.col(key).alias("_key"), F.col(source).alias("source"), size.alias("size"), F.xxhash64(text).alias("_hash"), *carried
+    )
     sized = stored(sized, "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     targets = source_targets(sources, weights, total_share)
@@ -133,9 +138,13 @@ def mix_sources(
     tilts = broadcast_if_small(tilts.withColumnRenamed("source", "_of"), MAX_BROADCAST_SOURCES)
     rated = sized.join(tilts, F.col("source").eqNullSafe(F.col("_of")))
     rate = F.when(F.col("_full"), F.lit(float(MAX_COPIES))).otherwise(_rate(F.col("tilt"), F.col("size"), F.col("_mean")))
-    bucket = F.pmod(F.xxhash64("_key"), F.ceil(F.col("_rows") / BUCKET_ROWS))
-    rated = rated.select("_key", "source", "size", "source_size", "target", rate.alias("_rate"), bucket.alias("_bucket"))
-    rounded = rated.groupBy("source", "_bucket").applyInPandas(
+    # Rows without a key are dealt by their text.
+    dealt = F.when(F.col("_key").isNull(), F.xxhash64("_hash")).otherwise(F.xxhash64("_key"))
+    bucket = F.pmod(dealt, F.ceil(F.col("_rows") / BUCKET_ROWS))
+    rated = rated.select(
+        "_key", "source", "size", "source_size", "target", "_hash", *carried, rate.alias("_rate"), bucket.alias("_bucket")
+    )
+    rounded = rated.groupBy("source", "_bucket").applyInArrow(
         _round_copies, StructType([*rated.schema.fields, StructField("copies", LongType())])
     )
-    return rounded.select(F.col("_key").alias(key), "source", "size", "source_size", "target", "copies")
+    return rounded.select(F.col("_key").alias(key), "source", "size", "source_size", "target", "copies", *carried)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 import samples
 
+from diskfleet.llm import mixing
+
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 
@@ -28,3 +31,26 @@ def test_stages(spark, tmp_path):
     assert {r.doc_id for r in mixed} <= {r.doc_id for r in clean}
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in packed if r.piece == 0) == sorted(r.doc_id for r in mixed)
+
+
+def test_missing_and_repeated_ids(spark, tmp_path):
+    """A table loaded twice, with some ids missing, gives what one copy gives."""
+    rows = [r for r in samples.documents(150) if r[1] and len(r[1]) > 200]
+    once = [(None if i % 5 == 0 else r[0], *r[1:]) for i, r in enumerate(rows)]
+    single = corpus_pipeline.keep_one_of_each_group(spark, samples.frame(spark, once * 2), str(tmp_path)).collect()
+    expected = corpus_pipeline.keep_one_of_each_group(spark, samples.frame(spark, once), str(tmp_path)).collect()
+    assert sorted(map(str, single)) == sorted(map(str, expected))
+    assert {r.text for r in single} == {r[1] for r in rows} and None in {r.doc_id for r in single}
+
+
+def test_mix_counts_every_row(spark, tmp_path):
+    rows = [r for r in samples.documents(150)[len(samples.ODD_TEXTS):] if len(r[1]) > 200]
+    rows = [(None if i % 5 == 0 else r[0], *r[1:]) for i, r in enumerate(rows)] * 3
+    mixed = corpus_pipeline.repeat_to_mix(spark, samples.frame(spark, rows), str(tmp_path)).collect()
+    expected: Counter = Counter()
+    for r in mixing.mix_sources(samples.frame(spark, rows), carried=("text",)).collect():
+        expected[r.doc_id, r.text] += r.copies
+    assert Counter((r.doc_id, r.text) for r in mixed) == +expected
+    assert None in {r.doc_id for r in mixed}
+    words = sum(len(r[1].split()) for r in rows)
+    assert abs(sum(len(r.text.split()) for r in mixed) - mixing.TOTAL_SHARE * words) < 0.01 * words
