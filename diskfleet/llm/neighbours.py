@@ -44,18 +44,20 @@ def usable(vectors: DataFrame, vector: str) -> Column:
 
 
 def _within_groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """For rows of (ids, vectors, worst scores): each member's best others in
-    the row, where they beat what it has."""
+    """For rows of (ids, directions, lengths, worst scores): each member's best
+    others in the row, where they beat what it has. A member's own length does
+    not change their order, so scores leave it out."""
     for batch in batches:
-        ids, vectors, worst = (batch.column(i) for i in range(3))
+        ids, vectors, lengths, worst = (batch.column(i) for i in range(4))
         bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
         all_ids, all_worst = ids.flatten().to_numpy(), worst.flatten().to_numpy(zero_copy_only=False)
+        all_lengths = lengths.flatten().to_numpy(zero_copy_only=False)
         matrix = _matrix(vectors.flatten(), np.float16).astype(np.float32) if len(all_ids) else None
         nodes, others, found = [], [], []
         for a, b in zip(bounds, bounds[1:]):
             if b - a < 2:
                 continue
-            scores = matrix[a:b] @ matrix[a:b].T
+            scores = matrix[a:b] @ matrix[a:b].T * all_lengths[a:b]
             scores[all_ids[a:b, None] == all_ids[None, a:b]] = -np.inf
             k = min(most, b - a - 1)
             top = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k < b - a else np.argsort(-scores, axis=1)[:, :k]
@@ -82,14 +84,15 @@ def _top(edges: DataFrame, by: str, order: list[Column], most: int) -> DataFrame
 
 def _joined_locally(members: DataFrame, nodes: DataFrame, group: str, most: int) -> DataFrame:
     """Compares all ``node``s that share a ``group`` with each other."""
-    small = broadcast_if_small(nodes.select(F.col("id").alias("node"), "short"), MAX_BROADCAST_ROWS)
-    rows = members.join(small, "node").groupBy(group).agg(F.collect_list(F.struct("node", "short", "worst")).alias("m"))
-    return rows.select("m.node", "m.short", "m.worst").mapInArrow(lambda b: _within_groups(b, most), _EDGES)
+    small = broadcast_if_small(nodes.select(F.col("id").alias("node"), "short", "length"), MAX_BROADCAST_ROWS)
+    rows = members.join(small, "node").groupBy(group).agg(F.collect_list(F.struct("node", "short", "length", "worst")).alias("m"))
+    return rows.select("m.node", "m.short", "m.length", "m.worst").mapInArrow(lambda b: _within_groups(b, most), _EDGES)
 
 
 def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
     """Edges (``node``, ``other``, ``score``) to about the ``degree`` nearest
-    nodes of every node. ``nodes`` has ``id``, ``vector`` and ``short``."""
+    nodes of every node. ``nodes`` has ``id``, ``vector``, and its
+    direction and length as ``short`` and ``length``."""
     count = nodes.count()
     pivots = min(MAX_PIVOTS, max(1, 2 * count // BLOCK))
     edges = None
@@ -174,12 +177,16 @@ def nearest_neighbours(
         for batch in batches:
             if len(batch):
                 matrix = batch.column(1).flatten().to_numpy().astype(np.float32).reshape(len(batch), -1)
-                unit = matrix / np.linalg.norm(matrix, axis=1).max()
-                columns = [[row.tobytes() for row in m] for m in (matrix, unit.astype(np.float16))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, columns)], ["id", "asks", "vector", "short"])
-
-    rows = stored(sized.mapInArrow(packed, "id long, asks boolean, vector binary, short binary"), "vectors")
-    nodes = stored(rows.groupBy("vector").agg(F.min("id").alias("id"), F.first("short").alias("short")), "nodes")
+                # Half precision holds directions well, whatever the lengths.
+                length = np.linalg.norm(matrix.astype(np.float64), axis=1)
+                unit = (matrix / np.maximum(length, np.finfo(np.float64).tiny)[:, None]).astype(np.float16)
+                columns = [pa.array([row.tobytes() for row in m]) for m in (matrix, unit)]
+                columns.append(pa.array(length.astype(np.float32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["id", "asks", "vector", "short", "length"])
+
+    rows = stored(sized.mapInArrow(packed, "id long, asks boolean, vector binary, short binary, length float"), "vectors")
+    firsts = [F.first(c).alias(c) for c in ("short", "length")]
+    nodes = stored(rows.groupBy("vector").agg(F.min("id").alias("id"), *firsts), "nodes")
     graph = build_graph(nodes, rounds=rounds)
     named = nodes.select(F.col("vector").alias("_v"), F.col("id").alias("node"))
     member = rows.join(named, F.col("vector") == F.col("_v")).select("id", "asks", "node")

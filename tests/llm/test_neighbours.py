@@ -36,3 +36,26 @@ def test_few_vectors(spark):
     assert [tuple(r) for r in neighbours.nearest_neighbours(df, F.lit(True)).orderBy("query_id").collect()] == [(0, 1, 1, 0.5), (1, 1, 0, 0.5)]
     assert neighbours.nearest_neighbours(df.limit(1), F.lit(True)).count() == 0
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_recall_with_unequal_lengths(spark):
+    """Each part of the table holds one vector far longer than its others."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 24))
+    vectors = centres[rng.integers(0, 40, 4000)] + 0.5 * rng.normal(size=(4000, 24))
+    vectors *= rng.uniform(0.8, 1.25, size=(4000, 1))
+    for part in range(8):
+        vectors[part * 500] *= 10.0 ** (part % 4)
+    vectors = vectors.astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "vec_id long, embedding array<float>")
+    found: dict = {}
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 7, k=10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    exact, hits = vectors.astype(np.float64), 0
+    for query, got in found.items():
+        scores = exact @ exact[query]
+        scores[query] = -np.inf
+        hits += len(got & set(np.argsort(-scores)[:10].tolist()))
+    assert len(found) == 200
+    assert hits >= 0.9 * 10 * len(found), hits
