@@ -10,6 +10,7 @@ only; corpus counts are aggregated before each shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,8 @@ MIN_CONTEXTS = 3
 MAX_DISCLOSURE = 0.8
 #: Most rows (terms, or documents to change) that are broadcast.
 MAX_BROADCAST_ROWS = 200_000
+#: Texts are cut into parts of two to this many characters.
+PART_BITS = 10
 
 _TERM = r"(?<=[^\p{L}\p{N}])\p{L}{3,}+(?=[^\p{L}\p{N}])"
 _SPANS = "array<struct<first:int,rank:int,kind:string,last:int,value:string>>"
@@ -59,18 +62,13 @@ def _valid_span(kind: str, span: Column) -> Column:
     return _valid(kind, span["value"])
 
 
-def _marked(kind: str, piece: Column, value: Column) -> Column:
-    """A piece of text and, after it, the mark of a valid match or the match as it is."""
-    return F.concat(piece, F.when(_valid(kind, value), F.lit(f"<{kind.upper()}>")).otherwise(F.coalesce(value, F.lit(""))))
-
-
 def _matches(kind: str, text: Column) -> Column:
     found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
     return F.when(F.contains(text, F.lit(_SIGNS[kind])), found) if kind in _SIGNS else found
 
 
-def _placed(text: Column, found: str, pattern: Column, kind: str, rank: int) -> Column:
-    """Spans of the matches in column ``found``: places follow from the
+def _placed(text: Column, found: Column | str, pattern: Column, kind: str, rank: int) -> Column:
+    """Spans of the matches ``found``: places follow from the
     lengths of the pieces between them, which are what splitting leaves."""
     pieces = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     pairs = F.zip_with(pieces, found, lambda piece, value: F.struct(F.length(piece).alias("gap"), value.alias("value")))
@@ -173,6 +171,80 @@ def find_private_data(documents: DataFrame, key: str = "doc_id", text: str = "te
     )
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _spans_in(text: Column) -> Column:
+    """Valid spans of all patterns in a text, by start."""
+
+    def of_kind(rank: int, kind: str) -> Column:
+        placed = _bound(_matches(kind, text), lambda found: _placed(text, found, F.lit(PATTERNS[kind]), kind, rank))
+        return F.filter(placed, partial(_valid_span, kind))
+
+    return F.sort_array(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(PATTERNS)]))
+
+
+def _replaced(text: Column, spans: Column) -> Column:
+    """The text with marks for spans, which are sorted. Spans that overlap are
+    replaced as one, by the mark of the longest."""
+    kind = "array<struct<start:int,first:int,mark:string>>"
+
+    def closed(state: Column) -> Column:
+        piece = F.struct(state["start"].alias("start"), state["first"].alias("first"), state["mark"].alias("mark"))
+        return F.array_append(state["done"], piece).cast(kind)
+
+    def merge(state: Column, span: Column) -> Column:
+        overlaps = span["first"] < state["last"]
+        size = span["last"] - span["first"]
+        return F.struct(
+            F.when(overlaps, state["start"]).otherwise(state["last"]).alias("start"),
+            F.when(overlaps, state["first"]).otherwise(span["first"]).alias("first"),
+            F.greatest(state["last"], span["last"]).alias("last"),
+            F.when(overlaps & (size <= state["longest"]), state["mark"])
+            .otherwise(F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
+            .alias("mark"),
+            F.when(overlaps, F.greatest(state["longest"], size)).otherwise(size).alias("longest"),
+            F.when(overlaps, state["done"]).otherwise(closed(state)).alias("done"),
+        )
+
+    def written(parts: Column, state: Column) -> Column:
+        # Pieces are cut from short parts, as finding a place in a long text takes long.
+        def between(first: Column, last: Column) -> Column:
+            part = F.shiftright(first, PART_BITS)
+            near = F.slice(parts, part + 1, F.shiftright(last, PART_BITS) - part + 1)
+            return F.substring(F.array_join(near, ""), first % (1 << PART_BITS) + 1, last - first)
+
+        pieces = F.transform(closed(state), lambda p: F.concat(between(p["start"], p["first"]), p["mark"]))
+        return F.concat(F.array_join(pieces, ""), between(state["last"], F.length(text)))
+
+    zero = F.lit(0)
+    start = F.struct(
+        zero.alias("start"), zero.alias("first"), zero.alias("last"), F.lit("").alias("mark"), zero.alias("longest"), F.array().cast(kind).alias("done")
+    )
+    parts = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{1 << PART_BITS}}}"), F.lit(0))
+    return _bound(parts, lambda p: F.aggregate(spans, start, merge, lambda state: written(p, state)))
+
+
+def _cleared(text: Column) -> Column:
+    """Replaces patterns until none is left: what stands beside a replaced
+    span may be valid only without it."""
+
+    def again(state: Column, _: Column) -> Column:
+        once = _bound(
+            _spans_in(state["text"]),
+            lambda spans: F.when(F.size(spans) > 0, F.struct(_replaced(state["text"], spans).alias("text"), F.lit(True).alias("open"))).otherwise(
+                F.struct(state["text"].alias("text"), F.lit(False).alias("open"))
+            ),
+        )
+        return F.when(state["open"], once).otherwise(state)
+
+    # The shortest match has five characters, so there are no more steps.
+    steps = F.sequence(F.lit(0), (F.length(text) / 5).cast("int"))
+    return F.aggregate(steps, F.struct(text.alias("text"), F.lit(True).alias("open")), again, lambda state: state["text"])
+
+
 def remove_private_data(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The same documents with personal data replaced by ``<EMAIL>``,
     ``<CARD>``, ``<IP>`` and ``<PHONE>`` and disclosing terms by ``<TERM>``.
@@ -183,16 +255,16 @@ def remove_private_data(documents: DataFrame, key: str = "doc_id", text: str = "
     terms = stored(disclosing_terms(found, key, "_body"), "disclosing_terms").select(
         F.col(key).alias("_key"), _term_pattern(F.col("terms")).alias("_pattern")
     )
-    out = documents.withColumn("_clean", F.col(text))
-    for kind in ("email", "card", "ip", "phone"):
-        out = out.withColumn("_found", _matches(kind, F.col("_clean")))
-        joined = F.array_join(F.zip_with(F.split("_clean", PATTERNS[kind], -1), "_found", partial(_marked, kind)), "")
-        out = out.withColumn("_clean", F.when(F.size("_found") > 0, joined).otherwise(F.col("_clean")))
-    joined = out.join(broadcast_if_small(terms, MAX_BROADCAST_ROWS), F.col(key) == F.col("_key"), "left")
-    clean = F.when(F.col("_pattern").isNull(), F.col("_clean")).otherwise(
-        F.regexp_replace("_clean", F.col("_pattern"), F.lit("<TERM>"))
+    joined = documents.join(broadcast_if_small(terms, MAX_BROADCAST_ROWS), F.col(key) == F.col("_key"), "left")
+    body = F.coalesce(F.col(text), F.lit(""))
+    named = _bound(
+        F.regexp_extract_all(body, F.col("_pattern"), F.lit(0)), lambda m: _placed(body, m, F.col("_pattern"), "term", len(PATTERNS))
     )
-    return joined.select(*[clean.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
+    named = F.when(F.col("_pattern").isNotNull(), named).otherwise(F.array().cast(_SPANS))
+    out = joined.withColumn("_spans", F.sort_array(F.concat(_spans_in(body), named)))
+    out = out.withColumn("_clean", F.when(F.size("_spans") > 0, _replaced(body, F.col("_spans"))))
+    clean = F.when(F.col("_clean").isNull(), F.col(text)).otherwise(_cleared(F.col("_clean")))
+    return out.select(*[clean.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
 
 
 def listed(spans: Column) -> Column:

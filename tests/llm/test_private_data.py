@@ -88,3 +88,16 @@ def test_removal_leaves_nothing(spark):
     assert clean.columns == samples.frame(spark, rows).columns
     texts = {r.doc_id: r.text for r in clean.collect()}
     assert texts.pop(0) is None and all(by_hand(t) == "" for t in texts.values())
+
+
+def test_overlapping_kinds_go_whole(spark):
+    texts = {
+        "call +33.1.42.68.53.00 now": "call <PHONE> now",
+        "\U0001f600" * 3000 + " +33.1.42.68.53.00, a@b.c": "\U0001f600" * 3000 + " <PHONE>, <EMAIL>",
+        # A card number only once the address beside it is gone.
+        "4539148803436467 10.0.0.1": "<CARD> <IP>",
+        "nothing here": "nothing here",
+    }
+    rows = [(i, t, "en", "s", 0) for i, t in enumerate(texts)]
+    clean = private_data.remove_private_data(samples.frame(spark, rows)).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == list(texts.values())
