@@ -3,12 +3,14 @@ production settings. Each function takes a session and the folder."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diskfleet.llm import (
+    embedding_duplicates,
     language_id,
     licenses,
     mixing,
@@ -19,7 +21,9 @@ from diskfleet.llm import (
     private_data,
     quality_rules,
     url_rules,
+    vector_codes,
 )
+from diskfleet.llm.common import stored
 from diskfleet.sources.tables import read_table
 
 
@@ -94,3 +98,21 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = near_duplicates.near_duplicate_groups(documents, shingle=2)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near duplicates of every vector; the first of each group is kept."""
+    found = embedding_duplicates.linked_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes and errors of all vectors, the errors of each label added up, and
+    a digest of the codebooks."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(vectors, carried=("label",))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = stored(coded, "codes")
+    labels = stored(coded.groupBy(F.col("label").alias("_of")).agg(F.sum("error").alias("label_error")), "labels")
+    joined = coded.join(labels, F.col("label").eqNullSafe(F.col("_of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
