@@ -118,7 +118,8 @@ def row_proofs(rows: DataFrame, key: str, group: str, digest: str, fanout: int =
     """
     added = ("subroot", "root", "path")
     row = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in added]).alias("_row")
-    bare = rows.select(row, F.col(group).alias("_group"), F.col(key).alias("_key"), F.col(digest).alias("_digest"))
+    # Stored, as sorting reads its input twice.
+    bare = stored(rows.select(row, F.col(group).alias("_group"), F.col(key).alias("_key"), F.col(digest).alias("_digest")), "digests")
     leaves = _placed(bare, "_group", F.col("_key").asc_nulls_first(), F.col("_digest")).drop("_group", "_key")
     levels = _levels(leaves, fanout)
 
