@@ -17,6 +17,7 @@ from diskfleet.plans import (
     landing,
     lifecycle,
     models,
+    nightly,
     pipeline,
     quality,
     rates,
@@ -460,6 +461,21 @@ def ingest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _nightly(job, name: str, spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = (drive_days(spark, tables_dir), _lines(spark, tables_dir), _wrapped(spark, tables_dir))
+    return job(spark, *inputs, new_run_folder(spark, name))
+
+
+def nightly_landing_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both feeds merged night by night; what each night did to each day."""
+    return _nightly(nightly.nightly_landing_merge, "nightly_landing_merge", spark, tables_dir)
+
+
+def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feeds merged and the reports published with them; old and new entries."""
+    return _nightly(nightly.nightly_report_refresh, "nightly_report_refresh", spark, tables_dir)
+
+
 def landing_overlap_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Differences between the table and the disk-days the wrapped feed resends."""
     return landing.landing_overlap_diff(drive_days(spark, tables_dir), _wrapped(spark, tables_dir))

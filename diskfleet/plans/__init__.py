@@ -11,8 +11,13 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference statement for job ``name``."""
-    return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text()
+    """The reference statement for job ``name``. A name in braces stands for
+    the text of that file in ``sql/shared``."""
+    folder = resources.files(__name__).joinpath("sql")
+    text = folder.joinpath(f"{name}.sql").read_text()
+    for part in folder.joinpath("shared").iterdir():
+        text = text.replace(f"{{{part.name[:-4]}}}", part.read_text().rstrip())
+    return text
 
 
 def reference_sql_names() -> list[str]:

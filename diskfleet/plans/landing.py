@@ -3,7 +3,7 @@ drive-day table, and compare what the feeds resend."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diskfleet.functions import parse_day
@@ -77,18 +77,30 @@ def landing_candidates(
     return table.unionByName(csv_part).unionByName(wrapped_part)
 
 
-def merge_latest(candidates: DataFrame) -> DataFrame:
-    """One row per (serial_number, day): latest arrival, then source
-    priority; rows still tied are copies."""
+def arrival_order() -> list[str | Column]:
+    """What decides between candidates of one disk-day: latest arrival, then
+    source priority."""
     prio = (
         F.when(F.col("source") == "csv", _priority("csv"))
         .when(F.col("source") == "wrapped", _priority("wrapped"))
         .otherwise(_priority("table"))
     )
-    valid = candidates.where(F.col("day").isNotNull() & F.col("serial_number").isNotNull())
-    payload = [c for c in MERGED_COLUMNS if c not in MERGED_KEY] + ["arrival_at", "source"]
+    return ["arrival_at", prio]
+
+
+MERGED_PAYLOAD = [c for c in MERGED_COLUMNS if c not in MERGED_KEY] + ["arrival_at", "source"]
+
+
+def valid_candidates(candidates: DataFrame) -> DataFrame:
+    """Candidate rows with a day and a serial number."""
+    return candidates.where(F.col("day").isNotNull() & F.col("serial_number").isNotNull())
+
+
+def merge_latest(candidates: DataFrame) -> DataFrame:
+    """One row per (serial_number, day): latest arrival, then source
+    priority; rows still tied are copies."""
     return latest_per_key(
-        valid.withColumn("_prio", prio), MERGED_KEY, ["arrival_at", "_prio"], payload=payload
+        valid_candidates(candidates), MERGED_KEY, arrival_order(), payload=MERGED_PAYLOAD
     ).select(*MERGED_COLUMNS, "arrival_at", "source")
 
 

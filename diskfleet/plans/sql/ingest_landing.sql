@@ -1,68 +1,5 @@
 -- Reference result in DuckDB SQL over the tables registered as views.
-WITH lines AS (
-    SELECT file_name, line_no, landed_at, regexp_replace(line, '\r$', '') AS text FROM csv_lines
-),
-hdr AS (
-    SELECT file_name, list_transform(string_split(text, ','), lambda x: trim(x)) AS hf FROM lines WHERE line_no = 1
-),
-bound AS (
-    SELECT l.file_name, l.line_no, l.landed_at, string_split(l.text, ',') AS f, h.hf
-    FROM lines l JOIN hdr h USING (file_name)
-    WHERE l.line_no > 1 AND l.text <> '' AND len(string_split(l.text, ',')) = len(h.hf)
-),
-vals AS (
-    SELECT file_name, line_no, landed_at,
-           nullif(trim(CASE WHEN list_position(hf, 'date') > 0 THEN f[list_position(hf, 'date')] END), '') AS v_date,
-           nullif(trim(CASE WHEN list_position(hf, 'serial_number') > 0 THEN f[list_position(hf, 'serial_number')] END), '') AS v_serial_number,
-           nullif(trim(CASE WHEN list_position(hf, 'model') > 0 THEN f[list_position(hf, 'model')] END), '') AS v_model,
-           nullif(trim(CASE WHEN list_position(hf, 'capacity_bytes') > 0 THEN f[list_position(hf, 'capacity_bytes')] END), '') AS v_capacity_bytes,
-           nullif(trim(CASE WHEN list_position(hf, 'failure') > 0 THEN f[list_position(hf, 'failure')] END), '') AS v_failure,
-           nullif(trim(CASE WHEN list_position(hf, 'vault_id') > 0 THEN f[list_position(hf, 'vault_id')] END), '') AS v_vault_id,
-           nullif(trim(CASE WHEN list_position(hf, 's9_power_on_hours') > 0 THEN f[list_position(hf, 's9_power_on_hours')] END), '') AS v_s9_power_on_hours,
-           nullif(trim(CASE WHEN list_position(hf, 's5_reallocated_sectors') > 0 THEN f[list_position(hf, 's5_reallocated_sectors')] END), '') AS v_s5_reallocated_sectors,
-           nullif(trim(CASE WHEN list_position(hf, 's187_reported_uncorrect') > 0 THEN f[list_position(hf, 's187_reported_uncorrect')] END), '') AS v_s187_reported_uncorrect,
-           nullif(trim(CASE WHEN list_position(hf, 's194_temperature_celsius') > 0 THEN f[list_position(hf, 's194_temperature_celsius')] END), '') AS v_s194_temperature_celsius,
-           nullif(trim(CASE WHEN list_position(hf, 's197_pending_sectors') > 0 THEN f[list_position(hf, 's197_pending_sectors')] END), '') AS v_s197_pending_sectors
-    FROM bound
-),
-csv_rows AS (SELECT file_name, line_no, landed_at,
-       CASE WHEN regexp_full_match(v_date, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(v_date, '%Y-%m-%d') AS DATE)
-            WHEN regexp_full_match(v_date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}') THEN CAST(try_strptime(v_date, '%Y-%m-%dT%H:%M:%S.%f') AS DATE) END AS day,
-       v_serial_number AS serial_number, v_model AS model,
-       CASE WHEN regexp_full_match(trim(v_capacity_bytes), '[+-]?[0-9]+(\.0*)?') THEN TRY_CAST(regexp_extract(trim(v_capacity_bytes), '^([+-]?[0-9]+)', 1) AS BIGINT) END AS capacity_bytes,
-       CASE WHEN regexp_full_match(trim(v_failure), '[+-]?[0-9]+(\.0*)?') THEN TRY_CAST(regexp_extract(trim(v_failure), '^([+-]?[0-9]+)', 1) AS INTEGER) END AS failure,
-       CASE WHEN regexp_full_match(trim(v_vault_id), '[+-]?[0-9]+(\.0*)?') THEN TRY_CAST(regexp_extract(trim(v_vault_id), '^([+-]?[0-9]+)', 1) AS BIGINT) END AS vault_id,
-       CASE WHEN regexp_full_match(trim(v_s9_power_on_hours), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(trim(v_s9_power_on_hours) AS DOUBLE) END AS s9_power_on_hours,
-       CASE WHEN regexp_full_match(trim(v_s5_reallocated_sectors), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(trim(v_s5_reallocated_sectors) AS DOUBLE) END AS s5_reallocated_sectors,
-       CASE WHEN regexp_full_match(trim(v_s187_reported_uncorrect), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(trim(v_s187_reported_uncorrect) AS DOUBLE) END AS s187_reported_uncorrect,
-       CASE WHEN regexp_full_match(trim(v_s194_temperature_celsius), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(trim(v_s194_temperature_celsius) AS DOUBLE) END AS s194_temperature_celsius,
-       CASE WHEN regexp_full_match(trim(v_s197_pending_sectors), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(trim(v_s197_pending_sectors) AS DOUBLE) END AS s197_pending_sectors
-FROM vals),
-cand AS (
-    SELECT serial_number, CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE)
-            WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}') THEN CAST(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f') AS DATE) END AS day, model, capacity_bytes, failure, vault_id, s9_power_on_hours,
-           s5_reallocated_sectors, s187_reported_uncorrect, s194_temperature_celsius, s197_pending_sectors,
-           received_at AS arrival_at, 'table' AS source, 1 AS prio
-    FROM drive_days
-    UNION ALL
-    SELECT serial_number, day, model, capacity_bytes, failure, vault_id, s9_power_on_hours,
-           s5_reallocated_sectors, s187_reported_uncorrect, s194_temperature_celsius, s197_pending_sectors,
-           landed_at, 'csv', 3
-    FROM csv_rows
-    UNION ALL
-    SELECT serial_number, day, model, capacity_bytes, failure, vault_id, s9_power_on_hours,
-           s5_reallocated_sectors, s187_reported_uncorrect, s194_temperature_celsius, s197_pending_sectors,
-           landed_at, 'wrapped', 2
-    FROM (SELECT CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE)
-            WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}') THEN CAST(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f') AS DATE) END AS day,
-       coalesce(CAST(serial_number.member0 AS VARCHAR), serial_number.member1) AS serial_number,
-       model, capacity_bytes,
-       coalesce(failure.member0, CASE WHEN regexp_full_match(trim(failure.member1), '[+-]?[0-9]+(\.0*)?') THEN TRY_CAST(regexp_extract(trim(failure.member1), '^([+-]?[0-9]+)', 1) AS INTEGER) END) AS failure,
-       coalesce(vault_id.member0, CASE WHEN regexp_full_match(trim(vault_id.member1), '[+-]?[0-9]+(\.0*)?') THEN TRY_CAST(regexp_extract(trim(vault_id.member1), '^([+-]?[0-9]+)', 1) AS BIGINT) END) AS vault_id,
-       coalesce(s9_power_on_hours.member0, CASE WHEN regexp_full_match(trim(s9_power_on_hours.member1), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(trim(s9_power_on_hours.member1) AS DOUBLE) END) AS s9_power_on_hours,
-       s5_reallocated_sectors, s187_reported_uncorrect, s194_temperature_celsius, s197_pending_sectors, landed_at
-FROM drive_days_wrapped)
-),
+{landing_candidates},
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY serial_number, day ORDER BY arrival_at DESC, prio DESC, model DESC NULLS LAST, capacity_bytes DESC NULLS LAST, failure DESC NULLS LAST, vault_id DESC NULLS LAST, s9_power_on_hours DESC NULLS LAST, s5_reallocated_sectors DESC NULLS LAST, s187_reported_uncorrect DESC NULLS LAST, s194_temperature_celsius DESC NULLS LAST, s197_pending_sectors DESC NULLS LAST) AS rn
     FROM cand WHERE day IS NOT NULL AND serial_number IS NOT NULL
