@@ -19,6 +19,7 @@ from diskfleet.functions.parsing import (
 from diskfleet.functions.rates import (
     DAYS_PER_YEAR,
     annualized_failure_rate,
+    poisson_quantile,
     poisson_upper_tail,
 )
 
@@ -33,6 +34,7 @@ __all__ = [
     "format_day",
     "integral_number",
     "parse_day",
+    "poisson_quantile",
     "poisson_upper_tail",
     "strip_carriage_return",
 ]

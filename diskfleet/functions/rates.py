@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -94,3 +96,35 @@ def poisson_upper_tail(k: Column | str, mean: Column | str) -> Column:
     kc = F.col(k) if isinstance(k, str) else k
     mc = F.col(mean) if isinstance(mean, str) else mean
     return _poisson_upper_tail_udf(kc.cast("double"), mc.cast("double"))
+
+
+#: How far from the mean, in standard deviations, a Poisson quantile is looked
+#: for; the probability beyond is below 1e-20.
+_REACH = 10
+
+
+def poisson_quantile(mean: Column | str, share: float) -> Column:
+    """Smallest whole number that a Poisson variable with this mean does not
+    exceed with probability ``share`` at least. Null for a null mean.
+
+    Probabilities are added up from far below the mean; the first comes from
+    Stirling's series, each other from the one before.
+    """
+    m = (F.col(mean) if isinstance(mean, str) else mean).cast("double")
+    reach = _REACH * F.sqrt(m) + 20
+    start = F.greatest(F.floor(m - reach), F.lit(0))
+    a = start.cast("double")
+    stirling = a * F.log(a) - a + F.log(2 * math.pi * a) / 2 + 1 / (12 * a) - 1 / (360 * a**3) + 1 / (1260 * a**5)
+    first = F.exp(F.when(start == 0, -m).otherwise(a * F.log(m) - m - stirling))
+    state = F.struct(F.lit(0.0).alias("sum"), first.alias("next"), start.alias("k"))
+
+    def step(s: Column, k: Column) -> Column:
+        more = s["sum"] + s["next"] < share
+        return F.struct(
+            F.when(more, s["sum"] + s["next"]).otherwise(s["sum"]).alias("sum"),
+            F.when(more, s["next"] * m / (k + 1)).otherwise(s["next"]).alias("next"),
+            F.when(more, k + 1).otherwise(s["k"]).alias("k"),
+        )
+
+    found = F.aggregate(F.sequence(start, F.ceil(m + reach)), state, step, lambda s: s["k"])
+    return F.when(m > 0, found).when(m == 0, F.lit(0)).cast("bigint")

@@ -22,7 +22,10 @@ from diskfleet.plans import (
     quality,
     rates,
     reports,
+    revisions,
+    risk,
     sensors,
+    service,
     sql_reports,
 )
 from diskfleet.sources.csv_feed import file_manifest
@@ -416,6 +419,44 @@ def stratified_sample_by_model(spark: SparkSession, tables_dir: str) -> DataFram
     return sensors.stratified_sample_by_model(drive_days(spark, tables_dir))
 
 
+# -- risk and service ---------------------------------------------------------
+
+
+def vault_failure_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every vault-day's failure count changed as rows arrived."""
+    return revisions.vault_failure_revisions(drive_days(spark, tables_dir))
+
+
+def failure_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-odds of failure by temperature, age and reallocated sectors."""
+    return risk.failure_factors(drive_days(spark, tables_dir))
+
+
+def smart_alert_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts, hits, precision and recall of every possible sensor threshold."""
+    return risk.smart_alert_thresholds(drive_days(spark, tables_dir))
+
+
+def failure_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of failures in one vault by days apart, observed and expected."""
+    return risk.failure_clustering(drive_days(spark, tables_dir))
+
+
+def failure_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each model's failure rate most likely changed."""
+    return risk.failure_rate_changes(drive_days(spark, tables_dir))
+
+
+def spare_stock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spare disks to stock per datacenter and model."""
+    return service.spare_stock_plan(drive_days(spark, tables_dir), _vaults(spark, tables_dir))
+
+
+def warranty_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed disks still under warranty by their power-on time."""
+    return service.warranty_claims(drive_days(spark, tables_dir), _models(spark, tables_dir))
+
+
 # -- landing feeds -------------------------------------------------------------
 
 

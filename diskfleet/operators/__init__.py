@@ -8,7 +8,8 @@ from diskfleet.operators.grouping import (
     fill_calendar,
     top_k,
 )
-from diskfleet.operators.latest import latest_arrival, latest_per_key
+from diskfleet.operators.latest import latest_arrival, latest_disk_days, latest_per_key
+from diskfleet.operators.ordered import running_sums
 from diskfleet.operators.quantiles import (
     exact_quantiles,
     null_safe_join,
@@ -26,9 +27,11 @@ __all__ = [
     "failure_rates",
     "fill_calendar",
     "latest_arrival",
+    "latest_disk_days",
     "latest_per_key",
     "null_safe_join",
     "quantiles_from_counts",
+    "running_sums",
     "top_k",
     "value_counts",
 ]

@@ -56,3 +56,12 @@ def latest_arrival(
     if arrival not in payload:
         payload = payload + [arrival]
     return latest_per_key(df, keys, [arrival], payload)
+
+
+def latest_disk_days(df: DataFrame, payload: list[str], arrival: str = "received_at", also_by: list[str] | None = None) -> DataFrame:
+    """One row per disk and day (and ``also_by``): the version received last.
+    Of versions received at once it is the greatest by the table's columns in
+    their order, nulls lowest. ``df`` has a typed ``day`` that is not null."""
+    keys = ["serial_number", "day", *(also_by or [])]
+    columns = [c for c in df.columns if c not in (*keys, arrival)]
+    return latest_per_key(df, keys, [arrival, *columns], payload)
