@@ -10,6 +10,7 @@ from diskfleet.streaming.jobs import (
     stream_fleet_daily_counts,
     stream_landing_upsert,
     stream_vault_daily_failures,
+    written_once,
 )
 from diskfleet.streaming.sources import file_stream
 
@@ -24,4 +25,5 @@ __all__ = [
     "stream_fleet_daily_counts",
     "stream_landing_upsert",
     "stream_vault_daily_failures",
+    "written_once",
 ]

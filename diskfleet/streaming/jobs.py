@@ -6,15 +6,23 @@ are dropped. On-time rows are grouped by Structured Streaming in update mode;
 a watermark lets Spark forget the groups of days that can no longer change.
 Every micro-batch writes the groups it changed, so readers see open days too.
 
+What is final is written once, to a table of its own that only grows: finished
+days (``final``), alerts (``alerts``) and passed rows (``passed``). Readers get
+it from :func:`written_once`. Rows are expected in order of arrival, from one
+micro-batch to the next.
+
 Every job reads a streaming DataFrame and, once the available input is
-drained, returns its result so far. A restart on the same folder goes on
-where the last run stopped.
+drained, returns its result so far, open days included. A restart on the same
+folder goes on where the last run stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from diskfleet.functions import day_start, format_day
 from diskfleet.operators import failed
@@ -28,7 +36,7 @@ from diskfleet.sources.csv_feed import parse_csv_lines
 from diskfleet.sources.schema import CANONICAL_COLUMNS, struct_type
 from diskfleet.sources.sinks import publish, read_published
 from diskfleet.sources.tables import with_day
-from diskfleet.streaming.output import BatchOutput, latest_groups, run_to_completion
+from diskfleet.streaming.output import BatchOutput, current_groups, run_groups, run_to_completion
 
 LATENESS_HOURS = 72
 #: Hours that groups are kept beyond the horizon, for time zone shifts and
@@ -55,44 +63,84 @@ def _watched(stream: DataFrame) -> DataFrame:
     return on_time(stream).withColumn("at", at).withWatermark("at", f"{LATENESS_HOURS + SLACK_HOURS} hours")
 
 
+# -- what is written once ------------------------------------------------------
+
+VAULT_DAYS = [("date_of_failure", "string"), ("vault_id", "bigint"), ("failures_count", "bigint")]
+FLEET_DAYS = [("day", "date"), ("rows", "bigint"), ("disks", "bigint"), ("failed_disks", "bigint")]
+ALERTS = [("vault_id", "bigint"), ("day", "date"), ("alert_at", "timestamp_ntz")]
+SEEN = [("seen", "timestamp_ntz")]
+
+
+def written_once(spark: SparkSession, work_dir: str, name: str, columns: list[tuple[str, str]]) -> DataFrame:
+    """The rows that a job has made final so far: ``final``, ``alerts`` or ``passed``."""
+    return BatchOutput(spark, work_dir).read(name, struct_type(columns)).drop("batch")
+
+
+def _finish_days(
+    output: BatchOutput, schema: StructType, keys: list[str], result: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """Writes a day's result in the micro-batch that first sees a row arrive
+    after its horizon. No row of the day counts from then on, and no other
+    micro-batch writes the day."""
+
+    def finish(changed: DataFrame, batch_id: int) -> None:
+        output.write("seen", batch_id, changed.agg(F.max("seen").alias("seen")))
+        earlier = F.when(F.col("batch") < batch_id, F.col("seen"))
+        before, now = output.read("seen", struct_type(SEEN)).agg(F.max(earlier), F.max("seen")).first()
+        passed = horizon("day") <= F.lit(now)
+        if before is not None:
+            passed = passed & (horizon("day") > F.lit(before))
+        output.write("final", batch_id, result(current_groups(output, schema, keys).where(passed)))
+
+    return finish
+
+
 # -- vault-day failure report ------------------------------------------------
 
 
 def stream_vault_daily_failures(
     spark: SparkSession, stream: DataFrame, work_dir: str, lo: int = 2, hi: int = 4
 ) -> DataFrame:
-    """Vault-days with ``lo`` to ``hi`` on-time failed rows, over the stream."""
+    """Vault-days with ``lo`` to ``hi`` on-time failed rows, over the stream.
+    ``final`` gets the vault-days of every finished day once."""
     keys = ["at", "day", "vault_id"]
-    failures = _watched(stream).where(failed()).withColumn("vault_id", F.col("vault_id").cast("bigint"))
-    groups = failures.groupBy(*keys).agg(F.count(F.lit(1)).alias("failures_count"))
-    counts = (
-        latest_groups(spark, groups, keys, work_dir)
-        .groupBy("day", "vault_id")
-        .agg(F.sum("failures_count").cast("bigint").alias("failures_count"))
-    )
-    return counts.where(F.col("failures_count").between(lo, hi)).select(
-        format_day("day").alias("date_of_failure"), "vault_id", "failures_count"
+    # Healthy rows count as 0, as they tell how far the stream has come.
+    groups = _watched(stream).withColumn("vault_id", F.col("vault_id").cast("bigint")).groupBy(*keys).agg(
+        F.count_if(failed()).alias("failures_count"), F.max("received_at").alias("seen")
     )
 
+    def report(vault_days: DataFrame) -> DataFrame:
+        counts = vault_days.groupBy("day", "vault_id").agg(F.sum("failures_count").cast("bigint").alias("failures_count"))
+        return counts.where(F.col("failures_count").between(lo, hi)).select(
+            format_day("day").alias("date_of_failure"), "vault_id", "failures_count"
+        )
+
+    output = BatchOutput(spark, work_dir)
+    return report(run_groups(groups, keys, output, _finish_days(output, groups.schema, keys, report)))
+
 
 # -- daily fleet counts --------------------------------------------------------
 
 
 def stream_fleet_daily_counts(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """Rows, disks and failed disks per day from on-time rows."""
+    """Rows, disks and failed disks per day from on-time rows. ``final`` gets
+    every finished day once."""
     keys = ["at", "day", "serial_number"]
     groups = _watched(stream).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.bool_or(failed()).alias("failed")
-    )
-    disks = latest_groups(spark, groups, keys, work_dir).groupBy("day", "serial_number").agg(
-        F.sum("rows").alias("rows"), F.bool_or("failed").alias("failed")
-    )
-    return disks.groupBy("day").agg(
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("disks"),
-        F.count_if("failed").alias("failed_disks"),
+        F.count(F.lit(1)).alias("rows"), F.bool_or(failed()).alias("failed"), F.max("received_at").alias("seen")
     )
 
+    def counts(disk_days: DataFrame) -> DataFrame:
+        disks = disk_days.groupBy("day", "serial_number").agg(F.sum("rows").alias("rows"), F.bool_or("failed").alias("failed"))
+        return disks.groupBy("day").agg(
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.count(F.lit(1)).alias("disks"),
+            F.count_if("failed").alias("failed_disks"),
+        )
+
+    output = BatchOutput(spark, work_dir)
+    return counts(run_groups(groups, keys, output, _finish_days(output, groups.schema, keys, counts)))
+
 
 # -- failure alerts --------------------------------------------------------------
 
@@ -110,7 +158,8 @@ def stream_failure_alerts(spark: SparkSession, stream: DataFrame, work_dir: str)
     ``failed_disks`` counts the day's failed disks over the whole stream.
 
     A vault-day's state is the list of its failed rows' disks and arrivals. The
-    micro-batch that brings the second disk writes the alert.
+    micro-batch that brings the second disk writes the alert to ``alerts``;
+    vault-days that have one there never get another.
     """
     keys = ["at", "day", "vault_id"]
     failures = _watched(stream).where(failed() & F.col("vault_id").isNotNull())
@@ -118,15 +167,22 @@ def stream_failure_alerts(spark: SparkSession, stream: DataFrame, work_dir: str)
         failures.withColumn("vault_id", F.col("vault_id").cast("bigint"))
         .groupBy(*keys)
         .agg(F.collect_set(F.struct("received_at", "serial_number")).alias("failures"))
-        .withColumn("alert_at", _second_failure("failures"))
-    )
-    days = latest_groups(spark, groups, keys, work_dir).groupBy("vault_id", "day").agg(
-        F.flatten(F.collect_list("failures")).alias("failures")
     )
+    output = BatchOutput(spark, work_dir)
+
+    def vault_days(found: DataFrame) -> DataFrame:
+        return found.groupBy("vault_id", "day").agg(F.flatten(F.collect_list("failures")).alias("failures"))
+
+    def alert(changed: DataFrame, batch_id: int) -> None:
+        known = output.read("alerts", struct_type(ALERTS)).where(F.col("batch") < batch_id)
+        touched = current_groups(output, groups.schema, keys).join(changed.select("vault_id", "day").distinct(), ["vault_id", "day"], "left_semi")
+        fired = vault_days(touched).select("vault_id", "day", _second_failure("failures").alias("alert_at"))
+        output.write("alerts", batch_id, fired.where(F.col("alert_at").isNotNull()).join(known, ["vault_id", "day"], "left_anti"))
+
+    days = vault_days(run_groups(groups, keys, output, alert))
     disks = F.size(F.array_distinct(F.col("failures.serial_number"))).cast("bigint")
-    return days.select(
-        "vault_id", "day", _second_failure("failures").alias("alert_at"), disks.alias("failed_disks")
-    ).where(F.col("alert_at").isNotNull())
+    alerts = written_once(spark, work_dir, "alerts", ALERTS)
+    return alerts.join(days.select("vault_id", "day", disks.alias("failed_disks")), ["vault_id", "day"])
 
 
 # -- de-duplication ----------------------------------------------------------------
@@ -141,14 +197,27 @@ PASSED = list(zip(
 
 
 def stream_dedup_drive_days(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
-    """Passes the earliest on-time row of each (serial_number, day) once;
-    keys are remembered only until their day's horizon has passed."""
-    keys = ["at", "serial_number", "day"]
+    """Passes the earliest on-time row of each (serial_number, day), once.
+
+    Every micro-batch takes the earliest of its own rows and appends those to
+    ``passed`` whose disk-day isn't there yet. Only days that can still
+    receive rows are looked up, so what is remembered ends with the horizon.
+    """
+    output, schema = BatchOutput(spark, work_dir), struct_type(PASSED)
     payload = [c for c, _ in PASSED if c not in ("serial_number", "day", "received_at")]
-    first = F.min(F.struct("received_at", *payload)).alias("first")
-    groups = _watched(stream).groupBy(*keys).agg(first)
-    rows = latest_groups(spark, groups, keys, work_dir).groupBy("serial_number", "day").agg(F.min("first").alias("first"))
-    return rows.select("serial_number", "day", "first.*").select(*[F.col(c).cast(t).alias(c) for c, t in PASSED])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("received_at", *payload)).alias("first")
+        rows = on_time(batch).groupBy("serial_number", "day").agg(first).select("serial_number", "day", "first.*")
+        rows = rows.select(*[F.col(c).cast(t).alias(c) for c, t in PASSED])
+        oldest = batch.agg(F.min("received_at")).first()[0]
+        known = output.read("passed", schema).where((F.col("batch") < batch_id) & (horizon("day") > F.lit(oldest)))
+        new = F.col("serial_number").eqNullSafe(F.col("_serial")) & (F.col("day") == F.col("_day"))
+        known = known.select(F.col("serial_number").alias("_serial"), F.col("day").alias("_day"))
+        output.write("passed", batch_id, rows.join(known, new, "left_anti"))
+
+    run_to_completion(stream, append, f"{output.root}/checkpoint")
+    return written_once(spark, work_dir, "passed", PASSED)
 
 
 # -- CSV landing -------------------------------------------------------------------

@@ -60,17 +60,28 @@ def run_to_completion(
         raise RuntimeError(str(query.exception()))
 
 
-def latest_groups(spark: SparkSession, groups: DataFrame, keys: list[str], work_dir: str) -> DataFrame:
+def current_groups(output: BatchOutput, schema: StructType, keys: list[str]) -> DataFrame:
+    """The last version of every group that :func:`run_groups` has written."""
+    values = [c for c in schema.names if c not in keys]
+    last = F.max_by(F.struct(*values), "batch").alias("_last")
+    return output.read("groups", schema).groupBy(*keys).agg(last).select(*keys, "_last.*")
+
+
+def run_groups(
+    groups: DataFrame, keys: list[str], output: BatchOutput, then: Callable[[DataFrame, int], None] | None = None
+) -> DataFrame:
     """Runs a grouped stream over the available input and returns the current
     values of every group, those of days still open included.
 
     Spark keeps the open groups in its state store and hands on the groups
-    that a micro-batch changed; the last version of each counts.
+    that a micro-batch changed. ``then`` gets them, once they are written, to
+    write what the micro-batch makes final.
     """
-    output = BatchOutput(spark, work_dir)
-    run_to_completion(
-        groups, lambda rows, batch_id: output.write("groups", batch_id, rows), f"{output.root}/checkpoint", mode="update"
-    )
-    values = [c for c in groups.columns if c not in keys]
-    last = F.max_by(F.struct(*values), "batch").alias("_last")
-    return output.read("groups", groups.schema).groupBy(*keys).agg(last).select(*keys, "_last.*")
+
+    def keep(rows: DataFrame, batch_id: int) -> None:
+        output.write("groups", batch_id, rows)
+        if then is not None:
+            then(output.read("groups", groups.schema).where(F.col("batch") == batch_id), batch_id)
+
+    run_to_completion(groups, keep, f"{output.root}/checkpoint", mode="update")
+    return current_groups(output, groups.schema, keys)

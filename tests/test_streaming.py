@@ -9,6 +9,7 @@ import pytest
 
 from diskfleet import streaming
 from diskfleet.plans import reports
+from diskfleet.streaming import jobs
 from diskfleet.streaming.jobs import on_time
 from diskfleet.streaming.output import BatchOutput
 
@@ -145,3 +146,36 @@ def test_dedup_passes_earliest_and_alerts_fire_once(spark, feed, scratch):
     assert len(keys) == len(set((k[0], k[1]) for k in keys)) == 6
     alerts = streaming.stream_failure_alerts(spark, stream_of(spark, feed), f"{scratch}/a")
     assert rows(alerts) == [(7, dt.date(2024, 1, 1), T(2024, 1, 1, 6), 2)]
+
+
+def test_final_results_are_written_once(spark, scratch):
+    """The tables of finished days, alerts and passed rows, after every file and
+    each time with a restart: rows are added and never written again."""
+    files = [*FILES, [row("2024-01-05", "A", 1, 7, T(2024, 1, 5, 9)), row("2024-01-05", "A", 1, 7, T(2024, 1, 5, 10)),
+                      row("2024-01-02", "C", 1, 7, T(2024, 1, 5, 11)), row("2024-01-05", "B", 1, 7, T(2024, 1, 5, 12))]]
+    runs = {
+        "days": (streaming.stream_fleet_daily_counts, "final", jobs.FLEET_DAYS),
+        "vaults": (streaming.stream_vault_daily_failures, "final", jobs.VAULT_DAYS),
+        "alerts": (streaming.stream_failure_alerts, "alerts", jobs.ALERTS),
+        "passed": (streaming.stream_dedup_drive_days, "passed", jobs.PASSED),
+    }
+    written = {name: [] for name in runs}
+    for i, file in enumerate(files):
+        write_files(spark, f"{scratch}/feed", [file], first=i)
+        for name, (job, table, columns) in runs.items():
+            job(spark, stream_of(spark, f"{scratch}/feed"), f"{scratch}/{name}")
+            found = streaming.written_once(spark, f"{scratch}/{name}", table, columns)
+            written[name].append([r[:4] for r in rows(found)])
+    first, second = (dt.date(2024, 1, 1), 4, 3, 2), (dt.date(2024, 1, 2), 2, 2, 2)
+    # The third file has a row that arrives three days after both days' start.
+    assert written["days"] == [[], [], [first, second], [first, second]]
+    assert written["vaults"] == [[], [], [("01-01-2024", 7, 3)], [("01-01-2024", 7, 3)]]
+    alert, later = (7, dt.date(2024, 1, 1), T(2024, 1, 1, 6)), (7, dt.date(2024, 1, 5), T(2024, 1, 5, 12))
+    assert written["alerts"] == [[alert], [alert], [alert], [alert, later]]
+    keys = [[(r[0], r[1].day) for r in step] for step in written["passed"]]
+    assert keys == [
+        [("A", 1), ("B", 1), ("C", 1)],
+        [("A", 1), ("A", 2), ("B", 1), ("B", 2), ("C", 1)],
+        [("A", 1), ("A", 2), ("A", 5), ("B", 1), ("B", 2), ("C", 1)],
+        [("A", 1), ("A", 2), ("A", 5), ("B", 1), ("B", 2), ("B", 5), ("C", 1)],
+    ]
