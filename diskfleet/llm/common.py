@@ -17,15 +17,28 @@ SPACE_CLASS = r"[ \t\n\x0B\f\r]"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Whole texts that pass between Spark and Python at a time. Each task buffers
+#: a few such batches outside the heap, and texts may be long.
+TEXT_ROWS = 500
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Writes ``df`` as Parquet below ``spark.checkpoint.dir`` and reads it back.
 
     Cuts the lineage in a folder all executors share, so a lost executor
-    costs only the tasks that were running on it.
+    costs only the tasks that were running on it. ``batch_rows`` limits the rows
+    that Python functions of ``df`` get at a time.
     """
-    path = f"{new_run_folder(df.sparkSession, 'llm')}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_run_folder(spark, 'llm')}/{name}"
+    before = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, str(batch_rows or before))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def lower_ascii(text: Column | str) -> Column:

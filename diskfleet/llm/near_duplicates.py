@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diskfleet.llm.common import hashed_words, mix, spans_hash, stored
+from diskfleet.llm.common import TEXT_ROWS, hashed_words, mix, spans_hash, stored
 from diskfleet.llm.graph import connected_components
 from diskfleet.operators.sizing import broadcast_if_small
 
@@ -126,7 +126,7 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, shingle: int, similarity: floa
     pairs = stored(pairs, "pairs")
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "involved")
     texts = rows.join(broadcast_if_small(involved, MAX_BROADCAST_ROWS), "doc").dropDuplicates(["doc"])
-    sets = stored(texts.mapInArrow(lambda b: _shingle_sets(b, shingle), "doc long, shingles binary"), "sets")
+    sets = stored(texts.mapInArrow(lambda b: _shingle_sets(b, shingle), "doc long, shingles binary"), "sets", TEXT_ROWS)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +170,7 @@ def near_duplicate_groups(
             lambda batches: _signatures(batches, shingle), "doc long, n_shingles long, sum1 long, sum2 long, signature array<long>, parity array<long>",
         ),
         "signatures",
+        TEXT_ROWS,
     )
     # Equal sets count once, however many copies there are.
     same = ["n_shingles", "sum1", "sum2"]
@@ -184,7 +185,7 @@ def near_duplicate_groups(
     heads = postings.groupBy("token").agg(F.min("doc").alias("head"))
     votes = postings.join(heads, "token").where("doc != head").groupBy("doc", "head").count()
     stars = votes.groupBy(F.col("doc").alias("a")).agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b"))
-    links = stored(_confirmed(_colliding(stars, signed_firsts, similarity), rows, shingle, similarity), "links")
+    links = stored(_confirmed(_colliding(stars, signed_firsts, similarity), rows, shingle, similarity), "links", TEXT_ROWS)
     joined = connected_components(links)
 
     # Lists that are connected by now are skipped; in the others, all pairs

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from diskfleet.llm.common import stored
+from diskfleet.llm.common import TEXT_ROWS, stored
 
 CAPACITY = 4096
 #: Token id that ends every document.
@@ -185,4 +185,4 @@ def pack_documents(
     ``tokenizer`` is the path of a tokenizer file that splits at white space,
     the same on every worker. Only documents longer than a sequence are cut.
     """
-    return pack(stored(token_pieces(documents, tokenizer, key, text, capacity), "pieces"), key, capacity)
+    return pack(stored(token_pieces(documents, tokenizer, key, text, capacity), "pieces", TEXT_ROWS), key, capacity)
