@@ -27,6 +27,7 @@ from diskfleet.plans import (
     sensors,
     service,
     sql_reports,
+    trends,
 )
 from diskfleet.sources.csv_feed import file_manifest
 from diskfleet.sources.wrapped import union_member_usage
@@ -120,6 +121,18 @@ def vault_model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vault_model_matrix(reports.top_vaults(drive_days(spark, tables_dir)))
 
 
+def vault_model_count_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-ten vaults by models that failed there, one column of counts per model."""
+    return reports.vault_model_count_matrix(drive_days(spark, tables_dir))
+
+
+def weekly_model_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly disks and hours per model, from daily summaries stored first."""
+    root = new_run_folder(spark, "weekly_model_trends")
+    trends.add_to_summaries(spark, root, drive_days(spark, tables_dir))
+    return trends.weekly_model_trends(spark, root)
+
+
 def daily_failure_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the vault-day report as CSV, reads it back and sums per day."""
     folder = f"{new_run_folder(spark, 'daily_failure_series')}/vault_daily_failures"

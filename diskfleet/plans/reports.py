@@ -240,16 +240,42 @@ def vault_model_matrix(top_vaults_report: DataFrame) -> DataFrame:
     flags = [F.bool_or(F.col("model") == m).alias(f"_{i}") for i, m in enumerate(models)]
     # Vaults whose list is empty still get a row of zeros.
     vaults = top_vaults_report.select("vault_id", F.lit(None).cast("string").alias("model")).unionByName(long)
-    seen: dict[str, int] = {}
-    named = []
-    for i, m in enumerate(models):
-        seen[m.lower()] = seen.get(m.lower(), 0) + 1
-        name = m if seen[m.lower()] == 1 else f"{m} ({seen[m.lower()]})"
-        named.append(F.coalesce(F.col(f"_{i}").cast("bigint"), F.lit(0)).alias(name))
+    named = [F.coalesce(F.col(f"_{i}").cast("bigint"), F.lit(0)).alias(name) for i, name in enumerate(_column_names(models))]
     present = vaults.groupBy("vault_id").agg(F.count(F.lit(1)), *flags)
     return present.select("vault_id", *named).orderBy("vault_id")
 
 
+def vault_model_count_matrix(df: DataFrame, k: int = 10) -> DataFrame:
+    """The chart matrix with true counts: one row for each of the ``k`` vaults
+    with the most failed rows, one column per model that failed in any of them
+    with the model's failed rows there. Columns are named as in
+    :func:`vault_model_matrix`.
+
+    Only the counts of ``k`` vaults are turned, so the columns are bounded by
+    the model catalog.
+    """
+    vaults = [r["vault_id"] for r in top_vaults(df, k).select("vault_id").collect()]
+    counts = vault_model_failure_counts(df.where(F.col("vault_id").isin(vaults)))
+    models = sorted(r["model"] for r in counts.select("model").distinct().collect())
+    listed = df.sparkSession.createDataFrame([(v,) for v in vaults], "vault_id bigint")
+    sums = [F.sum(F.when(F.col("model") == m, F.col("failures_count"))) for m in models]
+    wide = listed.join(counts, "vault_id", "left").groupBy("vault_id").agg(
+        F.count(F.lit(1)), *[F.coalesce(s, F.lit(0)).alias(name) for s, name in zip(sums, _column_names(models))]
+    )
+    return wide.drop(wide.columns[1]).orderBy("vault_id")
+
+
+def _column_names(models: list[str]) -> list[str]:
+    """Models as column names. Spark ignores case in names, so of those that
+    differ only in case the later ones get a number."""
+    seen: dict[str, int] = {}
+    names = []
+    for m in models:
+        seen[m.lower()] = seen.get(m.lower(), 0) + 1
+        names.append(m if seen[m.lower()] == 1 else f"{m} ({seen[m.lower()]})")
+    return names
+
+
 def vault_failure_bursts(df: DataFrame, threshold: int = 5) -> DataFrame:
     """Vault-days with at least ``threshold`` distinct failed disks, the
     bursts that the two-to-four report leaves out, with their failed models.
