@@ -9,7 +9,9 @@ written table to the next, so a failed run can be looked into and resumed.
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +86,25 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def _apart(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage, with columns whose names begin like its working columns
+    (``_``) renamed while it runs."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {c: f"column {i} {c}" for i, c in enumerate(docs.columns) if c.startswith("_")}
+        found = stage(spark, docs.withColumnsRenamed(names), sf_dir)
+        return found.withColumnsRenamed({new: old for old, new in names.items()})
+
+    return run_stage
+
+
 STAGES = [
-    ("quality rules", keep_good_documents),
-    ("near duplicates", keep_one_of_each_group),
-    ("personal data", hide_personal_data),
-    ("source mix", repeat_to_mix),
-    ("packing", pack_sequences),
+    ("quality rules", _apart(keep_good_documents)),
+    ("near duplicates", _apart(keep_one_of_each_group)),
+    ("personal data", _apart(hide_personal_data)),
+    ("source mix", _apart(repeat_to_mix)),
+    ("packing", _apart(pack_sequences)),
 ]
 
 

@@ -70,12 +70,13 @@ def labelled_sample(labelled: DataFrame, text: str, language: str, most: int) ->
     """At most ``most`` different labelled texts, evenly per language."""
     usable = labelled.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
     usable = usable.select(F.col(language).alias("_lang"), F.col(text).alias("_body"))
-    counts = usable.groupBy("_lang").count()
+    # Copies count once.
+    counts = usable.select("_lang", F.xxhash64("_body")).distinct().groupBy("_lang").count()
     each = max(1, most // max(1, counts.count()))
     # A hash threshold thins out each language before its texts are ordered.
     share = F.pmod(F.xxhash64("_body"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     thinned = usable.join(F.broadcast(counts), "_lang").withColumn("_share", share)
-    thinned = thinned.where(F.col("_share") * F.col("count") < 2 * each + 20)
+    thinned = thinned.where(F.col("_share") * F.col("count") < 2 * each + 20).dropDuplicates(["_lang", "_share"])
     order = Window.partitionBy("_lang").orderBy("_share")
     return thinned.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= each).select("_lang", "_body", "_n")
 

@@ -1,11 +1,10 @@
 """Removes passages that an earlier document has already.
 
-Level-wise doubling: a long repeated window holds repeated windows of half its
-length, so only texts that share a short window are compared at the full one.
-Of the short windows inside every full window, the one with the smallest hash
-is its anchor. Equal windows have equal anchors wherever they stand, so
-windows are grouped by anchor: anchors found in one document alone end there,
-the others are extended to full windows and compared.
+A long repeated window holds repeated windows of half its length, so only texts
+that share a short window are compared at the full one. Of the short windows
+inside every full window, the one with the smallest hash is its anchor. Equal
+windows have equal anchors wherever they stand, so windows are grouped by
+anchor, and full windows are compared within each group.
 """
 
 from __future__ import annotations
@@ -128,7 +127,10 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     """
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
     runs = rows.mapInArrow(lambda batches: _windows_by_anchor(batches, window), _RUNS_DDL)
-    grouped = runs.repartition("anchor").sortWithinPartitions("anchor", "doc")
+    # Runs without hashes are settled; they go anywhere, so a popular passage
+    # sends one row of every task to the comparison and not one of every copy.
+    group = F.when(F.col("hashes").isNull(), F.xxhash64("doc", "start")).otherwise(F.col("anchor"))
+    grouped = runs.withColumn("_group", group).repartition("_group").drop("_group").sortWithinPartitions("anchor", "doc")
     return grouped.mapInArrow(lambda batches: _repeated(batches, window), "doc long, start int, stop int")
 
 

@@ -157,16 +157,18 @@ def find_private_data(documents: DataFrame, key: str = "doc_id", text: str = "te
     """
     documents = documents.select(F.col(key).alias(key), F.col(text).alias("_body"))
     found = pattern_spans(documents, "_body")
-    spans = stored(found.select(key, "base"), "private_spans")
+    # Rows may share a key but not a text.
+    which = F.xxhash64("_body")
+    spans = stored(found.select(key, which.alias("_text"), "base"), "private_spans")
     terms = stored(disclosing_terms(found, key, "_body"), "disclosing_terms")
     marked = documents.join(broadcast_if_small(terms, MAX_BROADCAST_ROWS), key)
     marked = marked.withColumn("_pattern", _term_pattern(F.col("terms")))
     marked = marked.withColumn("_found", F.regexp_extract_all("_body", F.col("_pattern"), F.lit(0)))
     placed = marked.select(
-        F.col(key).alias("_key"), _placed(F.col("_body"), "_found", F.col("_pattern"), "term", len(PATTERNS)).alias("terms")
-    ).dropDuplicates(["_key"])
+        F.col(key).alias("_key"), which.alias("_of"), _placed(F.col("_body"), "_found", F.col("_pattern"), "term", len(PATTERNS)).alias("terms")
+    ).dropDuplicates(["_key", "_of"])
     none = F.array().cast(_SPANS)
-    return spans.join(placed, F.col(key) == F.col("_key"), "left").select(
+    return spans.join(placed, (F.col(key) == F.col("_key")) & (F.col("_text") == F.col("_of")), "left").select(
         key, "base", F.coalesce("terms", none).alias("terms")
     )
 

@@ -54,3 +54,11 @@ def test_mix_counts_every_row(spark, tmp_path):
     assert None in {r.doc_id for r in mixed}
     words = sum(len(r[1].split()) for r in rows)
     assert abs(sum(len(r.text.split()) for r in mixed) - mixing.TOTAL_SHARE * words) < 0.01 * words
+
+
+def test_columns_named_like_working_columns_stay(spark, tmp_path):
+    df = samples.frame(spark, samples.documents(60)).selectExpr("*", "doc_id * 7 as _row", "'x' as _copy")
+    for name, stage in corpus_pipeline.STAGES[1:4:2]:
+        found = stage(spark, df, str(tmp_path))
+        assert found.columns == df.columns, name
+        assert found.count() and found.where("_row != doc_id * 7 or _copy != 'x'").isEmpty(), name

@@ -101,3 +101,14 @@ def test_overlapping_kinds_go_whole(spark):
     rows = [(i, t, "en", "s", 0) for i, t in enumerate(texts)]
     clean = private_data.remove_private_data(samples.frame(spark, rows)).orderBy("doc_id").collect()
     assert [r.text for r in clean] == list(texts.values())
+
+
+def test_rows_that_share_an_id_keep_their_own_terms(spark):
+    """A made-up name stands beside one address; two texts with it share an id."""
+    prose = [r[1] for r in samples.documents(60, seed=3)[12:]]
+    rows = [(i, f"{p} stone contact Quendrick at q7@mail.example.org with {p}", None, None, 0) for i, p in enumerate(prose[:5])]
+    rows += [(100 + i, f"stone contact at with {p}", None, None, 0) for i, p in enumerate(prose)]
+    texts = ["QUENDRICK left", "yesterday evening Quendrick came"]
+    rows += [(500, f" {text} ", None, None, 0) for text in texts]
+    found = private_data.find_private_data(samples.frame(spark, rows)).where("doc_id = 500").collect()
+    assert sorted((s.first, s.value) for r in found for s in r.terms) == [(1, "QUENDRICK"), (19, "Quendrick")]

@@ -130,3 +130,9 @@ def test_repeated_passages(spark):
         assert (r.n_words, r.n_removed) == (len(mine), len(gone)), r.doc_id
         assert r.kept == " ".join(w for i, w in enumerate(mine) if i not in gone)
     assert passages.remove_repeated(samples.frame(spark, [])).count() == 0
+
+
+def test_sample_counts_copies_once(spark):
+    rows = [("en", "one text")] * 3000 + [("en", f"text number {i}") for i in range(300)]
+    found = language_id.labelled_sample(spark.createDataFrame(rows, "lang string, text string"), "text", "lang", 100).collect()
+    assert len({r["_body"] for r in found}) == len(found) == 100
