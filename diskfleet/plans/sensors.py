@@ -291,7 +291,8 @@ def stratified_sample_by_model(
             rate = F.coalesce(F.try_element_at(table, F.col("model")), rate)
         if None in fractions:
             rate = F.when(F.col("model").isNull(), F.lit(float(fractions[None]))).otherwise(rate)
-    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    # Folders of a partitioned table may hold files of the same name.
+    place = [F.substring_index("_metadata.file_path", "/", -4), F.col("_metadata.row_index")]
     try:
         df.select(*place).schema  # fails unless the rows come straight from files
     except AnalysisException:

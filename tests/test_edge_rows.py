@@ -90,3 +90,11 @@ def test_rows_received_later_change_no_features(spark):
 
     assert features([first, late, scored]) == features([first, scored])
     assert features([first, scored])[0][6:] == (2.0, 0.0, 0.0, 1.0, 0.0, 2, 2, 0.0, 0.0)
+
+
+def test_sample_of_a_partitioned_table_is_drawn_row_by_row(spark, tmp_path):
+    """Files of different partitions have equal names and equally many rows."""
+    spark.range(40_000).selectExpr("'M' as model", "id", "id % 40 as part").repartition(1).write.partitionBy("part").parquet(str(tmp_path / "t"))
+    sample = sensors.stratified_sample_by_model(spark.read.parquet(str(tmp_path / "t")), fraction=0.01, seed=1)
+    places = {r.id // 40 for r in sample.collect()}
+    assert len(places) > 200
