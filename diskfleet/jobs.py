@@ -29,6 +29,7 @@ from diskfleet.plans import (
     sql_reports,
     trends,
 )
+from diskfleet.sql_command import main as sql_report_command
 from diskfleet.sources.csv_feed import file_manifest
 from diskfleet.sources.wrapped import union_member_usage
 from diskfleet.sources.schema import REPORT_SCHEMAS
@@ -586,3 +587,8 @@ def submit_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts = report_command([kind, path, f"{folder}/{kind}"], spark).select(F.lit(kind).alias("format"), "report", "row_count")
         found = counts if found is None else found.unionByName(counts)
     return found
+
+
+def submit_sql_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SQL report command on the wrapped landing feed; the rows it wrote."""
+    return sql_report_command([table_path(tables_dir, "drive_days_wrapped"), new_run_folder(spark, "submit_sql_reports")], spark)

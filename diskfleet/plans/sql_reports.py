@@ -137,3 +137,17 @@ def sql_top_vaults(spark: SparkSession, drive_days: DataFrame, k: int = 10) -> D
 def sql_normalised_view(spark: SparkSession, wrapped: DataFrame) -> DataFrame:
     """The wrapped feed unwrapped by the SQL view, one row per input row."""
     return spark.table(register_wrapped(spark, wrapped))
+
+
+#: Statement and parameters of each report over the unwrapped landing feed.
+LANDED_REPORTS = {
+    "sql_vault_daily_failures": (VAULT_DAILY_FAILURES_SQL, {"lo": 2, "hi": 4}),
+    "sql_top_models": (TOP_MODELS_SQL, {"k": 10}),
+    "sql_top_vaults": (TOP_VAULTS_SQL, {"k": 10}),
+}
+
+
+def run_landed_report(spark: SparkSession, name: str) -> DataFrame:
+    """A report over the view that :func:`register_wrapped` has registered."""
+    statement, parameters = LANDED_REPORTS[name]
+    return spark.sql(statement.replace(TYPED_VIEW, WRAPPED_VIEW), args=parameters)
