@@ -59,7 +59,10 @@ def _rate(tilt: Column, size: Column, mean: Column) -> Column:
 
 
 def solve_tilts(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Adds ``tilt`` to the sources, so that their rates give their targets."""
+    """Adds ``tilt`` to the sources, so that their rates give their targets.
+
+    Raises ArithmeticError, naming a source, where no tilt is found in time.
+    """
     # Equal sizes contribute equally, so they are counted once for all steps.
     counted = stored(sized.where("size > 0").groupBy("source", "size").count(), "size_counts")
     state = targets.withColumns({"tilt": F.lit(0.0), "_low": F.lit(-1e9), "_high": F.lit(1e9)})
@@ -90,10 +93,12 @@ def solve_tilts(sized: DataFrame, targets: DataFrame) -> DataFrame:
             (done | F.col("_full")).alias("_done"),
         )
         state = stored(following, "tilts")
-        if state.where(~F.col("_done")).isEmpty():
-            break
+        open_sources = state.where(~F.col("_done")).select("source")
+        if open_sources.isEmpty():
+            return state.select(*targets.columns, "tilt")
         state = state.drop("_done")
-    return state.select(*targets.columns, "tilt")
+    name = open_sources.first().source
+    raise ArithmeticError(f"no rates found within {MAX_STEPS} steps that give source {name!r} its target")
 
 
 def _round_copies(group: pa.Table) -> pa.Table:
