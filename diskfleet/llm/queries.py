@@ -36,8 +36,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts and the quality verdict of every document."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
-    judged = quality_rules.judge_quality(documents)
-    return judged.drop("text", "lang", "source")
+    return quality_rules.judge_quality(documents, carried=["doc_id"])
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,6 +113,23 @@ def test_quality_cutoffs_follow_the_group(spark):
     assert sum(kept.values()) >= 0.97 * len(kept)
 
 
+def test_quality_cutoffs_agree_between_runs_and_follow_exact_quartiles(spark):
+    """A small group takes the cutoffs of its language, a large one its own."""
+    counts = {"n_symbols": 0, "n_dup_lines": 0, "n_repeat_words": 0}
+    rows = [("xx", "large", 1000, 100 + i % 200) for i in range(2000)] + [("xx", "small", 1000, 900)] + [(None, None, 1000, 0)]
+    counted = spark.createDataFrame(rows, "lang string, source string, n_words long, n_shouts long")
+    counted = counted.withColumns({name: F.lit(value).cast("long") for name, value in counts.items()})
+    first, again = (
+        {r._source: r._max_shout_ratio for r in quality_rules.group_cutoffs(counted.repartition(n)).collect()} for n in (3, 7)
+    )
+    slack = quality_rules.RATIOS["shout_ratio"]
+    assert first == again
+    want = 0.25 + quality_rules.FENCE * (0.25 - 0.15) + slack
+    assert first["large"] == pytest.approx(want, rel=0.05)
+    assert first["small"] == pytest.approx(want, rel=0.05)
+    assert first[None] == pytest.approx(slack)
+
+
 LICENSE_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
