@@ -28,7 +28,7 @@ MAX_COPIES = 2
 TOLERANCE = 1e-6
 MAX_STEPS = 60
 #: Documents rounded together by one task.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 5_000
 MAX_BROADCAST_SOURCES = 100_000
 
 
