@@ -61,6 +61,13 @@ def test_tree_drops_and_links_whole_nodes():
         assert n <= smaller and tree.apart[n:smaller, :n].min(axis=1, initial=9).max(initial=0) <= 2.0 ** (1 - i)
 
 
+def test_pairs_are_compared_without_a_shuffle(spark):
+    rows = [(0, 0, b"", b"", b"", [0, 1]), (1, 0, b"", b"", b"", [1])]
+    parts = spark.createDataFrame(rows, "block long, part long, ids binary, copies binary, vectors binary, near array<long>")
+    plan = embedding_duplicates._compared(parts, np.float32, 0.95)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_odd_vectors(spark):
     rows = [(7, [1.0, 0.0]), (3, [2.0, 0.0]), (None, [1.0, 0.0]), (5, None), (6, [0.0, 0.0]), (8, [float("nan"), 1.0]),
             (9, [None, 1.0]), (10, [1.0]), (11, [0.0, 1.0]), (11, [0.0, 1.0]), (12, [-1.0, 0.0]), (13, [])]
