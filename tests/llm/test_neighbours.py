@@ -59,3 +59,19 @@ def test_recall_with_unequal_lengths(spark):
         hits += len(got & set(np.argsort(-scores)[:10].tolist()))
     assert len(found) == 200
     assert hits >= 0.9 * 10 * len(found), hits
+
+
+def test_finds_the_nearest_whatever_the_graph_misses(spark, monkeypatch):
+    """Vectors without clusters, no rounds of the graph, several blocks."""
+    monkeypatch.setattr(neighbours, "CHECKED_BLOCK", 300)
+    vectors = np.random.default_rng(4).normal(size=(4000, 64)).astype(np.float32)
+    vectors[::7] *= 3
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found: dict = {}
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, rounds=0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    exact = vectors.astype(np.float64)
+    for query in range(0, 4000, 20):
+        scores = exact @ exact[query]
+        scores[query] = -np.inf
+        assert found[query] == np.argsort(-scores)[:20].tolist()
