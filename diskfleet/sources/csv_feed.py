@@ -79,7 +79,14 @@ def bind_lines(lines: DataFrame, hdr: DataFrame, files: int | None = None) -> Da
         "landed_at",
         strip_carriage_return("line").alias("text"),
     )
-    side = hdr.select("file_name", "header_fields")
+    # Where each column stands in the file's lines, null if it is missing.
+    places = F.transform(
+        F.array(*[F.lit(c) for c in DATA_COLUMN_NAMES]),
+        lambda c: F.array_position(F.col("header_fields"), c).cast("int"),
+    )
+    side = hdr.select(
+        "file_name", "header_fields", F.transform(places, lambda p: F.when(p > 0, p)).alias("places")
+    )
     if files is None:
         side = broadcast_if_small(side, MAX_BROADCAST_HEADERS)
     elif files <= MAX_BROADCAST_HEADERS:
@@ -97,19 +104,25 @@ def bind_lines(lines: DataFrame, hdr: DataFrame, files: int | None = None) -> Da
     )
 
 
-def _field(name: str):
-    pos = F.array_position(F.col("header_fields"), F.lit(name))
-    # try_element_at: the optimizer may evaluate this before the validity
-    # filter, on lines with fewer fields than the header.
-    raw = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-    return F.nullif(F.trim(raw), F.lit(""))
-
-
 def typed_rows(bound: DataFrame) -> DataFrame:
     """Valid bound lines typed into drive-day columns (day typed)."""
+    # Fields are picked in a step of their own. Picked inside each column's
+    # parser, they make code too large for the JVM to compile.
+    # try_element_at: the optimizer may evaluate this before the validity
+    # filter, on lines with fewer fields than the header.
+    trimmed = bound.where(F.col("reason").isNull()).withColumn("fields", F.transform("fields", lambda f: F.trim(f)))
+    lines = trimmed.select(
+        "file_name",
+        "line_no",
+        "landed_at",
+        *[
+            F.try_element_at("fields", F.get("places", F.lit(i))).alias(name)
+            for i, name in enumerate(DATA_COLUMN_NAMES)
+        ],
+    )
     cols = []
     for name in DATA_COLUMN_NAMES:
-        text = _field(name)
+        text = F.col(name)
         t = DATA_COLUMN_TYPES[name]
         if name == "date":
             cols.append(parse_day(text).alias("day"))
@@ -118,10 +131,8 @@ def typed_rows(bound: DataFrame) -> DataFrame:
         elif t == "double":
             cols.append(decimal_number(text).alias(name))
         else:
-            cols.append(text.alias(name))
-    return bound.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "landed_at", *cols
-    )
+            cols.append(F.nullif(text, F.lit("")).alias(name))
+    return lines.select("file_name", "line_no", "landed_at", *cols)
 
 
 def quarantined_lines(bound: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from __future__ import annotations
 import os
 
 from diskfleet.plans import lifecycle, quality, rates, reports
-from diskfleet.sources.tables import drive_days
+from diskfleet.sources.csv_feed import parse_csv_lines
+from diskfleet.sources.schema import DATA_COLUMN_NAMES
+from diskfleet.sources.tables import drive_days, read_table
 
 
 def plan(df) -> str:
@@ -54,3 +56,12 @@ def test_combined_reports_read_the_table_once(spark, sf001):
     vaults = spark.read.parquet(os.path.join(sf001, "vaults.parquet"))
     rollup = plan(rates.failure_rollup_by_region(rows, vaults))
     assert rollup.count("FileScan parquet") == 2
+
+
+def test_csv_fields_are_picked_once(spark, sf001):
+    """Generated code stays small enough to be compiled: no parser repeats the
+    search for its column or the look-up of its field."""
+    rows, _ = parse_csv_lines(read_table(spark, sf001, "csv_lines"), validate=False)
+    logical = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert logical.count("array_position") <= 1
+    assert logical.count("element_at(") <= len(DATA_COLUMN_NAMES)
