@@ -2,9 +2,9 @@
 
 Rows arrive over time. A row is on time when it has a valid day and arrives
 before that day's start plus the lateness horizon (72 hours); later rows
-are dropped. On-time rows are grouped by Structured Streaming in update mode;
-a watermark lets Spark forget the groups of days that can no longer change.
-Every micro-batch writes the groups it changed, so readers see open days too.
+are dropped. Every micro-batch groups its own on-time rows and writes the
+groups; readers add them up, so they see open days too, and no job holds the
+groups of open days in memory.
 
 What is final is written once, to a table of its own that only grows: finished
 days (``final``), alerts (``alerts``) and passed rows (``passed``). Readers get
@@ -19,6 +19,7 @@ folder goes on where the last run stopped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +37,9 @@ from diskfleet.sources.csv_feed import parse_csv_lines
 from diskfleet.sources.schema import CANONICAL_COLUMNS, struct_type
 from diskfleet.sources.sinks import publish, read_published
 from diskfleet.sources.tables import with_day
-from diskfleet.streaming.output import BatchOutput, current_groups, run_groups, run_to_completion
+from diskfleet.streaming.output import BatchOutput, run_groups, run_to_completion
 
 LATENESS_HOURS = 72
-#: Hours that groups are kept beyond the horizon, for time zone shifts and
-#: files that are read slightly out of order.
-SLACK_HOURS = 24
 
 
 def horizon(day: Column | str = "day") -> Column:
@@ -55,12 +53,10 @@ def on_time(df: DataFrame, arrival: str = "received_at") -> DataFrame:
     return typed.where(F.col("day").isNotNull() & (F.col(arrival) < horizon("day")))
 
 
-def _watched(stream: DataFrame) -> DataFrame:
-    """On-time rows with ``at``, the time the watermark follows: the row's day,
-    or its arrival day if that is earlier. A row dated in the future therefore
-    never closes days that still receive rows."""
-    at = F.least(day_start("day"), day_start(F.to_date("received_at"))).cast("timestamp")
-    return on_time(stream).withColumn("at", at).withWatermark("at", f"{LATENESS_HOURS + SLACK_HOURS} hours")
+def _closed_by(instant: datetime) -> date:
+    """The last day whose horizon is not after ``instant``. Comparing days with
+    it, not horizons, lets a reader skip stored rows of other days."""
+    return (instant - timedelta(hours=LATENESS_HOURS)).date()
 
 
 # -- what is written once ------------------------------------------------------
@@ -77,7 +73,7 @@ def written_once(spark: SparkSession, work_dir: str, name: str, columns: list[tu
 
 
 def _finish_days(
-    output: BatchOutput, schema: StructType, keys: list[str], result: Callable[[DataFrame], DataFrame]
+    output: BatchOutput, schema: StructType, result: Callable[[DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
     """Writes a day's result in the micro-batch that first sees a row arrive
     after its horizon. No row of the day counts from then on, and no other
@@ -87,10 +83,11 @@ def _finish_days(
         output.write("seen", batch_id, changed.agg(F.max("seen").alias("seen")))
         earlier = F.when(F.col("batch") < batch_id, F.col("seen"))
         before, now = output.read("seen", struct_type(SEEN)).agg(F.max(earlier), F.max("seen")).first()
-        passed = horizon("day") <= F.lit(now)
+        passed = F.lit(False) if now is None else F.col("day") <= F.lit(_closed_by(now))
         if before is not None:
-            passed = passed & (horizon("day") > F.lit(before))
-        output.write("final", batch_id, result(current_groups(output, schema, keys).where(passed)))
+            passed = passed & (F.col("day") > F.lit(_closed_by(before)))
+        known = output.read("groups", schema).where(F.col("batch") <= batch_id)
+        output.write("final", batch_id, result(known.where(passed)))
 
     return finish
 
@@ -103,11 +100,12 @@ def stream_vault_daily_failures(
 ) -> DataFrame:
     """Vault-days with ``lo`` to ``hi`` on-time failed rows, over the stream.
     ``final`` gets the vault-days of every finished day once."""
-    keys = ["at", "day", "vault_id"]
-    # Healthy rows count as 0, as they tell how far the stream has come.
-    groups = _watched(stream).withColumn("vault_id", F.col("vault_id").cast("bigint")).groupBy(*keys).agg(
-        F.count_if(failed()).alias("failures_count"), F.max("received_at").alias("seen")
-    )
+
+    def group(rows: DataFrame) -> DataFrame:
+        # Healthy rows count as 0, as they tell how far the stream has come.
+        return on_time(rows).groupBy("day", F.col("vault_id").cast("bigint").alias("vault_id")).agg(
+            F.count_if(failed()).alias("failures_count"), F.max("received_at").alias("seen")
+        )
 
     def report(vault_days: DataFrame) -> DataFrame:
         counts = vault_days.groupBy("day", "vault_id").agg(F.sum("failures_count").cast("bigint").alias("failures_count"))
@@ -116,7 +114,7 @@ def stream_vault_daily_failures(
         )
 
     output = BatchOutput(spark, work_dir)
-    return report(run_groups(groups, keys, output, _finish_days(output, groups.schema, keys, report)))
+    return report(run_groups(stream, group, output, _finish_days(output, group(stream).schema, report)))
 
 
 # -- daily fleet counts --------------------------------------------------------
@@ -125,10 +123,11 @@ def stream_vault_daily_failures(
 def stream_fleet_daily_counts(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Rows, disks and failed disks per day from on-time rows. ``final`` gets
     every finished day once."""
-    keys = ["at", "day", "serial_number"]
-    groups = _watched(stream).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.bool_or(failed()).alias("failed"), F.max("received_at").alias("seen")
-    )
+
+    def group(rows: DataFrame) -> DataFrame:
+        return on_time(rows).groupBy("day", "serial_number").agg(
+            F.count(F.lit(1)).alias("rows"), F.bool_or(failed()).alias("failed"), F.max("received_at").alias("seen")
+        )
 
     def counts(disk_days: DataFrame) -> DataFrame:
         disks = disk_days.groupBy("day", "serial_number").agg(F.sum("rows").alias("rows"), F.bool_or("failed").alias("failed"))
@@ -139,7 +138,7 @@ def stream_fleet_daily_counts(spark: SparkSession, stream: DataFrame, work_dir:
         )
 
     output = BatchOutput(spark, work_dir)
-    return counts(run_groups(groups, keys, output, _finish_days(output, groups.schema, keys, counts)))
+    return counts(run_groups(stream, group, output, _finish_days(output, group(stream).schema, counts)))
 
 
 # -- failure alerts --------------------------------------------------------------
@@ -157,17 +156,17 @@ def stream_failure_alerts(spark: SparkSession, stream: DataFrame, work_dir: str)
     """One alert per vault-day, raised when its second disk fails on time;
     ``failed_disks`` counts the day's failed disks over the whole stream.
 
-    A vault-day's state is the list of its failed rows' disks and arrivals. The
+    Stored of a vault-day are its failed rows' disks and arrivals. The
     micro-batch that brings the second disk writes the alert to ``alerts``;
     vault-days that have one there never get another.
     """
-    keys = ["at", "day", "vault_id"]
-    failures = _watched(stream).where(failed() & F.col("vault_id").isNotNull())
-    groups = (
-        failures.withColumn("vault_id", F.col("vault_id").cast("bigint"))
-        .groupBy(*keys)
-        .agg(F.collect_set(F.struct("received_at", "serial_number")).alias("failures"))
-    )
+
+    def group(rows: DataFrame) -> DataFrame:
+        failures = on_time(rows).where(failed() & F.col("vault_id").isNotNull())
+        return failures.groupBy("day", F.col("vault_id").cast("bigint").alias("vault_id")).agg(
+            F.collect_set(F.struct("received_at", "serial_number")).alias("failures")
+        )
+
     output = BatchOutput(spark, work_dir)
 
     def vault_days(found: DataFrame) -> DataFrame:
@@ -175,11 +174,12 @@ def stream_failure_alerts(spark: SparkSession, stream: DataFrame, work_dir: str)
 
     def alert(changed: DataFrame, batch_id: int) -> None:
         known = output.read("alerts", struct_type(ALERTS)).where(F.col("batch") < batch_id)
-        touched = current_groups(output, groups.schema, keys).join(changed.select("vault_id", "day").distinct(), ["vault_id", "day"], "left_semi")
+        stored = output.read("groups", group(stream).schema).where(F.col("batch") <= batch_id)
+        touched = stored.join(changed.select("vault_id", "day"), ["vault_id", "day"], "left_semi")
         fired = vault_days(touched).select("vault_id", "day", _second_failure("failures").alias("alert_at"))
         output.write("alerts", batch_id, fired.where(F.col("alert_at").isNotNull()).join(known, ["vault_id", "day"], "left_anti"))
 
-    days = vault_days(run_groups(groups, keys, output, alert))
+    days = vault_days(run_groups(stream, group, output, alert))
     disks = F.size(F.array_distinct(F.col("failures.serial_number"))).cast("bigint")
     alerts = written_once(spark, work_dir, "alerts", ALERTS)
     return alerts.join(days.select("vault_id", "day", disks.alias("failed_disks")), ["vault_id", "day"])

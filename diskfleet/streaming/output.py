@@ -43,14 +43,12 @@ def run_to_completion(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
-    mode: str = "append",
 ) -> None:
     """Runs ``handler`` on every micro-batch of the available input and
     waits until the input is drained. The checkpoint records source
-    progress and state, so a restart resumes after the last finished batch."""
+    progress, so a restart resumes after the last finished batch."""
     query = (
         stream.writeStream.foreachBatch(handler)
-        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -60,28 +58,25 @@ def run_to_completion(
         raise RuntimeError(str(query.exception()))
 
 
-def current_groups(output: BatchOutput, schema: StructType, keys: list[str]) -> DataFrame:
-    """The last version of every group that :func:`run_groups` has written."""
-    values = [c for c in schema.names if c not in keys]
-    last = F.max_by(F.struct(*values), "batch").alias("_last")
-    return output.read("groups", schema).groupBy(*keys).agg(last).select(*keys, "_last.*")
-
-
 def run_groups(
-    groups: DataFrame, keys: list[str], output: BatchOutput, then: Callable[[DataFrame, int], None] | None = None
+    stream: DataFrame,
+    group: Callable[[DataFrame], DataFrame],
+    output: BatchOutput,
+    then: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Runs a grouped stream over the available input and returns the current
-    values of every group, those of days still open included.
+    """Groups every micro-batch of the available input with ``group`` and
+    returns what all of them wrote, one row per group and micro-batch.
 
-    Spark keeps the open groups in its state store and hands on the groups
-    that a micro-batch changed. ``then`` gets them, once they are written, to
-    write what the micro-batch makes final.
+    Readers add up a group's rows. No group is kept in memory or written again,
+    so a micro-batch costs what its own rows cost. ``then`` gets the groups of a
+    micro-batch, once they are written, to write what it makes final.
     """
+    schema = group(stream).schema
 
     def keep(rows: DataFrame, batch_id: int) -> None:
-        output.write("groups", batch_id, rows)
+        output.write("groups", batch_id, group(rows))
         if then is not None:
-            then(output.read("groups", groups.schema).where(F.col("batch") == batch_id), batch_id)
+            then(output.read("groups", schema).where(F.col("batch") == batch_id), batch_id)
 
-    run_to_completion(groups, keep, f"{output.root}/checkpoint", mode="update")
-    return current_groups(output, groups.schema, keys)
+    run_to_completion(stream, keep, f"{output.root}/checkpoint")
+    return output.read("groups", schema)
