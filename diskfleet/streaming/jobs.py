@@ -207,14 +207,15 @@ def stream_dedup_drive_days(spark: SparkSession, stream: DataFrame, work_dir: st
     payload = [c for c, _ in PASSED if c not in ("serial_number", "day", "received_at")]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        first = F.min(F.struct("received_at", *payload)).alias("first")
-        rows = on_time(batch).groupBy("serial_number", "day").agg(first).select("serial_number", "day", "first.*")
-        rows = rows.select(*[F.col(c).cast(t).alias(c) for c, t in PASSED])
+        rows = on_time(batch).select("serial_number", "day", F.struct("received_at", *payload).alias("first"))
         oldest = batch.agg(F.min("received_at")).first()[0]
-        known = output.read("passed", schema).where((F.col("batch") < batch_id) & (horizon("day") > F.lit(oldest)))
-        new = F.col("serial_number").eqNullSafe(F.col("_serial")) & (F.col("day") == F.col("_day"))
-        known = known.select(F.col("serial_number").alias("_serial"), F.col("day").alias("_day"))
-        output.write("passed", batch_id, rows.join(known, new, "left_anti"))
+        if oldest is not None:
+            known = output.read("passed", schema).where((F.col("batch") < batch_id) & (F.col("day") > F.lit(_closed_by(oldest))))
+            # A passed disk-day has no row here, which tells it from a new one.
+            rows = rows.unionByName(known.select("serial_number", "day"), allowMissingColumns=True)
+        earliest = rows.groupBy("serial_number", "day").agg(F.min("first").alias("first"), F.count_if(F.col("first").isNull()).alias("passed"))
+        new = earliest.where(F.col("passed") == 0).select("serial_number", "day", "first.*")
+        output.write("passed", batch_id, new.select(*[F.col(c).cast(t).alias(c) for c, t in PASSED]))
 
     run_to_completion(stream, append, f"{output.root}/checkpoint")
     return written_once(spark, work_dir, "passed", PASSED)

@@ -4,6 +4,7 @@ between files, and a replayed micro-batch changes nothing."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -84,6 +85,21 @@ def test_vault_daily_failures_equals_batch_on_time_rows(spark, feed, scratch):
     assert rows(got) == rows(want) == [("01-01-2024", 7, 3)]
 
 
+def test_no_groups_are_held_between_batches(spark, feed, scratch):
+    for name in ("stream_fleet_daily_counts", "stream_vault_daily_failures", "stream_failure_alerts"):
+        getattr(streaming, name)(spark, stream_of(spark, feed), f"{scratch}/{name}")
+        kept = os.listdir(f"{scratch}/{name}/checkpoint")
+        assert "offsets" in kept and "state" not in kept
+
+
+def test_dedup_treats_missing_serials_as_one_disk(spark, scratch):
+    """Disks without a serial number count as one disk, in later files too."""
+    files = [[row("2024-01-01", None, 0, 7, T(2024, 1, 1, 5))], [row("2024-01-01", None, 1, 7, T(2024, 1, 1, 6)), row("2024-01-02", None, 0, 7, T(2024, 1, 2, 6))]]
+    write_files(spark, f"{scratch}/feed", files)
+    passed = streaming.stream_dedup_drive_days(spark, stream_of(spark, f"{scratch}/feed"), f"{scratch}/job")
+    assert sorted((r["day"].day, r["failure"]) for r in passed.collect()) == [(1, 0), (2, 0)]
+
+
 def test_fleet_counts_resume_after_stop(spark, scratch):
     folder = f"{scratch}/feed"
     write_files(spark, folder, FILES[:1])
