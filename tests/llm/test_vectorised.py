@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from array import array
 from collections import defaultdict
@@ -80,6 +82,12 @@ def test_packing_round_trip(spark, tokenizer, monkeypatch):
     assert packing.pack_documents(samples.frame(spark, []), tokenizer).count() == 0
 
 
+def test_packing_workers_load_no_pandas():
+    # Workers import the module; pandas would cost each of them some 50 MB.
+    code = "import sys, diskfleet.llm.packing; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], cwd=os.path.dirname(samples.__file__) + "/../..").returncode == 0
+
+
 def test_mix_meets_targets(spark):
     rows = samples.documents(900)
     mixed = mixing.mix_sources(samples.frame(spark, rows)).collect()
