@@ -7,6 +7,10 @@ every value, which is exactly "each ordering column descending, nulls last".
 An aggregate combines partially on the map side, so a disk with a huge
 number of rows never lands whole in one task, and only one row per key and
 map partition crosses the shuffle.
+
+Hardly any rows share a disk and day, so there is nothing to combine by that key:
+Spark would sort all rows of every input split only to pass them on. Such
+rows are shuffled first and sorted once, in partitions of even size.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DISK_DAY = ("serial_number", "day")
+
 
 def latest_per_key(
     df: DataFrame,
@@ -40,6 +46,8 @@ def latest_per_key(
         else:
             fields.append(c.alias(f"_o{i}"))
     fields += [F.col(c).alias(c) for c in payload if c not in names]
+    if set(DISK_DAY) <= set(keys):
+        df = df.repartition(*DISK_DAY)
     picked = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_latest"), *extra_aggs)
     extra_names = [c for c in picked.columns if c not in keys and c != "_latest"]
     return picked.select(

@@ -6,10 +6,11 @@ from __future__ import annotations
 
 import os
 
+from diskfleet.operators import latest_disk_days
 from diskfleet.plans import lifecycle, quality, rates, reports
 from diskfleet.sources.csv_feed import parse_csv_lines
 from diskfleet.sources.schema import DATA_COLUMN_NAMES
-from diskfleet.sources.tables import drive_days, read_table
+from diskfleet.sources.tables import drive_days, read_table, with_day
 
 
 def plan(df) -> str:
@@ -36,6 +37,15 @@ def test_latest_row_is_partial_aggregate_not_window(spark, sf001):
     assert "partial_max" in text
 
 
+def test_disk_days_are_shuffled_before_they_are_sorted(spark, sf001):
+    """No input split is sorted whole to combine rows that hardly repeat."""
+    rows = with_day(drive_days(spark, sf001)).where("day is not null")
+    text = plan(latest_disk_days(rows, ["model"]))
+    assert text.count("Exchange") == 1
+    assert "Sort" not in text[text.index("Exchange"):]
+    assert "SortAggregate" not in plan(lifecycle.fleet_churn_daily(rows))
+
+
 def test_rates_shuffle_on_disk_day_first(spark, sf001):
     text = plan(rates.afr_by_model(drive_days(spark, sf001)))
     assert "Join" not in text
