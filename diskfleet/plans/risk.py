@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from diskfleet.operators import broadcast_if_small, failed, latest_disk_days, latest_per_key, running_sums
+from diskfleet.operators import broadcast_if_small, failed, latest_disk_days, running_sums
 from diskfleet.plans.rates import HOURS_PER_YEAR, MAX_VALID_HOURS
 from diskfleet.sources.schema import SMART_COLUMNS
 from diskfleet.sources.sinks import shared_root
@@ -29,8 +29,9 @@ def _dated(df: DataFrame) -> DataFrame:
 
 def final_failures(dated: DataFrame) -> DataFrame:
     """Disks whose latest day has failure = 1: ``serial_number``, ``failed_on``, ``vault_id``."""
-    columns = [c for c in dated.columns if c not in ("serial_number", "day", "received_at")]
-    last = latest_per_key(dated, ["serial_number"], ["day", "received_at", *columns], ["day", "failure", "vault_id"])
+    # A disk's last row is the latest version of its last day.
+    days = latest_disk_days(dated, ["failure", "vault_id"])
+    last = days.groupBy("serial_number").agg(F.max(F.struct("day", "failure", "vault_id")).alias("_last")).select("serial_number", "_last.*")
     return last.where(failed()).select("serial_number", F.col("day").alias("failed_on"), "vault_id")
 
 
