@@ -197,7 +197,14 @@ def fleet_churn_daily(df: DataFrame) -> DataFrame:
     units = disk_days(_dated(df), [])
     per_disk = units.groupBy("serial_number").agg(
         F.min("day").alias("first_day"),
-        F.max(F.struct("day", "failed")).alias("last"),
+        # One number for the last day and its flag: maxima of numbers need no sort.
+        F.max(2 * F.unix_date("day") + F.col("failed").cast("int")).alias("_last"),
+    ).select(
+        "first_day",
+        F.struct(
+            F.date_from_unix_date(F.floor(F.col("_last") / 2).cast("int")).alias("day"),
+            (F.pmod("_last", F.lit(2)) == 1).alias("failed"),
+        ).alias("last"),
     )
     one, zero = F.lit(1), F.lit(0)
     events = per_disk.select(
