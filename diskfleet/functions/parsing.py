@@ -29,10 +29,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# A day with a time of day: hours 00-23, minutes and seconds 00-59 and
-# exactly six fraction digits.
-_TIMESTAMP_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{6}$"
+# A day, alone or with a time of day: hours 00-23, minutes and seconds 00-59 and
+# exactly six fraction digits. The end is \z, as $ would let a line break follow.
+_DAY_TEXT = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{6})?\z"
 )
 
 
@@ -40,15 +41,12 @@ def parse_day(c: Column | str) -> Column:
     """Calendar day of a ``yyyy-MM-dd`` text, optionally followed by
     ``'T'hh:mm:ss.ffffff``; null for anything else, impossible days included.
 
-    The shape is checked first (length, then a pattern for the time of
-    day), so the strict date parser only ever sees the ten date characters
-    of well-formed text; ``2024``, ``2024-02-30`` and ``junk`` give null.
+    One pattern checks the shape, so a plain cast reads the day. Casts take a
+    fraction of the time of parsers that are given a format. ``2024``,
+    ``2024-02-30`` and ``junk`` give null.
     """
     text = _col(c)
-    return F.when(F.length(text) == 10, F.try_to_date(text, DAY_TEXT_FORMAT)).when(
-        (F.length(text) == 26) & text.rlike(_TIMESTAMP_TEXT),
-        F.try_to_date(F.substring(text, 1, 10), DAY_TEXT_FORMAT),
-    )
+    return F.when(text.rlike(_DAY_TEXT), F.substring(text, 1, 10).try_cast("date"))
 
 
 def day_start(day: Column | str) -> Column:

@@ -270,16 +270,13 @@ def land_feed(spark: SparkSession, feed: str, stream: DataFrame, work_dir: str)
     output = BatchOutput(spark, f"{work_dir.rstrip('/')}/{feed}")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Typed again for each output: that takes less time than to keep the rows.
         candidates, bad_lines = landing_candidates_from(feed, batch)
-        candidates = candidates.persist()
         no_key = F.col("day").isNull() | F.col("serial_number").isNull()
         output.write("quarantine", batch_id, candidates.where(no_key))
         if bad_lines is not None:
             output.write("bad_lines", batch_id, bad_lines)
         output.write("delta", batch_id, merge_latest(candidates))
-        candidates.unpersist()
-        batch.unpersist()
 
     run_to_completion(stream, land, f"{output.root}/checkpoint")
 

@@ -34,6 +34,13 @@ def test_parse_day_shapes(spark):
     assert got == [d, d, None, None, None, None, None, None, None, None]
 
 
+def test_parse_day_takes_whole_texts_without_a_format(spark):
+    """Parsers that are given a format take most of the time of a scan."""
+    texts = ["2024-01-31\n", "2024-01-31T13:05:59.123456\n", "2024-1-31", "12024-01-1", "2023-02-29", "2024-02-29"]
+    assert one_col(spark, texts, parse_day) == [None] * 5 + [dt.date(2024, 2, 29)]
+    assert "yyyy" not in str(parse_day("date"))
+
+
 def test_integral_and_decimal_text(spark):
     assert one_col(spark, ["1", "01", "1.0", " 1", "x", "", "1.5", None], integral_number) == [
         1, 1, 1, 1, None, None, None, None
