@@ -28,6 +28,8 @@ from diskfleet.sources.tables import read_table
 
 #: Most rows of numbers that are broadcast to the texts.
 MAX_BROADCAST_ROWS = 200_000
+#: Column of a stored stage that numbers its rows, for the stage that reads it.
+NUMBER = "number of the stored row"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def numbered(docs: DataFrame) -> DataFrame:
     """Adds ``_row``, a number of its own for every row, as ids may be missing
-    or repeated. Stored, so that every later read finds the same numbers."""
+    or repeated. Every later read finds the same numbers: those stored with the
+    documents, or new ones, for which all documents are stored again."""
+    if NUMBER in docs.columns:
+        return docs.withColumn("_row", F.col(NUMBER))
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
@@ -48,7 +53,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     like all others and come last in their group.
     """
     rows = numbered(docs)
-    places = stored(rows.select("_row", "doc_id", F.xxhash64(*docs.columns).alias("_hash")), "places")
+    contents = [c for c in docs.columns if c != NUMBER]
+    places = stored(rows.select("_row", "doc_id", F.xxhash64(*contents).alias("_hash")), "places")
     repeated = places.where("doc_id is not null").groupBy("doc_id").agg(
         F.min(F.struct("_hash", "_row")).alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
@@ -114,6 +120,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = f"{folder}/{name.replace(' ', '_')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        found = stage(spark, docs, sf_dir)
+        found.withColumn(NUMBER, F.monotonically_increasing_id()).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.drop(NUMBER)

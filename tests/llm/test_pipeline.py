@@ -62,3 +62,15 @@ def test_columns_named_like_working_columns_stay(spark, tmp_path):
         found = stage(spark, df, str(tmp_path))
         assert found.columns == df.columns, name
         assert found.count() and found.where("_row != doc_id * 7 or _copy != 'x'").isEmpty(), name
+
+
+def test_texts_are_stored_once_per_stage(spark, tmp_path, monkeypatch):
+    """Stages that read a stored stage use its row numbers."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no tokenizer files")
+    samples.frame(spark, samples.documents(60)).write.parquet(str(tmp_path / "documents.parquet"))
+    names, store = [], corpus_pipeline.stored
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, name, *rest: names.append(name) or store(df, name, *rest))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.count() and corpus_pipeline.NUMBER not in packed.columns
+    assert "places" in names and "numbered" not in names
