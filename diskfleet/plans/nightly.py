@@ -8,6 +8,8 @@ grows with the feed and not with the table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +50,12 @@ def stage_feeds(spark: SparkSession, lines: DataFrame, wrapped: DataFrame, folde
     return valid_candidates(candidates)
 
 
-def merge_days(spark: SparkSession, root: str, current: Commit, candidates: DataFrame) -> tuple[list[Part], list[tuple]]:
+def merge_days(
+    spark: SparkSession, root: str, current: Commit, candidates: DataFrame, days: list[dt.date] | None = None
+) -> tuple[list[Part], list[tuple]]:
     """Merges candidate rows into the days they belong to and writes those
-    that gain or change rows, without committing them.
+    that gain or change rows, without committing them. ``days`` are the days of
+    the candidates; if not given, they are looked up.
 
     Returns the table's parts after the merge, and for every day that has
     candidates (day, ``added`` keys that it lacked, ``replaced`` keys whose row
@@ -59,8 +64,10 @@ def merge_days(spark: SparkSession, root: str, current: Commit, candidates: Data
     """
     schema, stored = struct_type(merged_schema()), current.of(TABLE)
     candidates = valid_candidates(candidates)
-    days = [str(r[0]) for r in candidates.select("day").distinct().collect()]
-    before = read_parts(spark, root, [stored[d] for d in days if d in stored], schema)
+    if days is None:
+        # An empty table has no rows to merge with, whatever the days are.
+        days = [r[0] for r in candidates.select("day").distinct().collect()] if stored else []
+    before = read_parts(spark, root, [stored[d] for d in map(str, days) if d in stored], schema)
     both = before.withColumn("_stored", F.lit(True)).unionByName(
         candidates.select(*before.columns).withColumn("_stored", F.lit(False))
     )
@@ -68,12 +75,12 @@ def merge_days(spark: SparkSession, root: str, current: Commit, candidates: Data
         both, MERGED_KEY, arrival_order(), payload=[*MERGED_PAYLOAD, "_stored"],
         extra_aggs=[F.bool_or("_stored").alias("_known"), F.bool_and("_stored").alias("_untouched")],
     ).persist(StorageLevel.DISK_ONLY)  # counted, then written
-    counts = merged.groupBy("day").agg(
+    counts = sorted(merged.groupBy("day").agg(
         F.count_if(~F.col("_known")).alias("added"),
         F.count_if(F.col("_known") & ~F.col("_stored")).alias("replaced"),
         F.count_if(F.col("_stored") & ~F.col("_untouched")).alias("kept"),
         F.count(F.lit(1)).alias("day_rows"),
-    ).orderBy("day").collect()
+    ).collect())
     changed = {str(r["day"]): r["day_rows"] for r in counts if r["added"] or r["replaced"]}
     if changed:
         version = current.version + 1
@@ -101,12 +108,13 @@ def nightly_landing_merge(
     """
     current = read_commit(spark, root)
     candidates = stage_feeds(spark, lines, wrapped, f"{root}/staged")
-    nights = [r[0] for r in candidates.select("landed_on").distinct().orderBy("landed_on").collect()]
+    landed = candidates.where(F.col("landed_on").isNotNull())
+    nights = sorted(landed.groupBy("landed_on").agg(F.collect_set("day")).collect())
     base, _ = landing_candidates_from("table", drive_days)
     log = []
-    for night in [None, *nights]:
+    for night, days in [(None, None), *nights]:
         rows = base if night is None else candidates.where(F.col("landed_on") == night)
-        parts, counts = merge_days(spark, root, current, rows)
+        parts, counts = merge_days(spark, root, current, rows, days)
         if set(parts) != set(current.parts):
             current = write_commit(spark, root, Commit(current.version + 1, tuple(parts)))
         if night is not None:

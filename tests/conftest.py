@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
@@ -56,3 +57,21 @@ def odd(data_root) -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture()
+def counted(spark):
+    """Wraps a table and returns it with a counter of the rows read from it,
+    by any query that needs ``column``."""
+
+    def wrap(df, column: str):
+        read = spark.sparkContext.accumulator(0)
+
+        def passed(value):
+            read.add(1)
+            return value
+
+        value = F.udf(passed, df.schema[column].dataType).asNondeterministic()
+        return df.withColumn(column, value(column)), read
+
+    return wrap

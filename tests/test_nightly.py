@@ -11,7 +11,7 @@ import pytest
 from diskfleet.plans import nightly
 from diskfleet.plans.landing import landing_candidates_from
 from diskfleet.sources import commits
-from test_landing import DRIVE_SCHEMA, T, feeds
+from test_landing import DRIVE_SCHEMA, WRAPPED_SCHEMA, T, feeds
 
 
 def rows(df):
@@ -39,6 +39,35 @@ def test_nights_are_merged_in_order(spark, scratch):
     assert [r.line_no for r in quarantined.collect()] == [3]
 
 
+def test_first_load_reads_the_table_once(spark, scratch, counted):
+    table, lines, wrapped = feeds(spark)
+    table, read = counted(table, "date")
+    nightly.nightly_landing_merge(spark, table, lines, wrapped, scratch)
+    assert read.value == 3
+
+
+def test_odd_rows_of_a_night(spark, scratch):
+    """Repeated rows count once; rows without a day, a disk or a time of
+    landing are not merged, and a night of such rows changes nothing."""
+    table, lines, _ = feeds(spark)
+
+    def sent(day, disk, hours, landed):
+        return (day, (None, disk), None, 1, None, (None, "x"), (hours, None), None, None, None, None, landed)
+
+    wrapped = spark.createDataFrame([
+        sent("2024-03-29", "S2", 5.0, T(2024, 3, 30, 9)),
+        sent("2024-03-29", "S2", 5.0, T(2024, 3, 30, 9)),
+        sent("2024-03-28", "S1", None, T(2024, 3, 30, 9)),
+        sent("2024-03-29", "S3", 5.0, None),
+        sent(None, "S1", 5.0, T(2024, 4, 2)),
+        sent("2024-03-29", None, 5.0, T(2024, 4, 2)),
+    ], WRAPPED_SCHEMA)
+    log = nightly.nightly_landing_merge(spark, table, lines.where("line_no = 1"), wrapped, scratch)
+    assert [tuple(r) for r in log.collect()] == [(day(30), day(28), 1, 0, 0, 1), (day(30), day(29), 1, 0, 0, 2)]
+    assert commits.read_commit(spark, scratch).version == 2
+    assert spark.read.parquet(f"{scratch}/staged/quarantine_rows").count() == 2
+
+
 def test_merging_again_commits_nothing(spark, scratch):
     inputs = feeds(spark)
     nightly.nightly_landing_merge(spark, *inputs, scratch)
