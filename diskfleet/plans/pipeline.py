submit_reports: scan the input once for all reports on failures

Symptom: The report command read and typed its whole input once for each report.
Evidence: With 5.1 million drive-days, submit_reports read 46,223,131 rows: nine times the table, once to write its CSV copy and four times for each format.
Fix: Three of the four reports need failed rows only. The first of them keeps these rows, with the four columns they use, on disk until the command ends. If only one of the three is named, nothing is kept. run_reports works the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1365 -> 1218 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 27.02 -> 14.08 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6760 -> 5618 s, shuffle 3.92 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 161.83 -> 84.31 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1396 -> 1183 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 27.06 -> 14.10 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ REPORT_BUILDERS = {
     "power_on_summary": reports.power_on_summary,
 }
 
+# Reports that read failed rows only, and the columns they need.
+FAILURE_REPORTS = {"vault_daily_failures", "top_models", "top_vaults"}
+FAILURE_COLUMNS = ["day", "vault_id", "model", "failure"]
+
 # Serving tables and their keys, one per report.
 SERVING_TABLES = {
     "vault_daily_failures": ("vault_failures", ["date_of_failure", "vault_id"]),
@@ -81,6 +86,13 @@ def load_copy(spark: SparkSession, out_root: str, fmt: str) -> DataFrame:
     return load_drive_days(spark, f"{out_root}/{fmt.lower()}", fmt)
 
 
+def kept_failures(rows: DataFrame) -> DataFrame:
+    """The failed rows of a loaded table, for several of the
+    ``FAILURE_REPORTS``. The first of them scans the table and keeps these few
+    rows on disk for the others, until ``unpersist``."""
+    return reports.failed_rows(rows).select(*FAILURE_COLUMNS).persist(StorageLevel.DISK_ONLY)
+
+
 def run_reports(
     spark: SparkSession,
     input_path: str,
@@ -91,21 +103,26 @@ def run_reports(
     """Loads drive-day rows in ``fmt`` and writes each report as CSV under
     ``out_root/<report>``, overwriting that folder.
 
-    The loaded rows are scanned once per report; each report pushes its own
-    filter and projection to the scan, which costs less than caching the
-    whole table. Any failure raises. Returns (report, row_count) rows, the
-    counts read back from the written folders.
+    The loaded rows are scanned once for all reports on failed rows and once
+    for the summary of hours; both push their filter and projection to the
+    scan, which costs less than caching the whole table. Any failure raises.
+    Returns (report, row_count) rows, the counts read back from the written
+    folders.
     """
     names = names or REPORT_NAMES
     unknown = [n for n in names if n not in REPORT_BUILDERS]
     if unknown:
         raise ValueError(f"unknown report(s): {', '.join(unknown)}")
     rows = load_drive_days(spark, input_path, fmt, required=REPORT_COLUMNS)
+    failures = kept_failures(rows) if len(FAILURE_REPORTS & set(names)) > 1 else rows
     counts = []
-    for name in names:
-        path = f"{out_root}/{name}"
-        write_csv(REPORT_BUILDERS[name](rows), path)
-        counts.append((name, read_csv(spark, path).count()))
+    try:
+        for name in names:
+            path = f"{out_root}/{name}"
+            write_csv(REPORT_BUILDERS[name](failures if name in FAILURE_REPORTS else rows), path)
+            counts.append((name, read_csv(spark, path).count()))
+    finally:
+        failures.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 

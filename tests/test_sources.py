@@ -13,8 +13,8 @@ from diskfleet.functions import decimal_number, integral_number, parse_day
 from diskfleet.plans import pipeline, reports
 from diskfleet.sources.csv_feed import file_manifest, parse_csv_lines
 from diskfleet.sources.schema import REPORT_SCHEMAS
-from diskfleet.sources.sinks import publish, read_published
-from diskfleet.sources.tables import load_drive_days
+from diskfleet.sources.sinks import publish, read_csv, read_published
+from diskfleet.sources.tables import load_drive_days, with_day
 from diskfleet.sources.wrapped import union_member_usage, unwrap_unions
 
 
@@ -98,6 +98,38 @@ def test_run_reports_counts_and_rerun(spark, sf001, scratch):
     assert first == again
 
 
+# Repeated rows, and rows without a day, vault, model, flag or hours.
+ODD_ROWS = [
+    ("2024-03-29", "S1", "MA", 1, 7, 10.0),
+    ("2024-03-29", "S1", "MA", 1, 7, 10.0),
+    ("2024-03-29", "S2", None, 1, 7, None),
+    ("2024-03-30", "S3", "MB", 1, None, 5.0),
+    ("2024-03-30", "S4", "", 1, None, 6.0),
+    (None, "S5", None, 1, 8, 7.0),
+    (None, None, "MB", 1, 8, 7.0),
+    ("2024-03-30", "S6", "MB", 0, 7, 8.0),
+    ("2024-03-30", "S7", "MB", None, 7, 9.0),
+]
+
+
+def odd_rows(spark):
+    return spark.createDataFrame(
+        ODD_ROWS, "date string, serial_number string, model string, failure int, vault_id bigint, s9_power_on_hours double"
+    )
+
+
+def test_reports_on_failures_share_a_scan(spark, scratch, counted, monkeypatch):
+    rows = with_day(odd_rows(spark)).drop("date")
+    loaded, read = counted(rows, "failure")
+    monkeypatch.setattr(pipeline, "load_drive_days", lambda *args, **named: loaded)
+    pipeline.run_reports(spark, "unused", "csv", scratch)
+    assert read.value == 2 * len(ODD_ROWS)  # for the failures and for the hours
+    for name, build in pipeline.REPORT_BUILDERS.items():
+        written = [tuple(r) for r in read_csv(spark, os.path.join(scratch, name)).collect()]
+        expected = [tuple(None if v is None else str(v) for v in r) for r in build(rows).collect()]
+        assert sorted(written, key=repr) == sorted(expected, key=repr), name
+
+
 def test_publish_upsert_replace_and_duplicates(spark, scratch):
     schema = REPORT_SCHEMAS["top_models"]
     table = os.path.join(scratch, "serving")
