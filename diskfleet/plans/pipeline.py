@@ -166,7 +166,9 @@ PARITY_REPORTS = {
 
 
 def _multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``a`` and ``b`` whose multiplicities differ (nulls equal)."""
+    """One row: how many rows ``a`` and ``b`` have (``rows_a``, ``rows_b``),
+    and how many different rows occur more often in one of them (``differing``,
+    nulls equal). Both are computed once."""
     cols = a.columns
     ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
     cb = b.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
@@ -175,8 +177,10 @@ def _multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
         m = ca[c].eqNullSafe(cb[c])
         cond = m if cond is None else cond & m
     joined = ca.join(cb, cond, "full_outer")
-    return joined.where(
-        ~F.coalesce(F.col("_na"), F.lit(0)).eqNullSafe(F.coalesce(F.col("_nb"), F.lit(0)))
+    return joined.agg(
+        F.coalesce(F.sum("_na"), F.lit(0)).alias("rows_a"),
+        F.coalesce(F.sum("_nb"), F.lit(0)).alias("rows_b"),
+        F.count_if(~F.col("_na").eqNullSafe(F.col("_nb"))).alias("differing"),
     )
 
 
@@ -184,14 +188,17 @@ def format_parity_check(spark: SparkSession, drive_days: DataFrame, out_root: st
     """Builds CSV and Parquet copies of the canonical table, runs the
     reports on each copy and compares the results as multisets."""
     ingest_drive_days(spark, drive_days, out_root)
-    csv_rows = load_copy(spark, out_root, "csv")
-    parquet_rows = load_copy(spark, out_root, "parquet")
+    copies = [load_copy(spark, out_root, fmt) for fmt in ("csv", "parquet")]
+    failures = [kept_failures(rows) for rows in copies]
     out = []
-    for name, build in PARITY_REPORTS.items():
-        a = build(csv_rows)
-        b = build(parquet_rows)
-        equal = _multiset_diff(a, b).limit(1).count() == 0
-        out.append((name, a.count(), b.count(), equal))
+    try:
+        for name, build in PARITY_REPORTS.items():
+            a, b = (build(rows) for rows in (failures if name in FAILURE_REPORTS else copies))
+            found = _multiset_diff(a, b).first()
+            out.append((name, found["rows_a"], found["rows_b"], found["differing"] == 0))
+    finally:
+        for rows in failures:
+            rows.unpersist()
     return spark.createDataFrame(
         out, "report string, rows_csv bigint, rows_parquet bigint, equal boolean"
     )

@@ -130,6 +130,35 @@ def test_reports_on_failures_share_a_scan(spark, scratch, counted, monkeypatch):
         assert sorted(written, key=repr) == sorted(expected, key=repr), name
 
 
+def test_parity_check_computes_each_report_once(spark, scratch, counted, monkeypatch):
+    load, reads = pipeline.load_drive_days, []
+
+    def loaded(*args, **named):
+        rows, read = counted(load(*args, **named), "failure")
+        reads.append(read)
+        return rows
+
+    monkeypatch.setattr(pipeline, "load_drive_days", loaded)
+    result = pipeline.format_parity_check(spark, odd_rows(spark), scratch)
+    assert [tuple(r) for r in result.collect()] == [
+        ("vault_daily_failures", 3, 3, True),
+        ("top_models", 4, 4, True),
+        ("top_vaults", 2, 2, True),
+        ("power_on_summary_exact", 2, 2, True),
+    ]
+    # Each copy is read for the failures and for the hours.
+    assert [read.value for read in reads] == [2 * len(ODD_ROWS)] * 2
+
+
+def test_multisets_differ_by_how_often_rows_occur(spark):
+    a, b = (
+        spark.createDataFrame(rows, "model string, failures_count bigint")
+        for rows in ([("MA", 1), ("MA", 1), (None, 2), ("MB", None)], [("MA", 1), (None, 2), ("MB", None), ("MC", 1), (None, None)])
+    )
+    assert tuple(pipeline._multiset_diff(a, b).first()) == (4, 5, 3)
+    assert tuple(pipeline._multiset_diff(a.limit(0), b.limit(0)).first()) == (0, 0, 0)
+
+
 def test_publish_upsert_replace_and_duplicates(spark, scratch):
     schema = REPORT_SCHEMAS["top_models"]
     table = os.path.join(scratch, "serving")
